@@ -132,14 +132,13 @@ def plan_inserts(table: DataFrame, inserts: DataFrame) -> tuple[DataFrame, DataF
     return winners, failed
 
 
-def apply_inserts(table: DataFrame, winners: DataFrame, id_offset: int, created_at) -> DataFrame:
-    """The table with accepted inserts added: id is ``id_offset + insert_id``
+def inserted_rows(winners: DataFrame, id_offset: int, created_at) -> DataFrame:
+    """Stored rows of accepted inserts: id is ``id_offset + insert_id``
     (unique, above every stored id), a null delay is 0, created_at is given."""
     types = {f.name: f.dataType for f in TABLE_SCHEMA.fields}
-    new_rows = winners.select(*[
+    return winners.select(*[
         (F.lit(id_offset) + F.col("insert_id")).cast("bigint").alias(n) if n == "id"
         else created_at.cast(types[n]).alias(n) if n == "created_at"
         else F.coalesce(F.col(n), F.lit(0)).cast(types[n]).alias(n) if n == "delay_minutes"
         else F.col(n).cast(types[n]).alias(n)
         for n in TABLE_NAMES])
-    return table.select(*TABLE_NAMES).unionByName(new_rows)

@@ -6,8 +6,12 @@ Layout of a table location ``L``::
     L/versions/<id>/                 a full version: one fold row per flight
     L/batches/<stream>/<batch>/<attempt>/state       folded increment of a batch
     L/batches/<stream>/<batch>/<attempt>/quarantine  its rule-breaking events
-    L/batches/<stream>/<batch>/<attempt>/log         its row counts
-    L/_batches/<stream>/<batch>.json marks the one attempt that counts
+    L/_batches/<stream>/<batch>.json marks the one attempt that counts, with
+                                     the batch's row counts
+    L/stats/<id>/                    column statistics of a compacted version
+
+A location that holds a plain Parquet table (no ``_log``) is read as a table
+of stored rows as it is.
 
 A version or a batch becomes visible only when its small marker file is
 created, and creating it fails if it exists, so every change is all or
@@ -82,8 +86,19 @@ def current_commit(spark: SparkSession, location: str) -> dict | None:
     return info
 
 
+def is_plain_table(spark: SparkSession, location: str) -> bool:
+    """A Parquet table written by other means, without a commit log."""
+    return current_commit(spark, location) is None and fs.exists(spark, location)
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
-    return current_commit(spark, location) is not None
+    """True when the location holds a stored table or a plain Parquet table."""
+    if current_commit(spark, location) is not None:
+        return True
+    if not fs.exists(spark, location):
+        return False
+    names = fs.list_files(spark, location) + fs.list_dirs(spark, location)
+    return fs.is_file(spark, location) or any(not n.startswith(("_", ".")) for n in names)
 
 
 def commit_version(spark: SparkSession, location: str, stored_rows: DataFrame,
@@ -154,6 +169,8 @@ def read_fold_rows(spark: SparkSession, location: str) -> tuple[DataFrame, bool]
     """(fold rows of the current version and pending increments, needs_merge)."""
     info = current_commit(spark, location)
     if info is None:
+        if table_exists(spark, location):
+            return unflatten(spark.read.parquet(location)), False
         raise FileNotFoundError(f"no stored flight table at {location}")
     rows = unflatten(spark.read.parquet(os.path.join(location, info["base"])))
     pending = pending_batches(spark, location, info)
@@ -182,9 +199,14 @@ def read_current(spark: SparkSession, location: str) -> DataFrame:
     return fold_rows_to_table(merged)
 
 
+def batch_marker(spark: SparkSession, location: str, stream: str, batch_id: int) -> dict | None:
+    text = fs.read_text(spark, os.path.join(_marker_dir(location, stream), f"{batch_id:012d}.json"))
+    return json.loads(text) if text is not None else None
+
+
 def apply_batch(spark: SparkSession, location: str, stream: str, batch_id: int,
                 fold_rows: DataFrame, quarantine: DataFrame | None = None,
-                counts: dict | None = None) -> bool:
+                counts=None) -> bool:
     """Apply one batch increment all or nothing; False when it was applied before.
 
     The increment is merged per key before it is written, so it holds one
@@ -199,6 +221,8 @@ def apply_batch(spark: SparkSession, location: str, stream: str, batch_id: int,
     if quarantine is not None:
         quarantine.write.mode("errorifexists").parquet(os.path.join(bdir, "quarantine"))
     rel = os.path.relpath(bdir, location)
+    if callable(counts):
+        counts = counts()
     mark = {"state": os.path.join(rel, "state"), "attempt": attempt, "counts": counts or {}}
     if quarantine is not None:
         mark["quarantine"] = os.path.join(rel, "quarantine")
@@ -223,20 +247,59 @@ def batch_counts(spark: SparkSession, location: str) -> list[dict]:
     return out
 
 
+def absorbed_now(spark: SparkSession, location: str) -> dict[str, int]:
+    """Greatest committed batch per stream, to record as absorbed by a new
+    version.  Taken before the table is read, so a version never claims an
+    increment it did not read."""
+    info = current_commit(spark, location) or {}
+    absorbed = dict(info.get("absorbed", {}))
+    for stream, marks in committed_batches(spark, location).items():
+        if marks:
+            absorbed[stream] = max(max(marks), absorbed.get(stream, -1))
+    return absorbed
+
+
+def rewrite(spark: SparkSession, location: str, transform, sort_by: str | None = None,
+            partitions: int | None = None) -> dict:
+    """Commit a new version made by ``transform`` from the current stored rows
+    (17 columns plus fold bounds); absorbs the increments it read."""
+    absorbed = absorbed_now(spark, location)
+    rows = transform(read_stored_rows(spark, location))
+    return commit_version(spark, location, rows, absorbed=absorbed, sort_by=sort_by, partitions=partitions)
+
+
+def column_statistics(rows: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, approximate distinct values, min and max as
+    text.  One aggregate pass, merged once."""
+    aggs = []
+    for c in TABLE_NAMES:
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
+                 F.approx_count_distinct(c).alias(f"{c}__distinct"),
+                 F.min(c).cast("string").alias(f"{c}__min"), F.max(c).cast("string").alias(f"{c}__max")]
+    wide = rows.agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    per_col = [F.struct(F.lit(c).alias("column"), F.col(f"{c}__nulls").alias("nulls"),
+                        F.col(f"{c}__distinct").alias("distinct"), F.col(f"{c}__min").alias("min"),
+                        F.col(f"{c}__max").alias("max")) for c in TABLE_NAMES]
+    return wide.select("rows", F.inline(F.array(*per_col)))
+
+
 def compact(spark: SparkSession, location: str, partitions: int | None = None) -> dict:
     """Fold the current version with its pending increments into a new version.
 
-    The new version is sorted by event time (range filters on it skip files),
-    then made current; the previous version stays readable until the switch
-    and afterwards.  Query results do not change.
+    The new version is sorted by event time (range filters on it skip files)
+    and its column statistics are written beside it; then it is made
+    current.  The previous version stays readable until the switch and
+    afterwards.  Query results do not change.
     """
-    info = current_commit(spark, location)
-    if info is None:
+    if current_commit(spark, location) is None:
         raise FileNotFoundError(f"no stored flight table at {location}")
-    absorbed = dict(info.get("absorbed", {}))
-    for stream, marks in committed_batches(spark, location).items():
-        if marks:
-            absorbed[stream] = max(max(marks), absorbed.get(stream, -1))
-    rows = read_stored_rows(spark, location)
-    return commit_version(spark, location, rows, absorbed=absorbed,
-                          sort_by="event_timestamp", partitions=partitions)
+    info = rewrite(spark, location, lambda rows: rows, sort_by="event_timestamp", partitions=partitions)
+    version = spark.read.parquet(os.path.join(location, info["base"]))
+    column_statistics(version).write.mode("errorifexists").parquet(
+        os.path.join(location, "stats", os.path.basename(info["base"])))
+    return info
+
+
+def read_statistics(spark: SparkSession, location: str) -> DataFrame:
+    info = current_commit(spark, location)
+    return spark.read.parquet(os.path.join(location, "stats", os.path.basename(info["base"])))
