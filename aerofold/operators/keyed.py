@@ -80,12 +80,12 @@ def _request_keys(requests: DataFrame, kind: str) -> DataFrame:
 
 def delete_keys(table: DataFrame, requests: DataFrame) -> DataFrame:
     """The table without rows whose key exactly equals a delete request's key."""
-    return table.join(_request_keys(requests, "delete"), KEY, "left_anti")
+    return table.join(_request_keys(requests, "delete"), KEY, "left_anti").select(*table.columns)
 
 
 def lookup_keys(table: DataFrame, requests: DataFrame) -> DataFrame:
     """Rows whose key exactly equals a lookup request's key, each once."""
-    return table.join(_request_keys(requests, "lookup"), KEY, "left_semi")
+    return table.join(_request_keys(requests, "lookup"), KEY, "left_semi").select(*table.columns)
 
 
 def replay_requests(table: DataFrame, requests: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def chunk_width(events: DataFrame, order: str = "seq", rows_per_chunk: int = 200
                 min_chunks: int = 64) -> tuple[int, int]:
     """(lowest order value, chunk width) so that chunks hold about
     ``rows_per_chunk`` rows over all keys.  One small aggregate."""
-    row = events.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+    row = events.select(order).agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
                      F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None:
         return 0, 1
@@ -41,16 +41,17 @@ def with_chunk(events: DataFrame, lo: int, width: int, order: str = "seq") -> Da
 
 
 def late_events(accepted: DataFrame, base: DataFrame | None = None,
-                rows_per_chunk: int = 200_000) -> DataFrame:
+                rows_per_chunk: int = 200_000, bounds_from: DataFrame | None = None) -> DataFrame:
     """Accepted events whose event time precedes the greatest event time seen
     before them for the same key (earlier arrivals, and the stored row's
     event_timestamp when ``base`` is given).
 
     Columns: seq, flight_id, timestamp, prior, behind_minutes (whole minutes,
-    rounded down).
+    rounded down).  ``bounds_from``, a cheaper frame with the same or a wider
+    seq range (the raw feed), sizes the chunks without parsing.
     """
     ev = accepted.select(KEY, "seq", "timestamp")
-    lo, width = chunk_width(ev, rows_per_chunk=rows_per_chunk)
+    lo, width = chunk_width(bounds_from if bounds_from is not None else ev, rows_per_chunk=rows_per_chunk)
     ev = with_chunk(ev, lo, width)
     summary = ev.groupBy(KEY, "chunk").agg(F.max("timestamp").alias("cmax"))
     if base is not None:
@@ -69,14 +70,15 @@ def late_events(accepted: DataFrame, base: DataFrame | None = None,
             .select("seq", KEY, "timestamp", "prior", behind.alias("behind_minutes")))
 
 
-def status_transitions(accepted: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame:
+def status_transitions(accepted: DataFrame, rows_per_chunk: int = 200_000,
+                       bounds_from: DataFrame | None = None) -> DataFrame:
     """Counts of status changes between consecutive arrivals of each key.
 
     Columns: from_status, to_status, transitions.  Equal consecutive
     statuses are not transitions; statuses compare as exact text.
     """
     ev = accepted.select(KEY, "seq", "status")
-    lo, width = chunk_width(ev, rows_per_chunk=rows_per_chunk)
+    lo, width = chunk_width(bounds_from if bounds_from is not None else ev, rows_per_chunk=rows_per_chunk)
     ev = with_chunk(ev, lo, width)
     summary = ev.groupBy(KEY, "chunk").agg(F.max_by("status", "seq").alias("last_status"))
     by_key = Window.partitionBy(KEY).orderBy("chunk")

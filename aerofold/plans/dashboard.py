@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofold.operators import history, ingest, metrics
+from aerofold.plans import sqltext
 from aerofold.plans.state import upserted_table
 from aerofold.sources import catalog
 
@@ -115,3 +116,74 @@ def daily_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = (last.astimezone(dt.timezone.utc).date() if last.tzinfo else last.date()) if last else first_day
     return history.daily_category_counts(catalog.base_table(spark, data_dir),
                                          ingest.accepted_events(msgs), first_day, last_day)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_ON_TIME_X100 = "100 * count(*) FILTER (WHERE delay_category = 'ON_TIME')"
+KPI_SUMMARY_SQL = sqltext.with_table(sqltext.kpi_select("upserted"))
+TOTAL_FLIGHTS_SQL = sqltext.with_table("SELECT CAST(count(*) AS BIGINT) AS total_flights FROM upserted")
+DELAYED_FLIGHTS_SQL = sqltext.with_table(
+    "SELECT CAST(count(*) FILTER (WHERE delay_category IN ('MINOR_DELAY', 'MODERATE_DELAY', 'MAJOR_DELAY')) "
+    "AS BIGINT) AS delayed_flights FROM upserted")
+CANCELLED_FLIGHTS_SQL = sqltext.with_table(
+    "SELECT CAST(count(*) FILTER (WHERE status = 'CANCELLED') AS BIGINT) AS cancelled_flights FROM upserted")
+ON_TIME_FLIGHTS_SQL = sqltext.with_table(
+    "SELECT CAST(count(*) FILTER (WHERE delay_category = 'ON_TIME') AS BIGINT) AS on_time_flights FROM upserted")
+ON_TIME_PCT_SQL = sqltext.with_table(
+    f"SELECT {sqltext.round1(_ON_TIME_X100, 'count(*)')} AS on_time_pct FROM upserted")
+AVG_DELAY_SQL = sqltext.with_table(f"SELECT {sqltext.flown_avg1()} AS avg_delay FROM upserted")
+STORED_TABLE_KPIS_SQL = sqltext.kpi_select("flights_base")
+
+
+def _avg_by(key: str, count: bool = False, limit: int | None = None) -> str:
+    flights = ", CAST(count(*) AS BIGINT) AS flights" if count else ""
+    tail = f" LIMIT {limit}" if limit else ""
+    rounded = sqltext.round1("sum(delay_minutes)", "count(*)")
+    return sqltext.with_table(
+        f"SELECT {key}, {rounded} AS avg_delay{flights} FROM upserted WHERE status <> 'CANCELLED' "
+        f"GROUP BY {key} ORDER BY avg_delay DESC, {key}{tail}")
+
+
+AVG_DELAY_BY_AIRLINE_SQL = _avg_by("airline")
+AVG_DELAY_BY_AIRPORT_SQL = _avg_by("airport")
+AVG_DELAY_BY_AIRPORT_TOP10_SQL = _avg_by("airport", limit=10)
+TOP_DELAYED_AIRPORTS_SQL = _avg_by("airport", count=True, limit=10)
+CATEGORY_DISTRIBUTION_SQL = sqltext.with_table(
+    "SELECT delay_category, CAST(count(*) AS BIGINT) AS flights FROM upserted GROUP BY delay_category "
+    "ORDER BY flights DESC, delay_category")
+DELAY_TREND_SQL = sqltext.with_table(
+    "SELECT date_trunc('minute', event_timestamp) AS time, avg(delay_minutes) AS avg_delay FROM upserted "
+    "WHERE status <> 'CANCELLED' AND event_timestamp BETWEEN TIMESTAMPTZ '2026-04-14 18:00:00+00' "
+    "AND TIMESTAMPTZ '2026-04-15 00:00:00+00' GROUP BY 1 ORDER BY 1")
+RECENT_FLIGHTS_SQL = sqltext.with_table(
+    "SELECT flight_number, airline, origin, destination, status, delay_minutes, delay_category, event_timestamp "
+    "FROM upserted ORDER BY event_timestamp DESC, flight_id LIMIT 15")
+NEWEST_FLIGHTS_SQL = sqltext.with_table(
+    "SELECT flight_id, status, delay_category FROM upserted ORDER BY created_at DESC, flight_id LIMIT 5")
+ON_TIME_PCT_BY_AIRLINE_SQL = sqltext.with_table(
+    "SELECT airline, CAST(count(*) AS BIGINT) AS flights, "
+    f"{sqltext.round1(_ON_TIME_X100, 'count(*)')} AS on_time_pct FROM upserted GROUP BY airline")
+AVG_DELAY_BY_AIRLINE_AIRPORT_SQL = sqltext.with_table(
+    f"SELECT airline, airport, CAST(count(*) AS BIGINT) AS flights, "
+    f"{sqltext.round1('sum(delay_minutes)', 'count(*)')} AS avg_delay FROM upserted "
+    "WHERE status <> 'CANCELLED' GROUP BY airline, airport")
+ROUTE_DELAY_SUMMARY_SQL = sqltext.with_table(
+    "SELECT origin, destination, CAST(count(*) AS BIGINT) AS flights, "
+    "CAST(count(*) FILTER (WHERE status = 'CANCELLED') AS BIGINT) AS cancelled, "
+    f"{sqltext.flown_avg1()} AS avg_delay FROM upserted GROUP BY origin, destination")
+DAILY_KPI_SERIES_SQL = sqltext.with_table(
+    sqltext.kpi_select("(SELECT *, CAST(timezone('UTC', event_timestamp) AS DATE) AS day FROM upserted)", "day"))
+DAILY_DELAY_BY_AIRLINE_SQL = sqltext.with_table(
+    "SELECT CAST(timezone('UTC', scheduled_departure) AS DATE) AS day, airline, CAST(count(*) AS BIGINT) AS flights, "
+    f"{sqltext.round1('sum(delay_minutes)', 'count(*)')} AS avg_delay FROM upserted "
+    "WHERE status <> 'CANCELLED' AND scheduled_departure IS NOT NULL GROUP BY 1, 2")
+DAILY_STATE_HISTORY_SQL = sqltext.with_feed(
+    "SELECT day, cat AS delay_category, CAST(count(*) AS BIGINT) AS flights FROM ("
+    "SELECT d.day, f.flight_id, arg_max(f.cat, f.ord) AS cat FROM "
+    "(SELECT CAST(x AS DATE) AS day FROM range(DATE '2026-03-08', CAST(CAST(timezone('UTC', "
+    "(SELECT max(ingested_at) FROM flight_messages)) AS DATE) + 1 AS TIMESTAMP), INTERVAL 1 DAY) t(x)) d "
+    "JOIN (SELECT flight_id, CAST(-9223372036854775808 AS BIGINT) AS ord, delay_category AS cat, "
+    "CAST(NULL AS TIMESTAMPTZ) AS ingested_at FROM flights_base "
+    "UNION ALL SELECT flight_id, seq, delay_category, ingested_at FROM accepted) f "
+    "ON f.ingested_at IS NULL OR f.ingested_at < timezone('UTC', CAST(d.day + 1 AS TIMESTAMP)) "
+    "GROUP BY d.day, f.flight_id) GROUP BY day, cat ORDER BY day, cat")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerofold.functions.encode import event_body, event_key
 from aerofold.functions.parse import parse_body
 from aerofold.operators import ingest, keyed
+from aerofold.plans import sqltext
 from aerofold.schema import EVENT_NAMES
 from aerofold.sources import catalog
 
@@ -84,3 +85,43 @@ def event_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = encode_messages(catalog.base_table(spark, data_dir))
     parsed = parse_body(F.col("msg_value").cast("string"))
     return msgs.select(F.inline(F.array(parsed))).select(*EVENT_NAMES)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names),
+# used by the tests as an independent statement of each result.
+_EVENT_COLS = ", ".join(f'"{c}"' for c in sqltext.EVENT_FIELDS)
+PARSE_EVENTS_SQL = sqltext.with_feed(f"SELECT seq, ingested_at, {_EVENT_COLS} FROM parsed")
+VALID_EVENTS_SQL = sqltext.with_feed(
+    f"SELECT seq, ingested_at, {_EVENT_COLS} FROM parsed WHERE seq IN (SELECT seq FROM classified)")
+NORMALIZED_DELAYS_SQL = sqltext.with_feed(f"SELECT seq, ingested_at, {_EVENT_COLS} FROM classified")
+CLASSIFIED_EVENTS_SQL = sqltext.with_feed(f"SELECT seq, ingested_at, {_EVENT_COLS}, delay_category FROM classified")
+CLASSIFY_DELAY_ALONE_SQL = sqltext.with_feed(
+    f"SELECT seq, status, delay_minutes, {sqltext.category('status', 'delay_minutes')} AS delay_category "
+    "FROM parsed")
+CONSTRAINT_VIOLATIONS_SQL = sqltext.with_feed("SELECT seq, flight_id, reasons FROM violations")
+QUARANTINE_SUMMARY_SQL = sqltext.with_feed(
+    "SELECT reason, CAST(count(*) AS BIGINT) AS events FROM (SELECT unnest(reasons) AS reason FROM violations) "
+    "GROUP BY reason")
+_OUTCOME = ("CASE WHEN o.msg_value IS NULL THEN 'null_body' WHEN NOT o.is_object THEN 'malformed' "
+            "WHEN len(o.missing) > 0 THEN 'missing_required' WHEN v.seq IS NOT NULL THEN 'rejected' "
+            "ELSE 'accepted' END")
+DROPPED_MESSAGES_SQL = sqltext.with_feed(
+    f"SELECT o.seq, {_OUTCOME} AS reason, CASE WHEN o.msg_value IS NULL OR NOT o.is_object "
+    "THEN CAST([] AS VARCHAR[]) ELSE o.missing END AS missing "
+    "FROM outcomes o LEFT JOIN violations v ON o.seq = v.seq "
+    "WHERE o.msg_value IS NULL OR NOT o.is_object OR len(o.missing) > 0")
+INGEST_QUALITY_SUMMARY_SQL = sqltext.with_feed(
+    "SELECT k.outcome, CAST(coalesce(n.messages, 0) AS BIGINT) AS messages FROM "
+    "(VALUES ('null_body'), ('malformed'), ('missing_required'), ('rejected'), ('accepted')) k(outcome) "
+    f"LEFT JOIN (SELECT {_OUTCOME} AS outcome, count(*) AS messages FROM outcomes o "
+    "LEFT JOIN violations v ON o.seq = v.seq GROUP BY 1) n ON k.outcome = n.outcome")
+DUPLICATE_MESSAGES_SQL = (
+    "SELECT msg_key, min(seq) AS first_seq, max(seq) AS last_seq, CAST(count(*) AS BIGINT) AS copies "
+    "FROM flight_messages GROUP BY msg_key, msg_value HAVING count(*) > 1")
+DEDUPE_EVENTS_SQL = sqltext.with_feed(
+    f"SELECT seq, ingested_at, {_EVENT_COLS}, delay_category FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY seq DESC) AS rn FROM classified) WHERE rn = 1")
+EVENT_JSON_ROUNDTRIP_SQL = (
+    "SELECT flight_id, flight_number, airline, origin, destination, airport, scheduled_departure, "
+    "actual_departure, scheduled_arrival, actual_arrival, status, delay_minutes, weather_condition, "
+    "event_timestamp AS \"timestamp\" FROM flights_base")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from aerofold.functions.classify import is_flown
 from aerofold.functions.timeutil import utc_lit
 from aerofold.operators import fold, ingest, keyed, metrics
+from aerofold.plans import sqltext
 from aerofold.plans.state import upserted_table
 from aerofold.schema import TABLE_NAMES
 from aerofold.session import new_work_dir
@@ -60,8 +61,9 @@ def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
         checked.unpersist()
 
 
-def run_feed_upsert(spark: SparkSession, messages: DataFrame, base: DataFrame, location: str) -> dict:
-    """Create the stored table from ``base`` if absent, then apply the feed."""
+def run_feed_upsert(spark: SparkSession, messages: DataFrame, base: DataFrame | str, location: str) -> dict:
+    """Create the stored table from ``base`` (rows, or the path of a Parquet
+    table to adopt) if absent, then apply the feed."""
     stored.ensure_table(spark, location, initial=base)
     return apply_feed(spark, messages, location)
 
@@ -69,14 +71,18 @@ def run_feed_upsert(spark: SparkSession, messages: DataFrame, base: DataFrame, l
 def feed_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed upserted into flights_base, written as a stored table."""
     location = new_work_dir(spark, "flights")
-    run_feed_upsert(spark, catalog.messages(spark, data_dir), catalog.base_table(spark, data_dir), location)
+    run_feed_upsert(spark, catalog.messages(spark, data_dir), base_path(data_dir), location)
     return stored.read_current(spark, location)
 
 
+def base_path(data_dir: str) -> str:
+    return os.path.abspath(catalog.table_path(data_dir, catalog.BASE))
+
+
 def flights_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted table compacted into one version sorted by event time."""
     location = new_work_dir(spark, "flights")
-    run_feed_upsert(spark, catalog.messages(spark, data_dir), catalog.base_table(spark, data_dir), location)
+    run_feed_upsert(spark, catalog.messages(spark, data_dir), base_path(data_dir), location)
     stored.compact(spark, location)
     return stored.read_current(spark, location)
 
@@ -113,7 +119,7 @@ def insert_rows(spark: SparkSession, location: str, inserts: DataFrame,
 def flights_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """flights_base with the hand-entered inserts applied row by row."""
     location = new_work_dir(spark, "flights")
-    stored.ensure_table(spark, location, initial=catalog.base_table(spark, data_dir))
+    stored.ensure_table(spark, location, initial=base_path(data_dir))
     table, _ = insert_rows(spark, location, catalog.inserts(spark, data_dir))
     return table
 
@@ -131,7 +137,7 @@ def delete_rows(spark: SparkSession, location: str, requests: DataFrame) -> Data
 def flights_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """flights_base without the rows named by operator delete requests."""
     location = new_work_dir(spark, "flights")
-    stored.ensure_table(spark, location, initial=catalog.base_table(spark, data_dir))
+    stored.ensure_table(spark, location, initial=base_path(data_dir))
     return delete_rows(spark, location, catalog.key_requests(spark, data_dir))
 
 
@@ -205,3 +211,32 @@ def publish_to_kafka(table: DataFrame, bootstrap_servers: str, topic: str) -> No
 
 def table_columns(df: DataFrame) -> DataFrame:
     return df.select(*TABLE_NAMES)
+
+
+def export_stored_table(spark: SparkSession, location: str, url: str, target: str,
+                        staging: str, properties: dict | None = None) -> None:
+    """Merge the current stored table into an external SQL table by flight_id
+    (see :mod:`aerofold.sources.jdbc` for the transaction and retry policy)."""
+    from aerofold.sources import jdbc
+    jdbc.export_table(stored.read_current(spark, location), url, target, staging, properties)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_TABLE_COLS = ", ".join(f'"{c}"' for c in sqltext.TABLE)
+FEED_UPSERT_BATCH_SQL = sqltext.with_table(f"SELECT {_TABLE_COLS} FROM upserted")
+FLIGHTS_COMPACTED_SQL = FEED_UPSERT_BATCH_SQL
+ENSURE_STATE_TABLE_SQL = f"SELECT {_TABLE_COLS} FROM flights_base"
+FLIGHTS_DELETE_SQL = (
+    f"SELECT {_TABLE_COLS} FROM flights_base WHERE flight_id NOT IN (SELECT flight_id FROM flight_key_requests "
+    "WHERE request_type = 'delete' AND flight_id IS NOT NULL)")
+_AS_OF = "TIMESTAMPTZ '2026-04-18 00:00:00+00'"
+DAILY_SNAPSHOT_SQL = sqltext.with_table(
+    f"SELECT {_AS_OF} AS as_of, section, CAST(row_number() OVER (PARTITION BY section ORDER BY value DESC, label) "
+    "AS INTEGER) AS position, label, value, line FROM ("
+    "SELECT 'category' AS section, delay_category AS label, CAST(count(*) AS DOUBLE) AS value, "
+    "printf('%s: %d', delay_category, count(*)) AS line FROM upserted GROUP BY delay_category "
+    "UNION ALL SELECT 'airline', airline, v, printf('%s: %.1f min', airline, v) FROM ("
+    f"SELECT airline, {sqltext.round1('sum(delay_minutes)', 'count(*)')} AS v FROM upserted "
+    "WHERE status <> 'CANCELLED' GROUP BY airline))")
+TABLE_HEALTH_SQL = sqltext.with_table(
+    f"SELECT {_AS_OF} AS as_of, CAST(count(*) AS BIGINT) AS total_rows, 'OK' AS status FROM upserted")

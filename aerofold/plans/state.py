@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerofold.functions.timeutil import utc_lit
 from aerofold.operators import fold, ingest, keyed, sequence
+from aerofold.plans import sqltext
 from aerofold.sources import catalog
 
 
@@ -59,12 +60,15 @@ def flight_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events that moved their flight's stored event time backwards."""
-    return sequence.late_events(accepted(spark, data_dir), catalog.base_table(spark, data_dir))
+    raw = catalog.messages(spark, data_dir, balance=False)
+    return sequence.late_events(accepted(spark, data_dir), catalog.base_table(spark, data_dir),
+                                bounds_from=raw)
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes between consecutive arrivals of each flight."""
-    return sequence.status_transitions(accepted(spark, data_dir))
+    raw = catalog.messages(spark, data_dir, balance=False)
+    return sequence.status_transitions(accepted(spark, data_dir), bounds_from=raw)
 
 
 def approx_total_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +90,51 @@ def flight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator request log replayed in time order: was each key found."""
     return keyed.replay_requests(catalog.base_table(spark, data_dir), catalog.key_requests(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_TABLE_COLS = ", ".join(f'"{c}"' for c in sqltext.TABLE)
+UPSERTED_TABLE_SQL = sqltext.with_table(f"SELECT {_TABLE_COLS} FROM upserted")
+FLIGHTS_CURRENT_STATE_SQL = (f"WITH {sqltext.parsed_ctes()},\n{sqltext.upsert_ctes(base=None, name='state')}\n"
+                             f"SELECT {_TABLE_COLS} FROM state")
+_FIRST_LAST = ("SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY \"timestamp\", seq) AS rf, "
+               "row_number() OVER (PARTITION BY flight_id ORDER BY \"timestamp\" DESC, seq DESC) AS rl FROM accepted")
+FLIGHTS_STATE_BY_EVENT_TIME_SQL = sqltext.with_feed(
+    "SELECT f.seq AS id, f.flight_id, f.flight_number, f.airline, f.origin, f.destination, f.airport, "
+    "f.scheduled_departure, l.actual_departure, f.scheduled_arrival, l.actual_arrival, l.status, "
+    "l.delay_minutes, l.delay_category, l.weather_condition, l.\"timestamp\" AS event_timestamp, "
+    f"f.ingested_at AS created_at FROM ({_FIRST_LAST}) f JOIN ({_FIRST_LAST}) l "
+    "ON f.flight_id = l.flight_id AND f.rf = 1 AND l.rl = 1")
+STATE_AS_OF_SQL = (
+    "WITH early AS (SELECT * FROM flight_messages WHERE ingested_at <= TIMESTAMPTZ '2026-03-20 00:00:00+00'),\n"
+    f"{sqltext.parsed_ctes('early')},\n{sqltext.upsert_ctes()}\nSELECT {_TABLE_COLS} FROM upserted")
+UPSERT_CHANGES_SQL = sqltext.with_feed(
+    "SELECT k.flight_id, CASE WHEN b.flight_id IS NULL THEN 'inserted' WHEN coalesce(e.n, 0) > 0 THEN 'updated' "
+    "ELSE 'unchanged' END AS change, CAST(coalesce(e.n, 0) AS BIGINT) AS events FROM "
+    "(SELECT flight_id FROM flights_base UNION SELECT flight_id FROM accepted) k "
+    "LEFT JOIN flights_base b ON k.flight_id = b.flight_id "
+    "LEFT JOIN (SELECT flight_id, count(*) AS n FROM accepted GROUP BY flight_id) e ON k.flight_id = e.flight_id")
+FLIGHT_EVENT_COUNTS_SQL = sqltext.with_feed(
+    "SELECT flight_id, CAST(count(*) AS BIGINT) AS events, min(seq) AS first_seq, max(seq) AS last_seq, "
+    "arg_min(ingested_at, seq) AS first_ingested_at, arg_max(ingested_at, seq) AS last_ingested_at "
+    "FROM accepted GROUP BY flight_id")
+LATE_EVENT_OVERWRITES_SQL = sqltext.with_feed(
+    "SELECT seq, flight_id, \"timestamp\", prior, "
+    "CAST(floor((epoch_us(prior) - epoch_us(\"timestamp\")) / 60000000) AS BIGINT) AS behind_minutes FROM ("
+    "SELECT a.seq, a.flight_id, a.\"timestamp\", greatest(b.event_timestamp, max(a.\"timestamp\") OVER ("
+    "PARTITION BY a.flight_id ORDER BY a.seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS prior "
+    "FROM accepted a LEFT JOIN flights_base b ON a.flight_id = b.flight_id) "
+    "WHERE prior IS NOT NULL AND \"timestamp\" < prior")
+STATUS_TRANSITION_COUNTS_SQL = sqltext.with_feed(
+    "SELECT prev AS from_status, status AS to_status, CAST(count(*) AS BIGINT) AS transitions FROM ("
+    "SELECT status, lag(status) OVER (PARTITION BY flight_id ORDER BY seq) AS prev FROM accepted) "
+    "WHERE prev IS NOT NULL AND prev <> status GROUP BY 1, 2")
+FLIGHT_LOOKUP_SQL = (
+    f"SELECT {_TABLE_COLS} FROM flights_base WHERE flight_id IN "
+    "(SELECT flight_id FROM flight_key_requests WHERE request_type = 'lookup' AND flight_id IS NOT NULL)")
+KEY_REQUEST_REPLAY_SQL = (
+    "SELECT r.request_id, r.request_type, r.flight_id, "
+    "(b.flight_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM flight_key_requests d WHERE d.request_type = 'delete' "
+    "AND d.flight_id = r.flight_id AND (d.requested_at < r.requested_at OR "
+    "(d.requested_at = r.requested_at AND d.request_id < r.request_id)))) AS found "
+    "FROM flight_key_requests r LEFT JOIN flights_base b ON r.flight_id = b.flight_id")

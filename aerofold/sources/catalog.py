@@ -26,9 +26,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A feed written as one large row group is read by a single task, which
+    then parses every body alone.  Such a scan is redistributed round-robin
+    before parsing; a scan of a large feed (many files and row groups) has
+    more partitions than cores and is left as it is, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def messages(spark: SparkSession, data_dir: str, balance: bool = True) -> DataFrame:
     """The raw feed: seq, msg_key, msg_value, ingested_at."""
-    return read_table(spark, data_dir, MESSAGES)
+    df = read_table(spark, data_dir, MESSAGES)
+    return spread(df) if balance else df
 
 
 def base_table(spark: SparkSession, data_dir: str) -> DataFrame:

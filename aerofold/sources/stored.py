@@ -91,6 +91,12 @@ def is_plain_table(spark: SparkSession, location: str) -> bool:
     return current_commit(spark, location) is None and fs.exists(spark, location)
 
 
+def _version_path(location: str, info: dict) -> str:
+    """Versions are stored relative to the table; an adopted one is absolute."""
+    base = info["base"]
+    return base if "://" in base or os.path.isabs(base) or base.startswith("file:") else os.path.join(location, base)
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
     """True when the location holds a stored table or a plain Parquet table."""
     if current_commit(spark, location) is not None:
@@ -127,14 +133,29 @@ def commit_version(spark: SparkSession, location: str, stored_rows: DataFrame,
     return info
 
 
-def ensure_table(spark: SparkSession, location: str, initial: DataFrame | None = None) -> bool:
+def adopt_version(spark: SparkSession, location: str, table_path: str) -> dict:
+    """Make an existing Parquet table of stored rows the first version, by
+    reference: nothing is copied, and the table is only ever read."""
+    if current_commit(spark, location) is not None:
+        raise FileExistsError(f"{location} already holds a stored table")
+    info = {"base": table_path, "absorbed": {}}
+    fs.create_text(spark, os.path.join(_log_dir(location), f"{1:012d}.json"), json.dumps(info))
+    info["number"] = 1
+    return info
+
+
+def ensure_table(spark: SparkSession, location: str, initial: DataFrame | str | None = None) -> bool:
     """Create the table with the stored schema if absent; True when created.
 
-    ``initial`` rows become its first version (none gives an empty table).
+    ``initial`` rows become its first version (none gives an empty table);
+    a path to a Parquet table of stored rows is adopted without copying.
     An existing table is left untouched.
     """
     if table_exists(spark, location):
         return False
+    if isinstance(initial, str):
+        adopt_version(spark, location, initial)
+        return True
     rows = initial if initial is not None else spark.createDataFrame([], TABLE_SCHEMA)
     commit_version(spark, location, rows)
     return True
@@ -172,7 +193,7 @@ def read_fold_rows(spark: SparkSession, location: str) -> tuple[DataFrame, bool]
         if table_exists(spark, location):
             return unflatten(spark.read.parquet(location)), False
         raise FileNotFoundError(f"no stored flight table at {location}")
-    rows = unflatten(spark.read.parquet(os.path.join(location, info["base"])))
+    rows = unflatten(spark.read.parquet(_version_path(location, info)))
     pending = pending_batches(spark, location, info)
     if pending:
         paths = [os.path.join(location, m["state"]) for _, _, m in pending]
@@ -294,7 +315,7 @@ def compact(spark: SparkSession, location: str, partitions: int | None = None) -
     if current_commit(spark, location) is None:
         raise FileNotFoundError(f"no stored flight table at {location}")
     info = rewrite(spark, location, lambda rows: rows, sort_by="event_timestamp", partitions=partitions)
-    version = spark.read.parquet(os.path.join(location, info["base"]))
+    version = spark.read.parquet(_version_path(location, info))
     column_statistics(version).write.mode("errorifexists").parquet(
         os.path.join(location, "stats", os.path.basename(info["base"])))
     return info
