@@ -112,3 +112,16 @@ DELAY_CATEGORIES = [MINOR_DELAY, MODERATE_DELAY, MAJOR_DELAY]
 # Upper bounds, in minutes, of the minor and moderate delay bands.
 MINOR_MAX = 15
 MODERATE_MAX = 30
+
+# Hand-entered inserts: insert_id, then the insertable columns of the table.
+INSERT_SCHEMA = T.StructType([T.StructField("insert_id", LONG, True)]
+                             + [T.StructField(f.name, f.dataType, True) for f in TABLE_SCHEMA.fields
+                                if f.name in INSERTABLE])
+
+# Operator lookups and deletions by key.
+KEY_REQUEST_SCHEMA = T.StructType([
+    T.StructField("request_id", LONG, True),
+    T.StructField("request_type", STRING, True),
+    T.StructField("flight_id", STRING, True),
+    T.StructField("requested_at", TS, True),
+])

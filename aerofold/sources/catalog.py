@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from aerofold.schema import INSERT_SCHEMA, KEY_REQUEST_SCHEMA, MESSAGE_SCHEMA, TABLE_SCHEMA
 
 MESSAGES = "flight_messages"
 BASE = "flights_base"
@@ -22,8 +25,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
+# Known schemas: reading with them skips schema inference from file footers.
+SCHEMAS = {MESSAGES: MESSAGE_SCHEMA, BASE: TABLE_SCHEMA, INSERTS: INSERT_SCHEMA, KEY_REQUESTS: KEY_REQUEST_SCHEMA}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(_nullable(SCHEMAS[name]))
+    return reader.parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -34,10 +48,13 @@ def spread(df: DataFrame) -> DataFrame:
     before parsing; a scan of a large feed (many files and row groups) has
     more partitions than cores and is left as it is, so no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def messages(spark: SparkSession, data_dir: str, balance: bool = True) -> DataFrame:
