@@ -144,3 +144,33 @@ def daily_delay_by_airline(table: DataFrame) -> DataFrame:
             .groupBy(utc_date(F.col("scheduled_departure")).alias("day"), "airline")
             .agg(F.count(F.lit(1)).alias("flights"), round1(F.avg("delay_minutes")).alias("avg_delay"))
             .orderBy("day", "airline"))
+
+
+def delay_by_weather(table: DataFrame) -> DataFrame:
+    """Per weather condition of the latest applied event (null is its own
+    group): flown flights, their mean delay, and the share of them in a
+    delay category, as a percentage."""
+    delayed = F.count_if(F.col("delay_category").isin(*DELAY_CATEGORIES))
+    total = F.count(F.lit(1))
+    return (table.where(is_flown(F.col("status")))
+            .groupBy("weather_condition")
+            .agg(total.cast("bigint").alias("flights"),
+                 round1(F.avg("delay_minutes")).cast("double").alias("avg_delay"),
+                 round1(delayed * F.lit(100.0) / total).cast("double").alias("delayed_pct"))
+            .orderBy(F.desc("avg_delay"), F.asc_nulls_first("weather_condition")))
+
+
+def ingest_lag_by_day(events: DataFrame, late_minutes: int = 60) -> DataFrame:
+    """Feed freshness per UTC day of ingest: events, events ingested more than
+    ``late_minutes`` after their event time, and the greatest and mean lag in
+    whole minutes (the mean rounded half up to one decimal)."""
+    lag_us = F.unix_micros("ingested_at") - F.unix_micros("timestamp")
+    lag_min = F.floor(lag_us / F.lit(60_000_000)).cast("bigint")
+    return (events.select(utc_date(F.col("ingested_at")).alias("day"), lag_us.alias("lag_us"),
+                          lag_min.alias("lag_min"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("lag_us") > F.lit(late_minutes * 60_000_000)).cast("bigint").alias("late_events"),
+                 F.max("lag_min").alias("max_lag_minutes"),
+                 round1(F.avg("lag_min")).cast("double").alias("avg_lag_minutes"))
+            .orderBy("day"))

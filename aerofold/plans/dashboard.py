@@ -107,6 +107,16 @@ def daily_delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_delay_by_airline(upserted_table(spark, data_dir))
 
 
+def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delay and delayed share of flown flights per weather condition."""
+    return metrics.delay_by_weather(upserted_table(spark, data_dir))
+
+
+def ingest_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed freshness per ingest day over accepted events."""
+    return metrics.ingest_lag_by_day(ingest.accepted_events(catalog.messages(spark, data_dir)))
+
+
 def daily_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category counts of the stored table at the end of each feed day."""
     import datetime as dt
@@ -120,6 +130,7 @@ def daily_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views under their names).
 _ON_TIME_X100 = "100 * count(*) FILTER (WHERE delay_category = 'ON_TIME')"
+_DELAYED_X100 = "100 * count(*) FILTER (WHERE delay_category IN ('MINOR_DELAY', 'MODERATE_DELAY', 'MAJOR_DELAY'))"
 KPI_SUMMARY_SQL = sqltext.with_table(sqltext.kpi_select("upserted"))
 TOTAL_FLIGHTS_SQL = sqltext.with_table("SELECT CAST(count(*) AS BIGINT) AS total_flights FROM upserted")
 DELAYED_FLIGHTS_SQL = sqltext.with_table(
@@ -187,3 +198,15 @@ DAILY_STATE_HISTORY_SQL = sqltext.with_feed(
     "UNION ALL SELECT flight_id, seq, delay_category, ingested_at FROM accepted) f "
     "ON f.ingested_at IS NULL OR f.ingested_at < timezone('UTC', CAST(d.day + 1 AS TIMESTAMP)) "
     "GROUP BY d.day, f.flight_id) GROUP BY day, cat ORDER BY day, cat")
+DELAY_BY_WEATHER_SQL = sqltext.with_table(
+    "SELECT weather_condition, CAST(count(*) AS BIGINT) AS flights, "
+    f"{sqltext.round1('sum(delay_minutes)', 'count(*)')} AS avg_delay, "
+    f"{sqltext.round1(_DELAYED_X100, 'count(*)')} AS delayed_pct FROM upserted "
+    "WHERE status <> 'CANCELLED' GROUP BY weather_condition ORDER BY avg_delay DESC, weather_condition NULLS FIRST")
+INGEST_LAG_BY_DAY_SQL = sqltext.with_feed(
+    "SELECT day, CAST(count(*) AS BIGINT) AS events, "
+    "CAST(count(*) FILTER (WHERE lag_us > 3600000000) AS BIGINT) AS late_events, "
+    f"max(lag_min) AS max_lag_minutes, {sqltext.round1('sum(lag_min)', 'count(*)')} AS avg_lag_minutes FROM ("
+    "SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day, epoch_us(ingested_at) - epoch_us(\"timestamp\") AS lag_us, "
+    "CAST(floor((epoch_us(ingested_at) - epoch_us(\"timestamp\")) / 60000000) AS BIGINT) AS lag_min FROM accepted) "
+    "GROUP BY day ORDER BY day")

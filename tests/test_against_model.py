@@ -356,3 +356,31 @@ def test_approx_total(spark, world):
 def test_ensure_state_table_on_existing(spark, world):
     got = by(collect(jobs.ensure_state_table(spark, world["dir"])), "flight_id")
     assert got == by(list(model.base_rows(world["base"]).values()), "flight_id")
+
+
+def test_delay_by_weather(spark, world):
+    groups = defaultdict(list)
+    for r in world["table"]:
+        if r["status"] != "CANCELLED":
+            groups[r["weather_condition"]].append(r)
+    want = [{"weather_condition": k, "flights": len(v),
+             "avg_delay": model.round1(model.mean(x["delay_minutes"] for x in v)),
+             "delayed_pct": model.round1((100 * sum(x["delay_category"] in
+                                                    ("MINOR_DELAY", "MODERATE_DELAY", "MAJOR_DELAY") for x in v),
+                                          len(v)))}
+            for k, v in groups.items()]
+    want.sort(key=lambda r: (-r["avg_delay"], r["weather_condition"] is not None, r["weather_condition"] or ""))
+    assert collect(dashboard.delay_by_weather(spark, world["dir"])) == want
+
+
+def test_ingest_lag_by_day(spark, world):
+    days = defaultdict(list)
+    for e in world["feed"].accepted():
+        lag = e["ingested_at"] - e["timestamp"]
+        days[e["ingested_at"].date()].append(lag)
+    want = []
+    for d, lags in sorted(days.items()):
+        mins = [lag // dt.timedelta(minutes=1) for lag in lags]
+        want.append({"day": d, "events": len(lags), "late_events": sum(lag > dt.timedelta(hours=1) for lag in lags),
+                     "max_lag_minutes": max(mins), "avg_lag_minutes": model.round1(model.mean(mins))})
+    assert collect(dashboard.ingest_lag_by_day(spark, world["dir"])) == want

@@ -56,6 +56,8 @@ QUERIES = {
     "daily_kpi_series": (dashboard.daily_kpi_series, dashboard.DAILY_KPI_SERIES_SQL),
     "daily_delay_by_airline": (dashboard.daily_delay_by_airline, dashboard.DAILY_DELAY_BY_AIRLINE_SQL),
     "daily_state_history": (dashboard.daily_state_history, dashboard.DAILY_STATE_HISTORY_SQL),
+    "delay_by_weather": (dashboard.delay_by_weather, dashboard.DELAY_BY_WEATHER_SQL),
+    "ingest_lag_by_day": (dashboard.ingest_lag_by_day, dashboard.INGEST_LAG_BY_DAY_SQL),
     "feed_upsert_batch": (jobs.feed_upsert_batch, jobs.FEED_UPSERT_BATCH_SQL),
     "flights_compacted": (jobs.flights_compacted, jobs.FLIGHTS_COMPACTED_SQL),
     "ensure_state_table": (jobs.ensure_state_table, jobs.ENSURE_STATE_TABLE_SQL),
