@@ -6,9 +6,13 @@ accepted events) and runs one aggregate over it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerofold.functions.timeutil import utc_date
+
 from aerofold.operators import history, ingest, metrics
 from aerofold.plans import sqltext
 from aerofold.plans.state import upserted_table
@@ -119,13 +123,11 @@ def ingest_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category counts of the stored table at the end of each feed day."""
-    import datetime as dt
     msgs = catalog.messages(spark, data_dir)
-    last = msgs.agg(F.max("ingested_at").alias("m")).first()["m"]
+    last_day = msgs.agg(utc_date(F.max("ingested_at")).alias("d")).first()["d"]
     first_day = dt.date.fromisoformat(HISTORY_FIRST_DAY)
-    last_day = (last.astimezone(dt.timezone.utc).date() if last.tzinfo else last.date()) if last else first_day
     return history.daily_category_counts(catalog.base_table(spark, data_dir),
-                                         ingest.accepted_events(msgs), first_day, last_day)
+                                         ingest.accepted_events(msgs), first_day, last_day or first_day)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

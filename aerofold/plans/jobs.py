@@ -28,8 +28,12 @@ from aerofold.sources import catalog, stored
 REPORT_AS_OF = "2026-04-18T00:00:00+00:00"
 
 
+class RuleViolation(RuntimeError):
+    """Raised in ``on_violation="fail"`` mode when events break table rules."""
+
+
 def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
-               stream: str = "batch", batch_id: int = 0) -> dict:
+               stream: str = "batch", batch_id: int = 0, on_violation: str = "quarantine") -> dict:
     """Parse, validate and classify a slice of the feed and apply it to the
     stored table at ``location`` as one all-or-nothing increment.
 
@@ -37,7 +41,9 @@ def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
     Counts of rows read, dropped, quarantined and upserted keys are gathered
     by observation during the writes (no extra pass) and recorded with the
     increment.  Returns the counts, or ``{"skipped": True}`` when the batch
-    had been applied before.
+    had been applied before.  With ``on_violation="fail"`` a batch holding
+    any rule-breaking event is not applied and the call raises instead, as a
+    database with those constraints would reject the whole batch.
     """
     read_obs, chk_obs, up_obs = Observation("read"), Observation("checked"), Observation("upserted")
     msgs = messages.observe(read_obs, F.count(F.lit(1)).alias("read"))
@@ -47,6 +53,8 @@ def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         quarantine = checked.where(F.size("reasons") > 0).select("seq", "flight_id", "reasons")
+        if on_violation == "fail" and not quarantine.isEmpty():
+            raise RuleViolation(f"batch {batch_id} holds events that break the stored table's rules")
         events = checked.where(F.size("reasons") == 0).drop("reasons")
         rows = fold.events_to_fold_rows(events).observe(up_obs, F.count(F.lit(1)).alias("events"))
 

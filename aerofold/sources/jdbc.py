@@ -117,3 +117,20 @@ def export_table(table: DataFrame, url: str, target: str, staging: str, properti
         run_in_transaction(conn, [merge_statement(target, staging)])
 
     with_retries(attempt, sleep=sleep)
+
+
+def read_sql_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                   partition_column: str = "id", partitions: int | None = None) -> DataFrame:
+    """Read a stored flight table kept in a SQL database, in parallel.
+
+    The read is split into ``partitions`` ranges of ``partition_column``
+    between its current bounds, one connection per task.
+    """
+    properties = dict(properties or {})
+    bounds = (spark.read.jdbc(url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
+                                   f"FROM {table}) b", properties=properties).first())
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(bounds["lo"]),
+                           upperBound=int(bounds["hi"]) + 1, numPartitions=n, properties=properties)

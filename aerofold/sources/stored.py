@@ -124,7 +124,7 @@ def commit_version(spark: SparkSession, location: str, stored_rows: DataFrame,
     if "first_ord" not in rows.columns:
         rows = flatten(unflatten(rows))
     if sort_by is not None:
-        n = partitions or spark.sparkContext.defaultParallelism
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartitionByRange(n, sort_by).sortWithinPartitions(sort_by)
     rows.write.mode("errorifexists").parquet(path)
     info = {"base": os.path.join("versions", vid), "absorbed": absorbed or {}}

@@ -203,3 +203,26 @@ def test_replay_requests_and_inserts(spark):
                        5: "origin_too_long"}
     new = keyed.inserted_rows(winners, 10, F.lit(T0)).collect()[0]
     assert (new.id, new.delay_minutes) == (13, 0)
+
+
+def test_fail_mode_rejects_batch(spark, scratch):
+    rows = [msg(1, event("A1", "2024-01-01T10:00:00")), msg(2, event("A2", "2024-01-01T10:00:00", airline=None))]
+    location = os.path.join(scratch, "strict")
+    stored.ensure_table(spark, location)
+    with pytest.raises(jobs.RuleViolation):
+        jobs.apply_feed(spark, messages(spark, rows), location, "b", 0, on_violation="fail")
+    assert stored.pending_batches(spark, location) == []
+    assert stored.read_current(spark, location).count() == 0
+
+
+def test_compaction_keeps_old_version_readable(spark, scratch):
+    location = os.path.join(scratch, "c")
+    stored.ensure_table(spark, location)
+    jobs.apply_feed(spark, messages(spark, random_feed(30, 4, 9)), location, "b", 0)
+    before = stored.current_commit(spark, location)
+    stored.compact(spark, location)
+    after = stored.current_commit(spark, location)
+    assert after["number"] == before["number"] + 1 and after["absorbed"] == {"b": 0}
+    assert spark.read.parquet(os.path.join(location, before["base"])).count() == 0
+    stats = {r.column: r for r in stored.read_statistics(spark, location).collect()}
+    assert stats["flight_id"].nulls == 0 and stats["flight_id"].rows == 4
