@@ -41,7 +41,8 @@ def with_chunk(events: DataFrame, lo: int, width: int, order: str = "seq") -> Da
 
 
 def late_events(accepted: DataFrame, base: DataFrame | None = None,
-                rows_per_chunk: int = 200_000, bounds_from: DataFrame | None = None) -> DataFrame:
+                rows_per_chunk: int = 200_000, bounds_from: DataFrame | None = None,
+                min_chunks: int = 64) -> DataFrame:
     """Accepted events whose event time precedes the greatest event time seen
     before them for the same key (earlier arrivals, and the stored row's
     event_timestamp when ``base`` is given).
@@ -51,7 +52,8 @@ def late_events(accepted: DataFrame, base: DataFrame | None = None,
     seq range (the raw feed), sizes the chunks without parsing.
     """
     ev = accepted.select(KEY, "seq", "timestamp")
-    lo, width = chunk_width(bounds_from if bounds_from is not None else ev, rows_per_chunk=rows_per_chunk)
+    lo, width = chunk_width(bounds_from if bounds_from is not None else ev, rows_per_chunk=rows_per_chunk,
+                            min_chunks=min_chunks)
     ev = with_chunk(ev, lo, width)
     summary = ev.groupBy(KEY, "chunk").agg(F.max("timestamp").alias("cmax"))
     if base is not None:
@@ -71,14 +73,15 @@ def late_events(accepted: DataFrame, base: DataFrame | None = None,
 
 
 def status_transitions(accepted: DataFrame, rows_per_chunk: int = 200_000,
-                       bounds_from: DataFrame | None = None) -> DataFrame:
+                       bounds_from: DataFrame | None = None, min_chunks: int = 64) -> DataFrame:
     """Counts of status changes between consecutive arrivals of each key.
 
     Columns: from_status, to_status, transitions.  Equal consecutive
     statuses are not transitions; statuses compare as exact text.
     """
     ev = accepted.select(KEY, "seq", "status")
-    lo, width = chunk_width(bounds_from if bounds_from is not None else ev, rows_per_chunk=rows_per_chunk)
+    lo, width = chunk_width(bounds_from if bounds_from is not None else ev, rows_per_chunk=rows_per_chunk,
+                            min_chunks=min_chunks)
     ev = with_chunk(ev, lo, width)
     summary = ev.groupBy(KEY, "chunk").agg(F.max_by("status", "seq").alias("last_status"))
     by_key = Window.partitionBy(KEY).orderBy("chunk")

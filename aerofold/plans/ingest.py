@@ -3,6 +3,8 @@ quality counts, re-sent copies and the JSON encoding of flight rows."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from aerofold.functions.parse import parse_body
 from aerofold.operators import ingest, keyed
 from aerofold.plans import sqltext
 from aerofold.schema import EVENT_NAMES
+from aerofold.session import new_work_dir
 from aerofold.sources import catalog
 
 
@@ -40,8 +43,11 @@ def classify_delay_alone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classified events that break stored-table rules, with every broken rule."""
-    return ingest.constraint_violations(catalog.messages(spark, data_dir))
+    """Classified events that break stored-table rules, with every broken rule,
+    written to a quarantine table and read back."""
+    path = os.path.join(new_work_dir(spark, "quarantine"), "violations")
+    ingest.constraint_violations(catalog.messages(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +81,26 @@ def encode_messages(table: DataFrame) -> DataFrame:
                         event_body({"timestamp": "event_timestamp"}).alias("msg_value"))
 
 
+def publish_messages(table: DataFrame, path: str) -> None:
+    """Write stored rows as keyed JSON messages to a folder (Parquet)."""
+    encode_messages(table).write.mode("errorifexists").parquet(path)
+
+
+def publish_to_kafka(table: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish stored rows as keyed JSON messages to a Kafka topic.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    (encode_messages(table).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).save())
+
+
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """flights_base encoded as keyed JSON event messages."""
-    return encode_messages(catalog.base_table(spark, data_dir))
+    """flights_base published as keyed JSON event messages to a folder."""
+    path = os.path.join(new_work_dir(spark, "published"), "messages")
+    publish_messages(catalog.base_table(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def event_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

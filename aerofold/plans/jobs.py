@@ -200,23 +200,6 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(log_path)
 
 
-def publish_messages(table: DataFrame, path: str) -> None:
-    """Write stored rows as keyed JSON messages to a folder (Parquet)."""
-    from aerofold.plans.ingest import encode_messages
-    encode_messages(table).write.mode("errorifexists").parquet(path)
-
-
-def publish_to_kafka(table: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Publish stored rows as keyed JSON messages to a Kafka topic.
-
-    Needs the Spark Kafka connector on the classpath.
-    """
-    from aerofold.plans.ingest import encode_messages
-    (encode_messages(table).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-     .option("topic", topic).save())
-
-
 def table_columns(df: DataFrame) -> DataFrame:
     return df.select(*TABLE_NAMES)
 

@@ -175,26 +175,35 @@ def committed_batches(spark: SparkSession, location: str) -> dict[str, dict[int,
     return out
 
 
-def pending_batches(spark: SparkSession, location: str, info: dict | None = None) -> list[tuple[str, int, dict]]:
-    """Committed increments not yet absorbed into the current version."""
+def pending_batches(spark: SparkSession, location: str, info: dict | None = None,
+                    through: dict[str, int] | None = None) -> list[tuple[str, int, dict]]:
+    """Committed increments not yet absorbed into the current version
+    (only those up to ``through[stream]`` when given)."""
     info = info or current_commit(spark, location) or {"absorbed": {}}
     absorbed = info.get("absorbed", {})
     out = []
     for stream, marks in committed_batches(spark, location).items():
         upto = absorbed.get(stream, -1)
-        out += [(stream, b, m) for b, m in sorted(marks.items()) if b > upto]
+        last = through.get(stream, -1) if through is not None else None
+        out += [(stream, b, m) for b, m in sorted(marks.items()) if b > upto and (last is None or b <= last)]
     return out
 
 
-def read_fold_rows(spark: SparkSession, location: str) -> tuple[DataFrame, bool]:
-    """(fold rows of the current version and pending increments, needs_merge)."""
+def read_fold_rows(spark: SparkSession, location: str,
+                   through: dict[str, int] | None = None) -> tuple[DataFrame, bool]:
+    """(fold rows of the current version and pending increments, needs_merge).
+
+    ``through`` limits increments to batches up to the given id per stream,
+    which reads the table as it stood after those batches (while they are
+    not yet compacted into a version).
+    """
     info = current_commit(spark, location)
     if info is None:
         if table_exists(spark, location):
             return unflatten(spark.read.parquet(location)), False
         raise FileNotFoundError(f"no stored flight table at {location}")
     rows = unflatten(spark.read.parquet(_version_path(location, info)))
-    pending = pending_batches(spark, location, info)
+    pending = pending_batches(spark, location, info, through)
     if pending:
         paths = [os.path.join(location, m["state"]) for _, _, m in pending]
         rows = rows.unionByName(unflatten(spark.read.parquet(*paths)))
@@ -208,14 +217,14 @@ def read_stored_rows(spark: SparkSession, location: str) -> DataFrame:
     return flatten(merged)
 
 
-def read_current(spark: SparkSession, location: str) -> DataFrame:
+def read_current(spark: SparkSession, location: str, through: dict[str, int] | None = None) -> DataFrame:
     """The current table: 17 columns, one row per flight.
 
     With no pending increments this is a plain scan of the current version,
     so filters and column pruning reach Parquet; otherwise one fold merges the
     version with the increments.
     """
-    rows, needs_merge = read_fold_rows(spark, location)
+    rows, needs_merge = read_fold_rows(spark, location, through)
     merged = merge_fold_rows(rows) if needs_merge else rows
     return fold_rows_to_table(merged)
 

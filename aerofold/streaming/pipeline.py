@@ -169,6 +169,13 @@ def refresh_dashboard(spark: SparkSession, location: str, results: str, batch_id
     return folder
 
 
+def published_panels(spark: SparkSession, results: str) -> dict[int, str]:
+    """{batch_id: folder} of every published dashboard refresh."""
+    root = os.path.join(results, "_published")
+    return {int(n.split(".")[0]): json.loads(fs.read_text(spark, os.path.join(root, n)))["folder"]
+            for n in fs.list_files(spark, root) if n.endswith(".json")}
+
+
 def latest_panel(spark: SparkSession, results: str, panel: str) -> DataFrame:
     """The most recently published result of a dashboard panel."""
     marks = [n for n in fs.list_files(spark, os.path.join(results, "_published")) if n.endswith(".json")]

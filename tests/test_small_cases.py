@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerofold.functions.classify import delay_category
-from aerofold.operators import fold, ingest, keyed, metrics
+from aerofold.operators import fold, ingest, keyed, metrics, sequence
 from aerofold.plans import jobs
 from aerofold.schema import MESSAGE_SCHEMA, TABLE_SCHEMA
 from aerofold.sources import stored
@@ -226,3 +226,30 @@ def test_compaction_keeps_old_version_readable(spark, scratch):
     assert spark.read.parquet(os.path.join(location, before["base"])).count() == 0
     stats = {r.column: r for r in stored.read_statistics(spark, location).collect()}
     assert stats["flight_id"].nulls == 0 and stats["flight_id"].rows == 4
+
+
+def test_hot_key_scans_across_many_chunks(spark):
+    # One key carries a third of the feed; tiny chunks force the carry between
+    # chunks to be right for every boundary.
+    rnd = random.Random(5)
+    rows = []
+    for seq in range(1, 601):
+        fid = "HOT" if seq % 3 == 0 else f"K{rnd.randrange(40)}"
+        ts = (T0 + dt.timedelta(minutes=rnd.randrange(-600, 600))).isoformat()
+        rows.append(msg(seq * 7, event(fid, ts, rnd.choice(["ON_TIME", "DELAYED", "CANCELLED"]))))
+    accepted = ingest.accepted_events(messages(spark, rows))
+    late = {r.seq: r for r in sequence.late_events(accepted, rows_per_chunk=10, min_chunks=1).collect()}
+    trans = {(r.from_status, r.to_status): r.transitions
+             for r in sequence.status_transitions(accepted, rows_per_chunk=10, min_chunks=1).collect()}
+    prior, prev, want_late, want_trans = {}, {}, {}, {}
+    for seq, _, body, _ in rows:
+        e = json.loads(body)
+        k, t = e["flight_id"], dt.datetime.fromisoformat(e["timestamp"])
+        if k in prior and t < prior[k]:
+            want_late[seq] = prior[k]
+        prior[k] = max(prior.get(k, t), t)
+        if k in prev and prev[k] != e["status"]:
+            want_trans[(prev[k], e["status"])] = want_trans.get((prev[k], e["status"]), 0) + 1
+        prev[k] = e["status"]
+    assert {s: r.prior for s, r in late.items()} == want_late
+    assert trans == want_trans

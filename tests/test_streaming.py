@@ -88,6 +88,14 @@ def test_dashboard_refresh_uses_whole_table(spark, small_dir, scratch):
     assert rows(pipeline.latest_panel(spark, results, "kpi_summary")) == rows(metrics.kpi_summary(table))
     assert rows(pipeline.latest_panel(spark, results, "avg_delay_by_airline")) == \
         rows(metrics.avg_delay_by(table, "airline"))
+    # Every intermediate refresh equals the headline row of the table as it
+    # stood right after its batch.
+    refreshes = pipeline.published_panels(spark, results)
+    assert len(refreshes) == 3
+    stream = pipeline.stream_name(os.path.join(scratch, "ckpt"))
+    for batch_id, folder in refreshes.items():
+        then = stored.read_current(spark, location, through={stream: batch_id})
+        assert rows(spark.read.parquet(os.path.join(folder, "kpi_summary"))) == rows(metrics.kpi_summary(then))
 
 
 def test_console_preview_runs(spark, small_dir, scratch):
