@@ -313,13 +313,30 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     return wide.select("rows", F.inline(F.array(*per_col)))
 
 
-def compact(spark: SparkSession, location: str, partitions: int | None = None) -> dict:
+def register_version(spark: SparkSession, location: str, table_name: str) -> None:
+    """Point a catalog table at the current version and compute statistics
+    for all its columns, so the cost-based optimizer sees fresh figures.
+
+    Use it on a compacted table: increments are not part of a version.
+    """
+    path = _version_path(location, current_commit(spark, location))
+    if spark.catalog.tableExists(table_name):
+        spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {table_name}")
+    else:
+        spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{path}'")
+    spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
+def compact(spark: SparkSession, location: str, partitions: int | None = None,
+            table_name: str | None = None) -> dict:
     """Fold the current version with its pending increments into a new version.
 
     The new version is sorted by event time (range filters on it skip files)
     and its column statistics are written beside it; then it is made
     current.  The previous version stays readable until the switch and
-    afterwards.  Query results do not change.
+    afterwards.  Query results do not change.  With ``table_name`` the named
+    catalog table is switched to the new version and analyzed.
     """
     if current_commit(spark, location) is None:
         raise FileNotFoundError(f"no stored flight table at {location}")
@@ -327,6 +344,8 @@ def compact(spark: SparkSession, location: str, partitions: int | None = None) -
     version = spark.read.parquet(_version_path(location, info))
     column_statistics(version).write.mode("errorifexists").parquet(
         os.path.join(location, "stats", os.path.basename(info["base"])))
+    if table_name is not None:
+        register_version(spark, location, table_name)
     return info
 
 

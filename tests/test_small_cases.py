@@ -226,6 +226,12 @@ def test_compaction_keeps_old_version_readable(spark, scratch):
     assert spark.read.parquet(os.path.join(location, before["base"])).count() == 0
     stats = {r.column: r for r in stored.read_statistics(spark, location).collect()}
     assert stats["flight_id"].nulls == 0 and stats["flight_id"].rows == 4
+    jobs.apply_feed(spark, messages(spark, random_feed(30, 6, 10)), location, "b", 1)
+    stored.compact(spark, location, table_name="flights_compaction_check")
+    assert spark.table("flights_compaction_check").count() == stored.read_current(spark, location).count()
+    described = {r.info_name: r.info_value for r in
+                 spark.sql("DESCRIBE EXTENDED flights_compaction_check flight_id").collect()}
+    assert described["num_nulls"] == "0"
 
 
 def test_hot_key_scans_across_many_chunks(spark):
