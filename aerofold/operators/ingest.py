@@ -56,8 +56,11 @@ def classify(events: DataFrame) -> DataFrame:
 
 
 def classified_events(messages: DataFrame) -> DataFrame:
-    """Valid events with clamped delays and a delay category."""
-    return classify(normalize_delays(valid_events(messages)))
+    """Valid events with clamped delays and a delay category (one projection)."""
+    clamped = clamp_delay(F.col("delay_minutes"))
+    cols = [clamped.alias(c) if c == "delay_minutes" else F.col(c) for c in PARSED_COLUMNS]
+    return valid_events(messages).select(
+        *cols, delay_category(F.col("status"), clamped).alias("delay_category"))
 
 
 def classify_alone(messages: DataFrame) -> DataFrame:
@@ -83,7 +86,8 @@ def split_by_rules(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def accepted_events(messages: DataFrame) -> DataFrame:
     """Classified events that break no stored-table rule."""
-    return split_by_rules(classified_events(messages))[0]
+    rules = broken_rules(EVENT_NULL_RULES, EVENT_LENGTH_RULES)
+    return classified_events(messages).where(F.size(rules) == 0)
 
 
 def constraint_violations(messages: DataFrame) -> DataFrame:

@@ -161,20 +161,34 @@ def ensure_table(spark: SparkSession, location: str, initial: DataFrame | str |
     return True
 
 
-def committed_batches(spark: SparkSession, location: str) -> dict[str, dict[int, dict]]:
-    """{stream: {batch_id: marker}} of every committed batch increment."""
+def committed_batches(spark: SparkSession, location: str,
+                      after: dict[str, int] | None = None) -> dict[str, dict[int, dict]]:
+    """{stream: {batch_id: marker}} of committed batch increments.
+
+    With ``after``, markers of batches at or below ``after[stream]`` are only
+    listed, not read, so reads stay cheap as absorbed batches accumulate.
+    """
     out: dict[str, dict[int, dict]] = {}
     root = os.path.join(location, "_batches")
     for stream in fs.list_dirs(spark, root):
+        floor = (after or {}).get(stream, -1)
         marks = {}
         for name in fs.list_files(spark, os.path.join(root, stream)):
-            if name.endswith(".json"):
+            if name.endswith(".json") and int(name.split(".")[0]) > floor:
                 text = fs.read_text(spark, os.path.join(root, stream, name))
                 marks[int(name.split(".")[0])] = json.loads(text)
         out[stream] = marks
     return out
 
 
+def committed_batch_ids(spark: SparkSession, location: str) -> dict[str, list[int]]:
+    """{stream: sorted batch ids} of committed increments, from names alone."""
+    root = os.path.join(location, "_batches")
+    return {stream: sorted(int(n.split(".")[0]) for n in fs.list_files(spark, os.path.join(root, stream))
+                           if n.endswith(".json"))
+            for stream in fs.list_dirs(spark, root)}
+
+
 def pending_batches(spark: SparkSession, location: str, info: dict | None = None,
                     through: dict[str, int] | None = None) -> list[tuple[str, int, dict]]:
     """Committed increments not yet absorbed into the current version
@@ -182,7 +196,7 @@ def pending_batches(spark: SparkSession, location: str, info: dict | None = None
     info = info or current_commit(spark, location) or {"absorbed": {}}
     absorbed = info.get("absorbed", {})
     out = []
-    for stream, marks in committed_batches(spark, location).items():
+    for stream, marks in committed_batches(spark, location, after=absorbed).items():
         upto = absorbed.get(stream, -1)
         last = through.get(stream, -1) if through is not None else None
         out += [(stream, b, m) for b, m in sorted(marks.items()) if b > upto and (last is None or b <= last)]
@@ -283,9 +297,9 @@ def absorbed_now(spark: SparkSession, location: str) -> dict[str, int]:
     increment it did not read."""
     info = current_commit(spark, location) or {}
     absorbed = dict(info.get("absorbed", {}))
-    for stream, marks in committed_batches(spark, location).items():
-        if marks:
-            absorbed[stream] = max(max(marks), absorbed.get(stream, -1))
+    for stream, ids in committed_batch_ids(spark, location).items():
+        if ids:
+            absorbed[stream] = max(ids[-1], absorbed.get(stream, -1))
     return absorbed
 
 
