@@ -20,7 +20,6 @@ from aerofold.functions.timeutil import utc_lit
 from aerofold.operators import fold, ingest, keyed, metrics
 from aerofold.plans import sqltext
 from aerofold.plans.state import upserted_table
-from aerofold.schema import TABLE_NAMES
 from aerofold.session import new_work_dir
 from aerofold.sources import catalog, stored
 
@@ -200,10 +199,6 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(log_path)
 
 
-def table_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TABLE_NAMES)
-
-
 def export_stored_table(spark: SparkSession, location: str, url: str, target: str,
                         staging: str, properties: dict | None = None) -> None:
     """Merge the current stored table into an external SQL table by flight_id

@@ -1,5 +1,7 @@
 """Hand-built cases: classification bounds, upsert order, empty tables,
-batch-split and replay invariance, and plan shape."""
+batch-split and replay invariance, and plan shape.
+
+Every flight, airline and message below is made up for these tests."""
 
 from __future__ import annotations
 
