@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter, defaultdict
 
 import pytest
@@ -384,3 +385,21 @@ def test_ingest_lag_by_day(spark, world):
         want.append({"day": d, "events": len(lags), "late_events": sum(lag > dt.timedelta(hours=1) for lag in lags),
                      "max_lag_minutes": max(mins), "avg_lag_minutes": model.round1(model.mean(mins))})
     assert collect(dashboard.ingest_lag_by_day(spark, world["dir"])) == want
+
+
+def expected_body(r) -> bytes:
+    def text(v):
+        return None if v is None else v.strftime("%Y-%m-%dT%H:%M:%S.%f")
+    obj = {}
+    for c in model.EVENT_FIELDS:
+        v = r["event_timestamp"] if c == "timestamp" else r[c]
+        obj[c] = text(v) if c in model.TIME_FIELDS else v
+    return json.dumps(obj, ensure_ascii=False, separators=(",", ":")).encode("utf-8")
+
+
+def test_publish_bytes_exact(spark, world):
+    got = {m["msg_key"]: m["msg_value"] for m in collect(ingest.event_publish(spark, world["dir"]))}
+    base = model.base_rows(world["base"])
+    assert len(got) == len(base)
+    for fid, r in base.items():
+        assert got[fid.encode("utf-8")] == expected_body(r)
