@@ -63,12 +63,13 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
                       F.col("value").alias("msg_value"), F.col("timestamp").alias("ingested_at"))
 
 
-def stream_name(checkpoint: str) -> str:
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
     """Name under which a streaming query's increments are stored.
 
     Batch ids restart with a new checkpoint, so increments are kept apart per
-    checkpoint."""
-    return "s" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+    checkpoint; the qualified path makes two spellings of one checkpoint
+    the same stream."""
+    return "s" + hashlib.sha1(fs.qualified(spark, checkpoint).encode("utf-8")).hexdigest()[:16]
 
 
 def _trigger(writer, trigger: dict | None):
@@ -108,7 +109,7 @@ def start_upsert_stream(feed: DataFrame, location: str, checkpoint: str,
     """Keep the stored table at ``location`` current from the feed."""
     spark = feed.sparkSession
     stored.ensure_table(spark, location, initial=base)
-    fn = upsert_batch_function(location, stream_name(checkpoint), after_apply)
+    fn = upsert_batch_function(location, stream_name(spark, checkpoint), after_apply)
     writer = feed.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
@@ -125,7 +126,7 @@ def start_state_stream(feed: DataFrame, location: str, checkpoint: str,
     ``location`` as an increment."""
     spark = feed.sparkSession
     stored.ensure_table(spark, location)
-    stream = stream_name(checkpoint)
+    stream = stream_name(spark, checkpoint)
 
     def write(updated: DataFrame, batch_id: int) -> None:
         if not updated.isEmpty():

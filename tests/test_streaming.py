@@ -92,7 +92,8 @@ def test_dashboard_refresh_uses_whole_table(spark, small_dir, scratch):
     # stood right after its batch.
     refreshes = pipeline.published_panels(spark, results)
     assert len(refreshes) == 3
-    stream = pipeline.stream_name(os.path.join(scratch, "ckpt"))
+    stream = pipeline.stream_name(spark, os.path.join(scratch, "ckpt"))
+    assert stream == pipeline.stream_name(spark, "file:" + os.path.join(scratch, "ckpt"))
     for batch_id, folder in refreshes.items():
         then = stored.read_current(spark, location, through={stream: batch_id})
         assert rows(spark.read.parquet(os.path.join(folder, "kpi_summary"))) == rows(metrics.kpi_summary(then))
