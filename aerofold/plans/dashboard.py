@@ -212,3 +212,6 @@ INGEST_LAG_BY_DAY_SQL = sqltext.with_feed(
     "SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day, epoch_us(ingested_at) - epoch_us(\"timestamp\") AS lag_us, "
     "CAST(floor((epoch_us(ingested_at) - epoch_us(\"timestamp\")) / 60000000) AS BIGINT) AS lag_min FROM accepted) "
     "GROUP BY day ORDER BY day")
+
+RECENT_FLIGHTS_SQL = sqltext.naive_utc(RECENT_FLIGHTS_SQL, ["event_timestamp"])
+DELAY_TREND_SQL = sqltext.naive_utc(DELAY_TREND_SQL, ["time"])

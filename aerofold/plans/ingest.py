@@ -148,3 +148,10 @@ EVENT_JSON_ROUNDTRIP_SQL = (
     "SELECT flight_id, flight_number, airline, origin, destination, airport, scheduled_departure, "
     "actual_departure, scheduled_arrival, actual_arrival, status, delay_minutes, weather_condition, "
     "event_timestamp AS \"timestamp\" FROM flights_base")
+
+PARSE_EVENTS_SQL = sqltext.naive_utc(PARSE_EVENTS_SQL, sqltext.EVENT_TIMES)
+VALID_EVENTS_SQL = sqltext.naive_utc(VALID_EVENTS_SQL, sqltext.EVENT_TIMES)
+NORMALIZED_DELAYS_SQL = sqltext.naive_utc(NORMALIZED_DELAYS_SQL, sqltext.EVENT_TIMES)
+CLASSIFIED_EVENTS_SQL = sqltext.naive_utc(CLASSIFIED_EVENTS_SQL, sqltext.EVENT_TIMES)
+DEDUPE_EVENTS_SQL = sqltext.naive_utc(DEDUPE_EVENTS_SQL, sqltext.EVENT_TIMES)
+EVENT_JSON_ROUNDTRIP_SQL = sqltext.naive_utc(EVENT_JSON_ROUNDTRIP_SQL, sqltext.EVENT_TIMES[1:])

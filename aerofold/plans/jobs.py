@@ -210,7 +210,6 @@ def export_stored_table(spark: SparkSession, location: str, url: str, target: st
 # Reference SQL (DuckDB, tables registered as views under their names).
 _TABLE_COLS = ", ".join(f'"{c}"' for c in sqltext.TABLE)
 FEED_UPSERT_BATCH_SQL = sqltext.with_table(f"SELECT {_TABLE_COLS} FROM upserted")
-FLIGHTS_COMPACTED_SQL = FEED_UPSERT_BATCH_SQL
 ENSURE_STATE_TABLE_SQL = f"SELECT {_TABLE_COLS} FROM flights_base"
 FLIGHTS_DELETE_SQL = (
     f"SELECT {_TABLE_COLS} FROM flights_base WHERE flight_id NOT IN (SELECT flight_id FROM flight_key_requests "
@@ -226,3 +225,10 @@ DAILY_SNAPSHOT_SQL = sqltext.with_table(
     "WHERE status <> 'CANCELLED' GROUP BY airline))")
 TABLE_HEALTH_SQL = sqltext.with_table(
     f"SELECT {_AS_OF} AS as_of, CAST(count(*) AS BIGINT) AS total_rows, 'OK' AS status FROM upserted")
+
+FEED_UPSERT_BATCH_SQL = sqltext.naive_utc(FEED_UPSERT_BATCH_SQL, sqltext.TABLE_TIMES)
+ENSURE_STATE_TABLE_SQL = sqltext.naive_utc(ENSURE_STATE_TABLE_SQL, sqltext.TABLE_TIMES)
+FLIGHTS_DELETE_SQL = sqltext.naive_utc(FLIGHTS_DELETE_SQL, sqltext.TABLE_TIMES)
+DAILY_SNAPSHOT_SQL = sqltext.naive_utc(DAILY_SNAPSHOT_SQL, ["as_of"])
+TABLE_HEALTH_SQL = sqltext.naive_utc(TABLE_HEALTH_SQL, ["as_of"])
+FLIGHTS_COMPACTED_SQL = FEED_UPSERT_BATCH_SQL

@@ -178,3 +178,16 @@ def kpi_select(source: str, group: str | None = None) -> str:
             f"CAST({on_time} AS BIGINT) AS on_time_flights, "
             f"{round1(f'100 * {on_time}', 'count(*)')} AS on_time_pct, "
             f"{flown_avg1()} AS avg_delay FROM {source}{tail}")
+
+
+EVENT_TIMES = ["ingested_at", "scheduled_departure", "actual_departure", "scheduled_arrival",
+               "actual_arrival", "timestamp"]
+TABLE_TIMES = ["scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival",
+               "event_timestamp", "created_at"]
+
+
+def naive_utc(sql: str, columns: list[str]) -> str:
+    """Wrap a query so that its timestamp ``columns`` come out as zone-less
+    UTC timestamps, the form Spark returns for them in a UTC session."""
+    repl = ", ".join(f"timezone('UTC', {_q(c)}) AS {_q(c)}" for c in columns)
+    return f"SELECT * REPLACE ({repl}) FROM (\n{sql}\n) AS q"

@@ -138,3 +138,11 @@ KEY_REQUEST_REPLAY_SQL = (
     "AND d.flight_id = r.flight_id AND (d.requested_at < r.requested_at OR "
     "(d.requested_at = r.requested_at AND d.request_id < r.request_id)))) AS found "
     "FROM flight_key_requests r LEFT JOIN flights_base b ON r.flight_id = b.flight_id")
+
+UPSERTED_TABLE_SQL = sqltext.naive_utc(UPSERTED_TABLE_SQL, sqltext.TABLE_TIMES)
+FLIGHTS_CURRENT_STATE_SQL = sqltext.naive_utc(FLIGHTS_CURRENT_STATE_SQL, sqltext.TABLE_TIMES)
+FLIGHTS_STATE_BY_EVENT_TIME_SQL = sqltext.naive_utc(FLIGHTS_STATE_BY_EVENT_TIME_SQL, sqltext.TABLE_TIMES)
+STATE_AS_OF_SQL = sqltext.naive_utc(STATE_AS_OF_SQL, sqltext.TABLE_TIMES)
+FLIGHT_EVENT_COUNTS_SQL = sqltext.naive_utc(FLIGHT_EVENT_COUNTS_SQL, ["first_ingested_at", "last_ingested_at"])
+LATE_EVENT_OVERWRITES_SQL = sqltext.naive_utc(LATE_EVENT_OVERWRITES_SQL, ["timestamp", "prior"])
+FLIGHT_LOOKUP_SQL = sqltext.naive_utc(FLIGHT_LOOKUP_SQL, sqltext.TABLE_TIMES)
