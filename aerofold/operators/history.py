@@ -2,10 +2,11 @@
 
 Folding the table once per day would cost days x events.  Instead:
 
-* per (key, day of ingest) the last accepted event's category is found with a
+* per (key, day of ingest) the greatest-seq accepted event is found with a
   partial aggregate (a hot key becomes one row per task and day);
-* per key, consecutive change days give the interval in which each category
-  held (a window over at most days + 1 rows per key);
+* per key, a running maximum over days gives the category held at the end
+  of each day, and consecutive change days give the interval in which it
+  held (windows over at most days + 1 rows per key);
 * each interval adds +1 on its first day and -1 after its last, and a running
   sum of these per category, expanded over the days between changes, gives
   the count for every day.  The day x category result is tiny.
@@ -29,14 +30,18 @@ def daily_category_counts(base: DataFrame, accepted: DataFrame,
     last_day, counting the stored table as it stood at the end of that day."""
     start, end = F.lit(first_day), F.lit(last_day)
     changes = (accepted.groupBy(KEY, utc_date(F.col("ingested_at")).alias("day"))
-               .agg(F.max_by("delay_category", "seq").alias("cat")))
-    # Stored rows hold from before any event day.
+               .agg(F.max(F.struct(F.col("seq").alias("seq"), F.col("delay_category").alias("cat"))).alias("last")))
+    # Stored rows hold from before any event day and lose to every event.
     before = F.make_date(F.lit(1), F.lit(1), F.lit(1))
-    stored = base.select(KEY, before.alias("day"), F.col("delay_category").alias("cat"))
-    # A stored key without events keeps its row; with events, its own
-    # category holds until the first event day.
-    points = stored.unionByName(changes)
-    nxt = F.lead("day").over(Window.partitionBy(KEY).orderBy("day"))
+    stored = base.select(KEY, before.alias("day"),
+                         F.struct(F.lit(-(2 ** 63)).cast("bigint").alias("seq"),
+                                  F.col("delay_category").alias("cat")).alias("last"))
+    # At the end of a day a key holds the category of its greatest seq so
+    # far, which need not be that day's own last event.
+    by_key = Window.partitionBy(KEY).orderBy("day")
+    points = (stored.unionByName(changes)
+              .withColumn("cat", F.max("last").over(by_key.rowsBetween(Window.unboundedPreceding, 0))["cat"]))
+    nxt = F.lead("day").over(by_key)
     spans = (points.withColumn("until", nxt)
              .select("cat", F.greatest(F.col("day"), start).alias("s"),
                      F.coalesce(F.col("until"), F.date_add(end, 1)).alias("e"))
