@@ -88,28 +88,32 @@ def start_classified_sink(feed: DataFrame, out_path: str, checkpoint: str,
     return _trigger(writer, trigger).start(out_path)
 
 
-def upsert_batch_function(location: str, stream: str, after_apply=None):
+def upsert_batch_function(location: str, stream: str, after_apply=None, compact_every: int | None = None):
     """The ``foreachBatch`` function that applies a micro-batch to the table.
 
-    Empty batches write nothing.  ``after_apply(batch_id, counts)`` runs after
-    the batch is applied and before Spark commits its progress.
+    Empty batches write nothing.  With ``compact_every`` the table is
+    compacted after every that many batch ids, so reads never merge more than
+    that many increments.  ``after_apply(batch_id, counts)`` runs after the
+    batch is applied and before Spark commits its progress.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         counts = apply_feed(batch.sparkSession, batch, location, stream, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            stored.compact(batch.sparkSession, location)
         if after_apply is not None:
             after_apply(batch_id, counts)
     return apply
 
 
 def start_upsert_stream(feed: DataFrame, location: str, checkpoint: str,
-                        base: DataFrame | None = None, trigger: dict | None = None,
-                        after_apply=None) -> StreamingQuery:
+                        base: DataFrame | str | None = None, trigger: dict | None = None,
+                        after_apply=None, compact_every: int | None = None) -> StreamingQuery:
     """Keep the stored table at ``location`` current from the feed."""
     spark = feed.sparkSession
     stored.ensure_table(spark, location, initial=base)
-    fn = upsert_batch_function(location, stream_name(spark, checkpoint), after_apply)
+    fn = upsert_batch_function(location, stream_name(spark, checkpoint), after_apply, compact_every)
     writer = feed.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 

@@ -102,3 +102,15 @@ def test_dashboard_refresh_uses_whole_table(spark, small_dir, scratch):
 def test_console_preview_runs(spark, small_dir, scratch):
     feed = pipeline.feed_stream(spark, stage(spark, small_dir, scratch, 2), max_files_per_trigger=1)
     pipeline.preview(feed, os.path.join(scratch, "ckpt"), seconds=3)
+
+
+def test_upsert_stream_compacts_as_it_goes(spark, small_dir, scratch):
+    landing = stage(spark, small_dir, scratch, 5)
+    location = os.path.join(scratch, "t")
+    base = catalog.base_table(spark, small_dir)
+    pipeline.run_to_end(pipeline.start_upsert_stream(pipeline.feed_stream(spark, landing, 1), location,
+                                                     os.path.join(scratch, "ckpt"), base, compact_every=2))
+    assert len(stored.pending_batches(spark, location)) <= 1
+    assert len(stored.commits(spark, location)) == 3
+    want = fold.upsert(base, ingest.accepted_events(catalog.messages(spark, small_dir)))
+    assert rows(stored.read_current(spark, location)) == rows(want)
