@@ -32,3 +32,22 @@ def delay_category(status: Column, delay: Column) -> Column:
 def is_flown(status: Column) -> Column:
     """Flights that count in delay averages: status not exactly ``CANCELLED``."""
     return status.isNull() | (status != F.lit(CANCELLED))
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def clamp_delay_sql(delay: str = "delay_minutes") -> str:
+    """SQL text of :func:`clamp_delay` over a column name."""
+    return f"CAST(CASE WHEN {_q(delay)} IS NULL OR {_q(delay)} < 0 THEN 0 ELSE {_q(delay)} END AS INT)"
+
+
+def delay_category_sql(status: str = "status", delay: str | None = None, delay_sql: str | None = None) -> str:
+    """SQL text of :func:`delay_category` over column names (or a delay
+    expression); the same rules, built as one expression."""
+    d = delay_sql or _q(delay or "delay_minutes")
+    return (f"CASE WHEN {_q(status)} = '{CANCELLED}' THEN '{CANCELLED}' WHEN {d} = 0 THEN '{ON_TIME}' "
+            f"WHEN {d} >= 1 AND {d} <= {MINOR_MAX} THEN '{MINOR_DELAY}' "
+            f"WHEN {d} > {MINOR_MAX} AND {d} <= {MODERATE_MAX} THEN '{MODERATE_DELAY}' "
+            f"WHEN {d} > {MODERATE_MAX} THEN '{MAJOR_DELAY}' ELSE '{UNKNOWN}' END")

@@ -33,15 +33,22 @@ STORED_ORDER = -(2 ** 63)
 _TYPES = {f.name: f.dataType for f in TABLE_SCHEMA.fields}
 
 
-def _event_values(name: str) -> Column:
-    """Stored-table column ``name`` taken from a classified event."""
-    if name == "event_timestamp":
-        return F.col("timestamp")
-    if name == "created_at":
-        return F.col("ingested_at")
-    if name == "id":
-        return F.col("seq")
-    return F.col(name)
+# Event columns that fill the stored columns of another name.
+_FROM_EVENT = {"event_timestamp": "timestamp", "created_at": "ingested_at", "id": "seq"}
+
+
+def _same(name: str) -> str:
+    return name
+
+
+def _from_event(name: str) -> str:
+    return _FROM_EVENT.get(name, name)
+
+
+def _struct_sql(names: list[str], source=_same) -> str:
+    """SQL text of a struct of stored columns taken from ``source(name)``."""
+    return "named_struct(" + ", ".join(
+        f"'{n}', CAST(`{source(n)}` AS {_TYPES[n].simpleString()})" for n in names) + ")"
 
 
 def events_to_fold_rows(events: DataFrame, order: Column | None = None) -> DataFrame:
@@ -51,10 +58,9 @@ def events_to_fold_rows(events: DataFrame, order: Column | None = None) -> DataF
     ``id`` is the first event's seq and ``created_at`` its ``ingested_at``.
     """
     order = F.col("seq") if order is None else order
-    kept = F.struct(*[_event_values(n).cast(_TYPES[n]).alias(n) for n in KEPT])
-    repl = F.struct(*[_event_values(n).cast(_TYPES[n]).alias(n) for n in REPLACED])
     return events.select(F.col(KEY), order.alias("first_ord"), order.alias("last_ord"),
-                         kept.alias("kept"), repl.alias("repl"))
+                         F.expr(_struct_sql(KEPT, _from_event)).alias("kept"),
+                         F.expr(_struct_sql(REPLACED, _from_event)).alias("repl"))
 
 
 def table_to_fold_rows(table: DataFrame, order_type: str = "bigint") -> DataFrame:
@@ -62,10 +68,8 @@ def table_to_fold_rows(table: DataFrame, order_type: str = "bigint") -> DataFram
     lowest = F.lit(STORED_ORDER).cast("bigint")
     if order_type != "bigint":
         raise ValueError("stored rows only combine with arrival order")
-    kept = F.struct(*[F.col(n).alias(n) for n in KEPT])
-    repl = F.struct(*[F.col(n).alias(n) for n in REPLACED])
     return table.select(F.col(KEY), lowest.alias("first_ord"), lowest.alias("last_ord"),
-                        kept.alias("kept"), repl.alias("repl"))
+                        F.expr(_struct_sql(KEPT)).alias("kept"), F.expr(_struct_sql(REPLACED)).alias("repl"))
 
 
 def merge_fold_rows(rows: DataFrame) -> DataFrame:
@@ -79,15 +83,8 @@ def merge_fold_rows(rows: DataFrame) -> DataFrame:
 
 def fold_rows_to_table(folded: DataFrame) -> DataFrame:
     """The 17 stored columns, in stored order, of merged fold rows."""
-    cols = []
-    for n in TABLE_NAMES:
-        if n == KEY:
-            cols.append(F.col(KEY))
-        elif n in KEPT:
-            cols.append(F.col("kept")[n].alias(n))
-        else:
-            cols.append(F.col("repl")[n].alias(n))
-    return folded.select(*cols)
+    return folded.selectExpr(*[KEY if n == KEY else f"{'kept' if n in KEPT else 'repl'}.`{n}` AS `{n}`"
+                               for n in TABLE_NAMES])
 
 
 def current_state(events: DataFrame, order: Column | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerofold.functions.classify import clamp_delay, delay_category
-from aerofold.functions.constraints import broken_rules
+from aerofold.functions.classify import clamp_delay, clamp_delay_sql, delay_category, delay_category_sql
+from aerofold.functions.constraints import broken_rules, broken_rules_sql
 from aerofold.functions.parse import body_text, is_json_object, parse_body
 from aerofold.schema import EVENT_LENGTH_RULES, EVENT_NAMES, EVENT_NULL_RULES, REQUIRED_FIELDS
 
@@ -33,10 +33,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
 
 def has_required(df: DataFrame) -> DataFrame:
     """Rows that carry every required field (empty strings pass)."""
-    cond = None
-    for c in REQUIRED_FIELDS:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in REQUIRED_FIELDS))
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
@@ -57,10 +54,10 @@ def classify(events: DataFrame) -> DataFrame:
 
 def classified_events(messages: DataFrame) -> DataFrame:
     """Valid events with clamped delays and a delay category (one projection)."""
-    clamped = clamp_delay(F.col("delay_minutes"))
-    cols = [clamped.alias(c) if c == "delay_minutes" else F.col(c) for c in PARSED_COLUMNS]
-    return valid_events(messages).select(
-        *cols, delay_category(F.col("status"), clamped).alias("delay_category"))
+    clamped = clamp_delay_sql()
+    cols = [f"{clamped} AS delay_minutes" if c == "delay_minutes" else f"`{c}`" for c in PARSED_COLUMNS]
+    return valid_events(messages).selectExpr(
+        *cols, f"{delay_category_sql(delay_sql=clamped)} AS delay_category")
 
 
 def classify_alone(messages: DataFrame) -> DataFrame:
@@ -86,8 +83,8 @@ def split_by_rules(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def accepted_events(messages: DataFrame) -> DataFrame:
     """Classified events that break no stored-table rule."""
-    rules = broken_rules(EVENT_NULL_RULES, EVENT_LENGTH_RULES)
-    return classified_events(messages).where(F.size(rules) == 0)
+    rules = broken_rules_sql(EVENT_NULL_RULES, EVENT_LENGTH_RULES)
+    return classified_events(messages).where(f"size({rules}) = 0")
 
 
 def constraint_violations(messages: DataFrame) -> DataFrame:
