@@ -204,43 +204,56 @@ def pending_batches(spark: SparkSession, location: str, info: dict | None = None
 
 
 def read_fold_rows(spark: SparkSession, location: str,
-                   through: dict[str, int] | None = None) -> tuple[DataFrame, bool]:
-    """(fold rows of the current version and pending increments, needs_merge).
+                   through: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """(fold rows of the current version, fold rows of its pending increments).
 
     ``through`` limits increments to batches up to the given id per stream,
     which reads the table as it stood after those batches (while they are
-    not yet compacted into a version).
+    not yet compacted into a version).  The second item is None when no
+    increment is pending.
     """
     info = current_commit(spark, location)
     if info is None:
         if table_exists(spark, location):
-            return unflatten(spark.read.parquet(location)), False
+            return unflatten(spark.read.parquet(location)), None
         raise FileNotFoundError(f"no stored flight table at {location}")
-    rows = unflatten(spark.read.parquet(_version_path(location, info)))
+    version = unflatten(spark.read.parquet(_version_path(location, info)))
     pending = pending_batches(spark, location, info, through)
-    if pending:
-        paths = [os.path.join(location, m["state"]) for _, _, m in pending]
-        rows = rows.unionByName(unflatten(spark.read.parquet(*paths)))
-    return rows, bool(pending)
+    if not pending:
+        return version, None
+    paths = [os.path.join(location, m["state"]) for _, _, m in pending]
+    return version, unflatten(spark.read.parquet(*paths))
+
+
+def merged_fold_rows(version: DataFrame, increments: DataFrame | None) -> DataFrame:
+    """One fold row per key of a version and its increments.
+
+    Only the version rows whose keys the increments touch take part in the
+    fold; the other rows pass through.  The keys side of the split is
+    broadcast when adaptive execution measures it as small, so the version
+    itself is then never shuffled.
+    """
+    if increments is None:
+        return version
+    keys = increments.select(KEY).distinct()
+    untouched = version.join(keys, KEY, "left_anti")
+    touched = version.join(keys, KEY, "left_semi")
+    return untouched.unionByName(merge_fold_rows(touched.unionByName(increments)))
 
 
 def read_stored_rows(spark: SparkSession, location: str) -> DataFrame:
     """Current stored rows with their fold bounds (one row per key)."""
-    rows, needs_merge = read_fold_rows(spark, location)
-    merged = merge_fold_rows(rows) if needs_merge else rows
-    return flatten(merged)
+    return flatten(merged_fold_rows(*read_fold_rows(spark, location)))
 
 
 def read_current(spark: SparkSession, location: str, through: dict[str, int] | None = None) -> DataFrame:
     """The current table: 17 columns, one row per flight.
 
     With no pending increments this is a plain scan of the current version,
-    so filters and column pruning reach Parquet; otherwise one fold merges the
-    version with the increments.
+    so filters and column pruning reach Parquet; otherwise only the keys the
+    increments touch are folded again.
     """
-    rows, needs_merge = read_fold_rows(spark, location, through)
-    merged = merge_fold_rows(rows) if needs_merge else rows
-    return fold_rows_to_table(merged)
+    return fold_rows_to_table(merged_fold_rows(*read_fold_rows(spark, location, through)))
 
 
 def batch_marker(spark: SparkSession, location: str, stream: str, batch_id: int) -> dict | None:
