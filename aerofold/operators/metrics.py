@@ -77,14 +77,17 @@ def category_distribution(table: DataFrame) -> DataFrame:
             .orderBy(F.desc("flights"), F.asc("delay_category")))
 
 
-def delay_trend(table: DataFrame, start: str | dt.datetime, end: str | dt.datetime) -> DataFrame:
+def delay_trend(table: DataFrame, start: str | dt.datetime | None = None,
+                end: str | dt.datetime | None = None) -> DataFrame:
     """Unrounded mean delay of flown flights per UTC minute of event time.
 
-    Both ends of the range are included; empty minutes have no row.  The
-    range filter is a plain comparison, so it reaches a Parquet scan of a
-    stored table as a pushed filter.
+    Both ends of the range are included; empty minutes have no row.  Without
+    a range it covers the six hours up to now.  The range filter is a plain
+    comparison, so it reaches a Parquet scan of a stored table as a pushed
+    filter.
     """
-    lo, hi = utc_lit(start), utc_lit(end)
+    hi = utc_lit(end) if end is not None else F.current_timestamp()
+    lo = utc_lit(start) if start is not None else hi - F.expr("INTERVAL 6 HOURS")
     return (table.where(is_flown(F.col("status"))
                         & (F.col("event_timestamp") >= lo) & (F.col("event_timestamp") <= hi))
             .groupBy(utc_minute(F.col("event_timestamp")).alias("time"))

@@ -161,6 +161,17 @@ def ensure_table(spark: SparkSession, location: str, initial: DataFrame | str |
     return True
 
 
+def ensure_named_table(spark: SparkSession, name: str, location: str) -> bool:
+    """Create the catalog table ``name`` over an empty stored table at
+    ``location`` if the catalog has no such table; True when created."""
+    if spark.catalog.tableExists(name):
+        return False
+    ensure_table(spark, location)
+    spark.catalog.createTable(name, path=_version_path(location, current_commit(spark, location)),
+                              source="parquet")
+    return True
+
+
 def committed_batches(spark: SparkSession, location: str,
                       after: dict[str, int] | None = None) -> dict[str, dict[int, dict]]:
     """{stream: {batch_id: marker}} of committed batch increments.

@@ -204,10 +204,11 @@ def start_dashboard_stream(feed: DataFrame, location: str, checkpoint: str, resu
     return start_upsert_stream(feed, location, checkpoint, base, trigger, after_apply)
 
 
-def preview(feed: DataFrame, checkpoint: str, seconds: float = 20.0) -> None:
-    """Test mode: print classified events, untruncated, for ``seconds``."""
+def preview(feed: DataFrame, checkpoint: str, seconds: float = 20.0, rows: int = 20) -> None:
+    """Test mode: print classified events, untruncated, for ``seconds``
+    (``rows`` per micro-batch)."""
     query = (ingest.classified_events(feed).writeStream.format("console")
-             .outputMode("append").option("truncate", "false")
+             .outputMode("append").option("truncate", "false").option("numRows", rows)
              .option("checkpointLocation", checkpoint).start())
     try:
         query.awaitTermination(seconds)

@@ -261,3 +261,19 @@ def test_hot_key_scans_across_many_chunks(spark):
         prev[k] = e["status"]
     assert {s: r.prior for s, r in late.items()} == want_late
     assert trans == want_trans
+
+
+def test_trend_defaults_to_last_six_hours(spark):
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(i, f"F{i}", f"F{i}", "x", "BOM", "DEL", "BOM", None, None, None, None, "DELAYED", 10 * i,
+             "MINOR_DELAY", None, now - dt.timedelta(hours=h), now) for i, h in enumerate([1, 5, 7])]
+    table = spark.createDataFrame(rows, TABLE_SCHEMA)
+    got = metrics.delay_trend(table).collect()
+    assert sorted(r.avg_delay for r in got) == [0.0, 10.0]
+
+
+def test_named_table_created_once(spark, scratch):
+    location = os.path.join(scratch, "named")
+    assert stored.ensure_named_table(spark, "flights_named_check", location) is True
+    assert stored.ensure_named_table(spark, "flights_named_check", location) is False
+    assert spark.table("flights_named_check").count() == 0
