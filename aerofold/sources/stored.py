@@ -11,7 +11,8 @@ Layout of a table location ``L``::
     L/stats/<id>/                    column statistics of a compacted version
 
 A location that holds a plain Parquet table (no ``_log``) is read as a table
-of stored rows as it is.
+of stored rows as it is.  An existing Parquet table can also be adopted as
+the first version by reference: the log records its path and it is only read.
 
 A version or a batch becomes visible only when its small marker file is
 created, and creating it fails if it exists, so every change is all or

@@ -153,7 +153,7 @@ PANELS = {
 
 
 def refresh_dashboard(spark: SparkSession, location: str, results: str, batch_id: int,
-                      trend_range: tuple) -> str:
+                      trend_range: tuple = (None, None)) -> str:
     """Recompute every dashboard panel from the whole stored table and
     publish them together under ``results``; returns the folder written.
 
@@ -191,10 +191,11 @@ def latest_panel(spark: SparkSession, results: str, panel: str) -> DataFrame:
 
 
 def start_dashboard_stream(feed: DataFrame, location: str, checkpoint: str, results: str,
-                           trend_range: tuple, base: DataFrame | None = None,
+                           trend_range: tuple = (None, None), base: DataFrame | str | None = None,
                            trigger: dict | None = None, every: int = 1) -> StreamingQuery:
     """Apply each micro-batch to the stored table, then refresh the dashboard
-    from the whole table (every ``every`` applied batches)."""
+    from the whole table (every ``every`` applied batches).  The trend covers
+    ``trend_range`` (start, end), by default the six hours up to the refresh."""
     spark = feed.sparkSession
 
     def after_apply(batch_id: int, counts: dict) -> None:
