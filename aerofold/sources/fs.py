@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (0 when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))

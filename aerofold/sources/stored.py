@@ -216,37 +216,48 @@ def pending_batches(spark: SparkSession, location: str, info: dict | None = None
 
 
 def read_fold_rows(spark: SparkSession, location: str,
-                   through: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """(fold rows of the current version, fold rows of its pending increments).
+                   through: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame | None, bool]:
+    """(fold rows of the current version, fold rows of its pending increments,
+    whether the increments are small next to the version).
 
     ``through`` limits increments to batches up to the given id per stream,
     which reads the table as it stood after those batches (while they are
     not yet compacted into a version).  The second item is None when no
-    increment is pending.
+    increment is pending.  Sizes come from file metadata, not from the data.
     """
     info = current_commit(spark, location)
     if info is None:
         if table_exists(spark, location):
-            return unflatten(spark.read.parquet(location)), None
+            return unflatten(spark.read.parquet(location)), None, True
         raise FileNotFoundError(f"no stored flight table at {location}")
-    version = unflatten(spark.read.parquet(_version_path(location, info)))
+    version_path = _version_path(location, info)
+    version = unflatten(spark.read.parquet(version_path))
     pending = pending_batches(spark, location, info, through)
     if not pending:
-        return version, None
+        return version, None, True
     paths = [os.path.join(location, m["state"]) for _, _, m in pending]
-    return version, unflatten(spark.read.parquet(*paths))
+    small = sum(fs.size(spark, p) for p in paths) * SMALL_INCREMENTS <= fs.size(spark, version_path)
+    return version, unflatten(spark.read.parquet(*paths)), small
 
 
-def merged_fold_rows(version: DataFrame, increments: DataFrame | None) -> DataFrame:
+# Increments count as small when their bytes are at most this fraction
+# (one in SMALL_INCREMENTS) of the version's bytes.
+SMALL_INCREMENTS = 4
+
+
+def merged_fold_rows(version: DataFrame, increments: DataFrame | None, small: bool = True) -> DataFrame:
     """One fold row per key of a version and its increments.
 
-    Only the version rows whose keys the increments touch take part in the
-    fold; the other rows pass through.  The keys side of the split is
-    broadcast when adaptive execution measures it as small, so the version
-    itself is then never shuffled.
+    When the increments are small, only the version rows whose keys they
+    touch take part in the fold and the other rows pass through; the keys
+    side of that split is broadcast when adaptive execution measures it as
+    small, so the version itself is then never shuffled.  Large increments
+    touch most keys anyway, and everything is folded in one aggregate.
     """
     if increments is None:
         return version
+    if not small:
+        return merge_fold_rows(version.unionByName(increments))
     keys = increments.select(KEY).distinct()
     untouched = version.join(keys, KEY, "left_anti")
     touched = version.join(keys, KEY, "left_semi")

@@ -277,3 +277,16 @@ def test_named_table_created_once(spark, scratch):
     assert stored.ensure_named_table(spark, "flights_named_check", location) is True
     assert stored.ensure_named_table(spark, "flights_named_check", location) is False
     assert spark.table("flights_named_check").count() == 0
+
+
+def test_read_strategies_agree(spark, scratch, monkeypatch):
+    location = os.path.join(scratch, "both")
+    feed = random_feed(200, 30, 11)
+    stored.ensure_table(spark, location)
+    jobs.apply_feed(spark, messages(spark, feed[:150]), location, "b", 0)
+    stored.compact(spark, location)
+    jobs.apply_feed(spark, messages(spark, feed[150:]), location, "b", 1)
+    want = sorted(map(tuple, fold.current_state(ingest.accepted_events(messages(spark, feed))).collect()))
+    for factor in (0, 10 ** 9):
+        monkeypatch.setattr(stored, "SMALL_INCREMENTS", factor)
+        assert sorted(map(tuple, stored.read_current(spark, location).collect())) == want
