@@ -177,3 +177,13 @@ def ingest_lag_by_day(events: DataFrame, late_minutes: int = 60) -> DataFrame:
                  F.max("lag_min").alias("max_lag_minutes"),
                  round1(F.avg("lag_min")).cast("double").alias("avg_lag_minutes"))
             .orderBy("day"))
+
+
+def hourly_delay_profile(table: DataFrame) -> DataFrame:
+    """Per airport and UTC hour of day of scheduled departure, over flown
+    flights with a schedule: flights and their mean delay (rounded)."""
+    hour = F.floor(F.pmod(F.unix_micros("scheduled_departure"), F.lit(86_400_000_000)) / F.lit(3_600_000_000))
+    return (table.where(is_flown(F.col("status")) & F.col("scheduled_departure").isNotNull())
+            .groupBy("airport", hour.cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("flights"), round1(F.avg("delay_minutes")).cast("double").alias("avg_delay"))
+            .orderBy("airport", "hour"))

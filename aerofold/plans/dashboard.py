@@ -116,6 +116,11 @@ def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.delay_by_weather(upserted_table(spark, data_dir))
 
 
+def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flown flights and mean delay per airport and scheduled departure hour."""
+    return metrics.hourly_delay_profile(upserted_table(spark, data_dir))
+
+
 def ingest_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed freshness per ingest day over accepted events."""
     return metrics.ingest_lag_by_day(ingest.accepted_events(catalog.messages(spark, data_dir)))
@@ -215,3 +220,7 @@ INGEST_LAG_BY_DAY_SQL = sqltext.with_feed(
 
 RECENT_FLIGHTS_SQL = sqltext.naive_utc(RECENT_FLIGHTS_SQL, ["event_timestamp"])
 DELAY_TREND_SQL = sqltext.naive_utc(DELAY_TREND_SQL, ["time"])
+HOURLY_DELAY_PROFILE_SQL = sqltext.with_table(
+    "SELECT airport, CAST(hour(timezone('UTC', scheduled_departure)) AS INTEGER) AS hour, "
+    f"CAST(count(*) AS BIGINT) AS flights, {sqltext.round1('sum(delay_minutes)', 'count(*)')} AS avg_delay "
+    "FROM upserted WHERE status <> 'CANCELLED' AND scheduled_departure IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2")

@@ -403,3 +403,13 @@ def test_publish_bytes_exact(spark, world):
     assert len(got) == len(base)
     for fid, r in base.items():
         assert got[fid.encode("utf-8")] == expected_body(r)
+
+
+def test_hourly_delay_profile(spark, world):
+    groups = defaultdict(list)
+    for r in world["table"]:
+        if r["status"] != "CANCELLED" and r["scheduled_departure"] is not None:
+            groups[(r["airport"], r["scheduled_departure"].hour)].append(r["delay_minutes"])
+    want = [{"airport": k[0], "hour": k[1], "flights": len(v), "avg_delay": model.round1(model.mean(v))}
+            for k, v in sorted(groups.items())]
+    assert collect(dashboard.hourly_delay_profile(spark, world["dir"])) == want

@@ -58,6 +58,7 @@ QUERIES = {
     "daily_state_history": (dashboard.daily_state_history, dashboard.DAILY_STATE_HISTORY_SQL),
     "delay_by_weather": (dashboard.delay_by_weather, dashboard.DELAY_BY_WEATHER_SQL),
     "ingest_lag_by_day": (dashboard.ingest_lag_by_day, dashboard.INGEST_LAG_BY_DAY_SQL),
+    "hourly_delay_profile": (dashboard.hourly_delay_profile, dashboard.HOURLY_DELAY_PROFILE_SQL),
     "feed_upsert_batch": (jobs.feed_upsert_batch, jobs.FEED_UPSERT_BATCH_SQL),
     "flights_compacted": (jobs.flights_compacted, jobs.FLIGHTS_COMPACTED_SQL),
     "ensure_state_table": (jobs.ensure_state_table, jobs.ENSURE_STATE_TABLE_SQL),
