@@ -33,16 +33,17 @@ def flown_delay() -> Column:
 
 def kpi_exprs() -> list[Column]:
     """The six headline figures as aggregate expressions over one scan."""
-    total = F.count(F.lit(1))
-    on_time = F.count_if(F.col("delay_category") == F.lit(ON_TIME))
-    return [
-        total.cast("bigint").alias("total_flights"),
-        F.count_if(F.col("delay_category").isin(*DELAY_CATEGORIES)).cast("bigint").alias("delayed_flights"),
-        F.count_if(F.col("status") == F.lit(CANCELLED)).cast("bigint").alias("cancelled_flights"),
-        on_time.cast("bigint").alias("on_time_flights"),
-        round1(F.try_divide(on_time * F.lit(100.0), total)).cast("double").alias("on_time_pct"),
-        round1(F.avg(flown_delay())).cast("double").alias("avg_delay"),
-    ]
+    on_time = f"count_if(delay_category = '{ON_TIME}')"
+    delayed = ", ".join(f"'{c}'" for c in DELAY_CATEGORIES)
+    return [F.expr(e) for e in (
+        "CAST(count(1) AS BIGINT) AS total_flights",
+        f"CAST(count_if(delay_category IN ({delayed})) AS BIGINT) AS delayed_flights",
+        f"CAST(count_if(status = '{CANCELLED}') AS BIGINT) AS cancelled_flights",
+        f"CAST({on_time} AS BIGINT) AS on_time_flights",
+        f"CAST(round(try_divide({on_time} * 100.0, count(1)), 1) AS DOUBLE) AS on_time_pct",
+        f"CAST(round(avg(CASE WHEN status IS NULL OR status != '{CANCELLED}' THEN delay_minutes END), 1) "
+        "AS DOUBLE) AS avg_delay",
+    )]
 
 
 def kpi_summary(table: DataFrame) -> DataFrame:
