@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerofold.llm.tables import read, tokenizer_file
 from aerofold.llm.tokens import encoder
@@ -27,16 +28,16 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_DOCUMENTS = 25_000  # documents whose pieces are packed together
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PACKED = PIECES + ", sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
-def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """One row per piece of each document's ids, the end id included.
+def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+           keep_ids: bool = True) -> DataFrame:
+    """One row per piece of each document's ids, the end id included; ``ids`` is null unless kept.
 
     A null or empty text is the end id alone.  Only documents longer than
     ``capacity`` are cut; their last piece may be shorter.  ``ids_crc32`` is
-    taken over the ids as little-endian unsigned 32-bit integers.
+    taken over the ids as little-endian unsigned 32-bit integers, as ``ids`` holds them.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -46,13 +47,13 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end
             rows = []
             for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
                 ids = words.encode(text.as_py()) + end
-                rows += [(doc_id, k, at // 4, len(part) // 4, zlib.crc32(part))
+                rows += [(doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None)
                          for k, at in enumerate(range(0, len(ids), capacity * 4))
                          for part in [ids[at:at + capacity * 4]]]
-            columns = zip(*rows) if rows else [[]] * 5
+            columns = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()])],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
@@ -109,7 +110,7 @@ def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack(parts: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
+    """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0; other columns stay.
 
     ``groups`` bounds how many pieces one task packs at a time.  Sequence ids
     are unique, not consecutive.  Repeated rows are packed once each.
@@ -130,15 +131,16 @@ def pack(parts: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> Data
         return out
 
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    return parts.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(packed, PACKED)
+    schema = T.StructType([*parts.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    return parts.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(packed, schema)
 
 
-def packed_sequences(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every document's pieces with their places in sequences of 4096 tokens."""
-    groups = docs.count() // GROUP_DOCUMENTS + 1
-    return pack(pieces(docs, tokenizer), groups)
+def packed_sequences(docs: DataFrame, tokenizer: str, keep_ids: bool = True) -> DataFrame:
+    """Every document's pieces with their places in sequences of 4096 tokens, and their ids if wanted."""
+    parts = pieces(docs, tokenizer, keep_ids=keep_ids)
+    return pack(parts if keep_ids else parts.drop("ids"), docs.count() // GROUP_DOCUMENTS + 1)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the whole ``documents`` table into as few 4096-token sequences as the method can."""
-    return packed_sequences(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed_sequences(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), keep_ids=False)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 
@@ -12,7 +13,7 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0  -     　"
 # A word with the one space before it, or white space that no word takes.
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_MAX_WORDS = 1_000_000  # kept words of a worker, about 200 MB
+_MAX_WORDS = 2_000_000  # kept words of a worker, about 400 MB
 
 
 class WordEncoder:
@@ -34,7 +35,7 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         chunks = _CHUNK.findall(text or "")
         known = self._known
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
+        new = list(dict.fromkeys(filterfalse(known.__contains__, chunks)))
         if new:
             if len(known) + len(new) > _MAX_WORDS:
                 known.clear()
