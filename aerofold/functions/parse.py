@@ -8,11 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerofold.schema import EVENT_SCHEMA
 
-# from_json options: zone-less times are UTC whatever the session zone is.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+# from_json options: zone-less times are UTC whatever the session zone is, and
+# only standard JSON and ISO-8601 date-times are accepted.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false",
+                "timestampFormat": "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSSSSS][XXX]"}
+# A body is parsed inside a list that must end right after it.
+ENVELOPE = T.StructType([T.StructField("bodies", T.ArrayType(EVENT_SCHEMA)), T.StructField("end", T.IntegerType())])
 
 
 def body_text(value: Column) -> Column:
@@ -20,18 +26,18 @@ def body_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_body(text: Column) -> Column:
-    """Parse one body against the fixed event schema.
+def parse_envelope(text: Column) -> Column:
+    """Parse one body against the fixed event schema, wrapped so that anything
+    before or after a single JSON object shows.
 
-    A body that is not one JSON object gives null for every field (or a null
-    struct); a field that does not convert (text or a fraction for the delay,
-    junk for a time) is null on its own while the others survive.  Names match
+    A field that does not convert (text or a fraction for the delay, junk for a
+    time) is null on its own while the others survive.  Names match
     case-sensitively and extra fields are ignored.  A JSON integer in a time
     field is epoch seconds; a number in a string field becomes its text.
     """
-    return F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit('{"bodies":['), text, F.lit('],"end":1}')), ENVELOPE, JSON_OPTIONS)
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (white space allowed before it)."""
-    return F.json_object_keys(text).isNotNull()
+def event_of(bodies: Column, end: Column) -> Column:
+    """The parsed event of an envelope; null unless the body was one JSON object."""
+    return F.when((end == 1) & (F.size(bodies) == 1), F.get(bodies, F.lit(0)))

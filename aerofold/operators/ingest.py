@@ -12,23 +12,27 @@ from pyspark.sql import functions as F
 
 from aerofold.functions.classify import clamp_delay, clamp_delay_sql, delay_category, delay_category_sql
 from aerofold.functions.constraints import broken_rules, broken_rules_sql
-from aerofold.functions.parse import body_text, is_json_object, parse_body
+from aerofold.functions.parse import body_text, event_of, parse_envelope
 from aerofold.schema import EVENT_LENGTH_RULES, EVENT_NAMES, EVENT_NULL_RULES, REQUIRED_FIELDS
 
 PARSED_COLUMNS = ["seq", "ingested_at", *EVENT_NAMES]
 CLASSIFIED_COLUMNS = [*PARSED_COLUMNS, "delay_category"]
 
 
-def parse_events(messages: DataFrame) -> DataFrame:
-    """One row per message: seq, ingested_at and the 14 parsed event fields.
+def parse_bodies(messages: DataFrame, *keep: str) -> DataFrame:
+    """Columns ``keep`` and ``event``, the parsed body as a struct; null if it is not one JSON object.
 
-    The parsed struct is expanded through a generator so that the JSON text is
-    parsed once per row even when later filters read several fields.
+    The parsed text is expanded through a generator so that it is parsed once
+    per row even when later filters read several fields.
     """
-    parsed = parse_body(body_text(F.col("msg_value")))
     return (messages
-            .select("seq", "ingested_at", F.inline(F.array(parsed)))
-            .select(*PARSED_COLUMNS))
+            .select(*keep, F.inline(F.array(parse_envelope(body_text(F.col("msg_value"))))))
+            .select(*keep, event_of(F.col("bodies"), F.col("end")).alias("event")))
+
+
+def parse_events(messages: DataFrame) -> DataFrame:
+    """One row per message: seq, ingested_at and the 14 parsed event fields."""
+    return parse_bodies(messages, "seq", "ingested_at").select("seq", "ingested_at", "event.*").select(*PARSED_COLUMNS)
 
 
 def has_required(df: DataFrame) -> DataFrame:
@@ -99,10 +103,8 @@ def ingest_outcomes(messages: DataFrame) -> DataFrame:
     or ``accepted``; ``missing`` lists absent required fields in rule order and
     is empty for null and malformed bodies; ``reasons`` lists broken table rules.
     """
-    text = body_text(F.col("msg_value"))
-    parsed = parse_body(text)
-    base = messages.select("seq", "msg_value", is_json_object(text).alias("_obj"),
-                           F.inline(F.array(parsed)))
+    base = parse_bodies(messages, "seq", "msg_value").select(
+        "seq", "msg_value", F.col("event").isNotNull().alias("_obj"), "event.*")
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS]))
     clamped = clamp_delay(F.col("delay_minutes"))
     reasons = broken_rules(EVENT_NULL_RULES, EVENT_LENGTH_RULES)

@@ -44,7 +44,7 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     repeated = (tagged.groupBy("fp").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).select("fp"))
     candidates = tagged.join(repeated, "fp", "left_semi")
-    return (candidates.groupBy("fp", "msg_key", "msg_value")
+    return (candidates.groupBy("msg_key", "msg_value")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofold.functions.encode import event_body, event_key
-from aerofold.functions.parse import parse_body
 from aerofold.operators import ingest, keyed
 from aerofold.plans import sqltext
 from aerofold.schema import EVENT_NAMES
@@ -106,8 +105,7 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """flights_base encoded as messages and parsed back: the 14 event fields."""
     msgs = encode_messages(catalog.base_table(spark, data_dir))
-    parsed = parse_body(F.col("msg_value").cast("string"))
-    return msgs.select(F.inline(F.array(parsed))).select(*EVENT_NAMES)
+    return ingest.parse_bodies(msgs).select("event.*").select(*EVENT_NAMES)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names),

@@ -32,15 +32,17 @@ class RuleViolation(RuntimeError):
 
 
 def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
-               stream: str = "batch", batch_id: int = 0, on_violation: str = "quarantine") -> dict:
+               stream: str, batch_id: int, on_violation: str = "quarantine") -> dict:
     """Parse, validate and classify a slice of the feed and apply it to the
     stored table at ``location`` as one all-or-nothing increment.
 
     Rule-breaking events go to the increment's quarantine with their reasons.
-    Counts of rows read, dropped, quarantined and upserted keys are gathered
+    Counts of messages read, dropped, quarantined and upserted, and of table
+    rows written, are gathered
     by observation during the writes (no extra pass) and recorded with the
     increment.  Returns the counts, or ``{"skipped": True}`` when the batch
-    had been applied before.  With ``on_violation="fail"`` a batch holding
+    had been applied before: ``stream`` and ``batch_id`` name a slice for good,
+    so every new slice needs a new id.  With ``on_violation="fail"`` a batch holding
     any rule-breaking event is not applied and the call raises instead, as a
     database with those constraints would reject the whole batch.
     """
@@ -68,17 +70,18 @@ def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
         checked.unpersist()
 
 
-def run_feed_upsert(spark: SparkSession, messages: DataFrame, base: DataFrame | str, location: str) -> dict:
+def run_feed_upsert(spark: SparkSession, messages: DataFrame, base: DataFrame | str, location: str,
+                    stream: str, batch_id: int) -> dict:
     """Create the stored table from ``base`` (rows, or the path of a Parquet
-    table to adopt) if absent, then apply the feed."""
+    table to adopt) if absent, then apply the feed slice."""
     stored.ensure_table(spark, location, initial=base)
-    return apply_feed(spark, messages, location)
+    return apply_feed(spark, messages, location, stream, batch_id)
 
 
 def feed_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed upserted into flights_base, written as a stored table."""
     location = new_work_dir(spark, "flights")
-    run_feed_upsert(spark, catalog.messages(spark, data_dir), base_path(data_dir), location)
+    run_feed_upsert(spark, catalog.messages(spark, data_dir), base_path(data_dir), location, "feed", 0)
     return stored.read_current(spark, location)
 
 
@@ -89,7 +92,7 @@ def base_path(data_dir: str) -> str:
 def flights_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted table compacted into one version sorted by event time."""
     location = new_work_dir(spark, "flights")
-    run_feed_upsert(spark, catalog.messages(spark, data_dir), base_path(data_dir), location)
+    run_feed_upsert(spark, catalog.messages(spark, data_dir), base_path(data_dir), location, "feed", 0)
     stored.compact(spark, location)
     return stored.read_current(spark, location)
 
@@ -109,15 +112,16 @@ def insert_rows(spark: SparkSession, location: str, inserts: DataFrame,
     """Apply plain inserts in insert_id order as a new table version.
 
     Returns (table, failures); failures (insert_id, flight_id, reason) are
-    also written beside the table under ``insert_failures``.
+    also written beside the table under ``insert_failures``.  If another writer
+    replaces the version meanwhile, the call fails and changes nothing.
     """
-    absorbed = stored.absorbed_now(spark, location)
+    after, absorbed = stored.version_number(spark, location), stored.absorbed_now(spark, location)
     rows = stored.read_stored_rows(spark, location)
     winners, failed = keyed.plan_inserts(rows, inserts)
     top = rows.agg(F.max("id").alias("m")).first()["m"]
     created = created_at if created_at is not None else F.current_timestamp()
     new_rows = stored.flatten(stored.unflatten(keyed.inserted_rows(winners, int(top or 0), created)))
-    info = stored.commit_version(spark, location, rows.unionByName(new_rows), absorbed=absorbed)
+    info = stored.commit_version(spark, location, rows.unionByName(new_rows), absorbed=absorbed, after=after)
     fail_path = os.path.join(location, "insert_failures", f"{info['number']:012d}")
     failed.write.mode("errorifexists").parquet(fail_path)
     return stored.read_current(spark, location), spark.read.parquet(fail_path)

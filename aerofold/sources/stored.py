@@ -30,8 +30,9 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from bisect import bisect_right
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerofold.operators.fold import (KEY, STORED_ORDER, fold_rows_to_table,
@@ -87,6 +88,11 @@ def current_commit(spark: SparkSession, location: str) -> dict | None:
     return info
 
 
+def version_number(spark: SparkSession, location: str) -> int:
+    """Number of the current version, 0 before the first."""
+    return max(commits(spark, location), default=0)
+
+
 def is_plain_table(spark: SparkSession, location: str) -> bool:
     """A Parquet table written by other means, without a commit log."""
     return current_commit(spark, location) is None and fs.exists(spark, location)
@@ -108,25 +114,42 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return fs.is_file(spark, location) or any(not n.startswith(("_", ".")) for n in names)
 
 
+VERSION_FILE_BYTES = 256 << 20  # of a sorted version's files, about
+
+
+def _read_paths(spark: SparkSession, location: str) -> list[str]:
+    """Folders that a read of the table scans now."""
+    info = current_commit(spark, location)
+    if info is None:
+        return []
+    return [_version_path(location, info),
+            *(os.path.join(location, m["state"]) for _, _, m in pending_batches(spark, location, info))]
+
+
 def commit_version(spark: SparkSession, location: str, stored_rows: DataFrame,
-                   absorbed: dict[str, int] | None = None,
+                   absorbed: dict[str, list] | None = None, after: int | None = None,
                    sort_by: str | None = None, partitions: int | None = None) -> dict:
     """Write a full version and make it current.
 
+    ``after`` is the number of the version that the rows were made from.  If
+    another writer has replaced that version since, the commit fails, so no
+    writer's change is lost.
+
     ``stored_rows`` are one row per key (flattened fold rows or plain table
     rows).  With ``sort_by`` the version is range-partitioned and sorted on
     that column, so Parquet min/max statistics let range filters skip files.
     """
-    prev = current_commit(spark, location)
-    number = (prev["number"] + 1) if prev else 1
+    number = 1 + (version_number(spark, location) if after is None else after)
     vid = uuid.uuid4().hex
     path = os.path.join(location, "versions", vid)
     rows = stored_rows
     if "first_ord" not in rows.columns:
         rows = flatten(unflatten(rows))
     if sort_by is not None:
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartitionByRange(n, sort_by).sortWithinPartitions(sort_by)
+        size = sum(fs.size(spark, p) for p in _read_paths(spark, location))
+        n = partitions or 1 + size // VERSION_FILE_BYTES
+        # The key splits rows that share one value of sort_by.
+        rows = rows.repartitionByRange(n, sort_by, KEY).sortWithinPartitions(sort_by, KEY)
     rows.write.mode("errorifexists").parquet(path)
     info = {"base": os.path.join("versions", vid), "absorbed": absorbed or {}}
     fs.create_text(spark, os.path.join(_log_dir(location), f"{number:012d}.json"), json.dumps(info))
@@ -173,20 +196,37 @@ def ensure_named_table(spark: SparkSession, name: str, location: str) -> bool:
     return True
 
 
+def _within(batch_id: int, ranges: list) -> bool:
+    """Whether a batch id lies in one of the sorted ``[first, last]`` ranges."""
+    at = bisect_right(ranges, [batch_id, float("inf")])
+    return at > 0 and batch_id <= ranges[at - 1][1]
+
+
+def _ranges(batch_ids: list[int]) -> list:
+    """Sorted batch ids as ``[first, last]`` ranges without gaps."""
+    out: list = []
+    for b in batch_ids:
+        if out and b == out[-1][1] + 1:
+            out[-1][1] = b
+        else:
+            out.append([b, b])
+    return out
+
+
 def committed_batches(spark: SparkSession, location: str,
-                      after: dict[str, int] | None = None) -> dict[str, dict[int, dict]]:
+                      absorbed: dict[str, list] | None = None) -> dict[str, dict[int, dict]]:
     """{stream: {batch_id: marker}} of committed batch increments.
 
-    With ``after``, markers of batches at or below ``after[stream]`` are only
-    listed, not read, so reads stay cheap as absorbed batches accumulate.
+    Markers of ``absorbed`` batches are only listed, not read, so reads stay
+    cheap as they accumulate.
     """
     out: dict[str, dict[int, dict]] = {}
     root = os.path.join(location, "_batches")
     for stream in fs.list_dirs(spark, root):
-        floor = (after or {}).get(stream, -1)
+        ranges = (absorbed or {}).get(stream, [])
         marks = {}
         for name in fs.list_files(spark, os.path.join(root, stream)):
-            if name.endswith(".json") and int(name.split(".")[0]) > floor:
+            if name.endswith(".json") and not _within(int(name.split(".")[0]), ranges):
                 text = fs.read_text(spark, os.path.join(root, stream, name))
                 marks[int(name.split(".")[0])] = json.loads(text)
         out[stream] = marks
@@ -208,56 +248,45 @@ def pending_batches(spark: SparkSession, location: str, info: dict | None = None
     info = info or current_commit(spark, location) or {"absorbed": {}}
     absorbed = info.get("absorbed", {})
     out = []
-    for stream, marks in committed_batches(spark, location, after=absorbed).items():
-        upto = absorbed.get(stream, -1)
+    for stream, marks in committed_batches(spark, location, absorbed).items():
         last = through.get(stream, -1) if through is not None else None
-        out += [(stream, b, m) for b, m in sorted(marks.items()) if b > upto and (last is None or b <= last)]
+        out += [(stream, b, m) for b, m in sorted(marks.items()) if last is None or b <= last]
     return out
 
 
 def read_fold_rows(spark: SparkSession, location: str,
-                   through: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame | None, bool]:
-    """(fold rows of the current version, fold rows of its pending increments,
-    whether the increments are small next to the version).
+                   through: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Fold rows of the current version, and those of its pending increments.
 
     ``through`` limits increments to batches up to the given id per stream,
     which reads the table as it stood after those batches (while they are
     not yet compacted into a version).  The second item is None when no
-    increment is pending.  Sizes come from file metadata, not from the data.
+    increment is pending.
     """
     info = current_commit(spark, location)
     if info is None:
         if table_exists(spark, location):
-            return unflatten(spark.read.parquet(location)), None, True
+            return unflatten(spark.read.parquet(location)), None
         raise FileNotFoundError(f"no stored flight table at {location}")
     version_path = _version_path(location, info)
     version = unflatten(spark.read.parquet(version_path))
     pending = pending_batches(spark, location, info, through)
     if not pending:
-        return version, None, True
+        return version, None
     paths = [os.path.join(location, m["state"]) for _, _, m in pending]
-    small = sum(fs.size(spark, p) for p in paths) * SMALL_INCREMENTS <= fs.size(spark, version_path)
-    return version, unflatten(spark.read.parquet(*paths)), small
-
-
-# Increments count as small when their bytes are at most this fraction
-# (one in SMALL_INCREMENTS) of the version's bytes.
-SMALL_INCREMENTS = 4
+    return version, unflatten(spark.read.parquet(*paths))
 
 
-def merged_fold_rows(version: DataFrame, increments: DataFrame | None, small: bool = True) -> DataFrame:
+def merged_fold_rows(version: DataFrame, increments: DataFrame | None) -> DataFrame:
     """One fold row per key of a version and its increments.
 
-    When the increments are small, only the version rows whose keys they
-    touch take part in the fold and the other rows pass through; the keys
-    side of that split is broadcast when adaptive execution measures it as
-    small, so the version itself is then never shuffled.  Large increments
-    touch most keys anyway, and everything is folded in one aggregate.
+    Only the version rows whose keys the increments touch take part in the
+    fold; the other rows pass through.  The keys' side of that split is
+    broadcast when adaptive execution measures it as small, and the version
+    itself is then never shuffled.
     """
     if increments is None:
         return version
-    if not small:
-        return merge_fold_rows(version.unionByName(increments))
     keys = increments.select(KEY).distinct()
     untouched = version.join(keys, KEY, "left_anti")
     touched = version.join(keys, KEY, "left_semi")
@@ -297,13 +326,15 @@ def apply_batch(spark: SparkSession, location: str, stream: str, batch_id: int,
         return False
     attempt = uuid.uuid4().hex
     bdir = _batch_dir(location, stream, batch_id, attempt)
-    flatten(merge_fold_rows(fold_rows)).write.mode("errorifexists").parquet(os.path.join(bdir, "state"))
+    written = Observation("written")
+    flatten(merge_fold_rows(fold_rows)).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(os.path.join(bdir, "state"))
     if quarantine is not None:
         quarantine.write.mode("errorifexists").parquet(os.path.join(bdir, "quarantine"))
     rel = os.path.relpath(bdir, location)
     if callable(counts):
         counts = counts()
-    mark = {"state": os.path.join(rel, "state"), "attempt": attempt, "counts": counts or {}}
+    counts = {**(counts or {}), "rows_written": written.get.get("rows", 0)}
+    mark = {"state": os.path.join(rel, "state"), "attempt": attempt, "counts": counts}
     if quarantine is not None:
         mark["quarantine"] = os.path.join(rel, "quarantine")
     fs.create_text(spark, marker, json.dumps(mark))
@@ -327,25 +358,21 @@ def batch_counts(spark: SparkSession, location: str) -> list[dict]:
     return out
 
 
-def absorbed_now(spark: SparkSession, location: str) -> dict[str, int]:
-    """Greatest committed batch per stream, to record as absorbed by a new
-    version.  Taken before the table is read, so a version never claims an
-    increment it did not read."""
-    info = current_commit(spark, location) or {}
-    absorbed = dict(info.get("absorbed", {}))
-    for stream, ids in committed_batch_ids(spark, location).items():
-        if ids:
-            absorbed[stream] = max(ids[-1], absorbed.get(stream, -1))
-    return absorbed
+def absorbed_now(spark: SparkSession, location: str) -> dict[str, list]:
+    """Exactly the committed batches, as id ranges per stream, to record as
+    absorbed by a new version.  Taken before the table is read, so a version
+    never claims an increment it did not read, and a batch that arrives later
+    under a smaller id is still pending."""
+    return {stream: _ranges(ids) for stream, ids in committed_batch_ids(spark, location).items()}
 
 
 def rewrite(spark: SparkSession, location: str, transform, sort_by: str | None = None,
             partitions: int | None = None) -> dict:
     """Commit a new version made by ``transform`` from the current stored rows
     (17 columns plus fold bounds); absorbs the increments it read."""
-    absorbed = absorbed_now(spark, location)
+    after, absorbed = version_number(spark, location), absorbed_now(spark, location)
     rows = transform(read_stored_rows(spark, location))
-    return commit_version(spark, location, rows, absorbed=absorbed, sort_by=sort_by, partitions=partitions)
+    return commit_version(spark, location, rows, absorbed=absorbed, after=after, sort_by=sort_by, partitions=partitions)
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:

@@ -36,6 +36,9 @@ from aerofold.sources import fs, stored
 # with arrival within a partition, which holds every message of a key.
 KAFKA_PARTITION_SHIFT = 40
 
+# Batches after which a stream folds its increments into a new table version.
+COMPACT_EVERY = 100
+
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed messages arriving as Parquet files in a folder, read from the
@@ -97,19 +100,18 @@ def upsert_batch_function(location: str, stream: str, after_apply=None, compact_
     batch is applied and before Spark commits its progress.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        counts = apply_feed(batch.sparkSession, batch, location, stream, batch_id)
+        empty = batch.isEmpty()
+        counts = {} if empty else apply_feed(batch.sparkSession, batch, location, stream, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             stored.compact(batch.sparkSession, location)
-        if after_apply is not None:
+        if after_apply is not None and not empty:
             after_apply(batch_id, counts)
     return apply
 
 
 def start_upsert_stream(feed: DataFrame, location: str, checkpoint: str,
                         base: DataFrame | str | None = None, trigger: dict | None = None,
-                        after_apply=None, compact_every: int | None = None) -> StreamingQuery:
+                        after_apply=None, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the stored table at ``location`` current from the feed."""
     spark = feed.sparkSession
     stored.ensure_table(spark, location, initial=base)
@@ -133,8 +135,10 @@ def start_state_stream(feed: DataFrame, location: str, checkpoint: str,
     stream = stream_name(spark, checkpoint)
 
     def write(updated: DataFrame, batch_id: int) -> None:
-        if not updated.isEmpty():
-            stored.apply_batch(updated.sparkSession, location, stream, batch_id, updated)
+        # Writing evaluates the batch once; an increment without rows changes nothing.
+        stored.apply_batch(updated.sparkSession, location, stream, batch_id, updated)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            stored.compact(updated.sparkSession, location)
 
     writer = (state_aggregate(feed).writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -205,11 +209,16 @@ def start_dashboard_stream(feed: DataFrame, location: str, checkpoint: str, resu
     return start_upsert_stream(feed, location, checkpoint, base, trigger, after_apply)
 
 
-def preview(feed: DataFrame, checkpoint: str, seconds: float = 20.0, rows: int = 20) -> None:
-    """Test mode: print classified events, untruncated, for ``seconds``
-    (``rows`` per micro-batch)."""
-    query = (ingest.classified_events(feed).writeStream.format("console")
-             .outputMode("append").option("truncate", "false").option("numRows", rows)
+def preview(feed: DataFrame, checkpoint: str, seconds: float = 20.0) -> None:
+    """Test mode: print every classified event, untruncated, for ``seconds``.
+
+    Rows come to the driver one partition at a time."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}", *batch.columns, sep=" | ")
+        for row in batch.toLocalIterator():
+            print(*row, sep=" | ")
+
+    query = (ingest.classified_events(feed).writeStream.foreachBatch(show)
              .option("checkpointLocation", checkpoint).start())
     try:
         query.awaitTermination(seconds)

@@ -3,7 +3,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 
 from aerofold.session import build_session
@@ -34,10 +33,6 @@ def data_dir(request, data_root) -> str:
     return path
 
 
-def rows_of(path: str) -> list[dict]:
-    return pq.read_table(path).to_pylist()
-
-
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="aerofold-test-")

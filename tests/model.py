@@ -12,6 +12,8 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 UTC = dt.timezone.utc
 EVENT_FIELDS = ["flight_id", "flight_number", "airline", "origin", "destination", "airport",
                 "scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival",
@@ -71,6 +73,11 @@ def as_text(v):
     return json.dumps(v)
 
 
+def _not_json(name):
+    """NaN and the infinities, which Python would read, are no JSON."""
+    raise ValueError(name)
+
+
 def parse_message(value: bytes | None):
     """(outcome, fields): outcome is null_body, malformed or parsed."""
     empty = {f: None for f in EVENT_FIELDS}
@@ -80,7 +87,7 @@ def parse_message(value: bytes | None):
     if not text.lstrip(" \t\n\r").startswith("{"):
         return "malformed", empty
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=_not_json)
     except ValueError:
         return "malformed", empty
     if not isinstance(obj, dict):
@@ -212,3 +219,7 @@ def by_key_mean(rows, *keys):
 
 def counts(values) -> Counter:
     return Counter(values)
+
+
+def rows_of(path: str) -> list[dict]:
+    return pq.read_table(path).to_pylist()

@@ -7,7 +7,6 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import rows_of
 
 import model
 from aerofold.plans import dashboard, ingest, jobs, state
@@ -16,13 +15,13 @@ from aerofold.sources import catalog
 
 @pytest.fixture(scope="module")
 def world(data_dir):
-    messages = rows_of(catalog.table_path(data_dir, catalog.MESSAGES))
-    base = rows_of(catalog.table_path(data_dir, catalog.BASE))
+    messages = model.rows_of(catalog.table_path(data_dir, catalog.MESSAGES))
+    base = model.rows_of(catalog.table_path(data_dir, catalog.BASE))
     feed = model.Feed(messages)
     table = model.upsert(base, feed.accepted())
     return {"dir": data_dir, "messages": messages, "base": base, "feed": feed,
-            "table": list(table.values()), "inserts": rows_of(catalog.table_path(data_dir, catalog.INSERTS)),
-            "requests": rows_of(catalog.table_path(data_dir, catalog.KEY_REQUESTS))}
+            "table": list(table.values()), "inserts": model.rows_of(catalog.table_path(data_dir, catalog.INSERTS)),
+            "requests": model.rows_of(catalog.table_path(data_dir, catalog.KEY_REQUESTS))}
 
 
 def collect(df) -> list[dict]:

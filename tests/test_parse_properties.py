@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -77,3 +78,24 @@ def test_parse_matches_model(spark, batch):
     for i, b in enumerate(batch):
         _, want = model.parse_message(b)
         assert {k: got[i][k] for k in model.EVENT_FIELDS} == want, b
+
+
+GOOD = '{"flight_id": "K1", "timestamp": "2026-04-14T10:00:00"}'
+
+
+@pytest.mark.parametrize("body", [GOOD + " xyz", GOOD + GOOD, GOOD + "," + GOOD, GOOD + "}", GOOD.replace('"', "'"), f"[{GOOD}]",
+                                  GOOD.replace('"K1"', '"K\n1"'), '{"delay_minutes": NaN}', "", "null", "7", GOOD[:-1]])
+def test_only_one_json_object_is_an_event(spark, body):
+    feed = spark.createDataFrame([(1, b"k", body.encode(), T0)], MESSAGE_SCHEMA)
+    (row,) = ingest.parse_events(feed).collect()
+    assert not any(row[f] is not None for f in model.EVENT_FIELDS)
+    (dropped,) = ingest.dropped_messages(feed).collect()
+    assert (dropped.reason, dropped.missing) == ("malformed", [])
+
+
+@pytest.mark.parametrize("time", ["2026-04-14", "2026", "2026-04", "2026-4-1 1:2:3", "10:00:00", "2026-04-14T10:00:00 Europe/Paris",
+                                  "2026-04-14T10:00:00[UTC]", "T10:00:00"])
+def test_only_iso_date_times_are_times(spark, time):
+    body = json.dumps({"flight_id": "K1", "timestamp": time}).encode()
+    (row,) = ingest.parse_events(spark.createDataFrame([(1, b"k", body, T0)], MESSAGE_SCHEMA)).collect()
+    assert (row.flight_id, row.timestamp) == ("K1", None)

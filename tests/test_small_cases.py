@@ -1,7 +1,8 @@
 """Hand-built cases: classification bounds, upsert order, empty tables,
 batch-split and replay invariance, and plan shape.
 
-Every flight, airline and message below is made up for these tests."""
+Every flight, airline and message below is made up for these tests; only the
+limits of the delay categories and of the table's rules are given."""
 
 from __future__ import annotations
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from aerofold.functions.classify import delay_category
 from aerofold.operators import fold, ingest, keyed, metrics, sequence
 from aerofold.plans import jobs
-from aerofold.schema import MESSAGE_SCHEMA, TABLE_SCHEMA
+from aerofold.schema import INSERT_SCHEMA, MESSAGE_SCHEMA, TABLE_SCHEMA
 from aerofold.sources import stored
 
 T0 = dt.datetime(2024, 1, 1, 10, 0)
@@ -27,8 +28,8 @@ def msg(seq, body, ingested=None):
     return (seq, b"k", value, ingested or T0 + dt.timedelta(seconds=seq))
 
 
-def event(fid, ts, status="ON_TIME", delay=0, origin="BOM", dest="DEL", dep=None, weather="Clear",
-          airline="Air India", airport=None):
+def event(fid, ts, status="ON_TIME", delay=0, origin="LIS", dest="OSL", dep=None, weather="Clear",
+          airline="Tern Air", airport=None):
     return {"flight_id": fid, "flight_number": fid, "airline": airline, "origin": origin,
             "destination": dest, "airport": airport or origin, "scheduled_departure": "2024-01-01T09:30:00",
             "actual_departure": dep, "scheduled_arrival": "2024-01-01T11:30:00", "actual_arrival": None,
@@ -39,42 +40,29 @@ def messages(spark, rows):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
-def test_classification_bounds(spark):
-    cases = [("1", "ON_TIME", 0, "ON_TIME"), ("2", "DELAYED", 1, "MINOR_DELAY"),
-             ("3", "DELAYED", 15, "MINOR_DELAY"), ("4", "DELAYED", 16, "MODERATE_DELAY"),
-             ("5", "DELAYED", 30, "MODERATE_DELAY"), ("6", "DELAYED", 31, "MAJOR_DELAY"),
-             ("7", "DELAYED", 120, "MAJOR_DELAY"), ("8", "CANCELLED", 0, "CANCELLED"),
-             ("9", "CANCELLED", 45, "CANCELLED"), ("10", "cancelled", 0, "ON_TIME"),
-             ("11", "DELAYED", None, "UNKNOWN"), ("12", "DELAYED", -5, "UNKNOWN"),
-             ("13", "ON_TIME", 20, "MODERATE_DELAY")]
-    df = spark.createDataFrame([c[:3] for c in cases], "flight_id string, status string, delay_minutes int")
-    got = {r.flight_id: r.c for r in df.select("flight_id", delay_category(F.col("status"),
-                                                                           F.col("delay_minutes")).alias("c")).collect()}
-    assert got == {c[0]: c[3] for c in cases}
-
-
-def test_upsert_order_not_latest_row(spark):
-    # Three arrivals of one flight: the route comes from the first, the rest
-    # from the last to arrive, nulls included, even though its event time is older.
-    rows = [msg(1, event("AI123", "2024-01-01T10:00:00", "ON_TIME", 0, "BOM", "DEL", "2024-01-01T09:30:00")),
-            msg(2, event("AI123", "2024-01-01T10:10:00", "DELAYED", 45, "BLR", "HYD", "2024-01-01T10:15:00",
-                         "Rain")),
-            msg(3, event("AI123", "2024-01-01T10:05:00", "CANCELLED", 0, "MAA", "CCU", None, None))]
-    t = fold.current_state(ingest.accepted_events(messages(spark, rows))).collect()
-    assert len(t) == 1
-    r = t[0]
-    assert (r.origin, r.destination, r.status, r.delay_minutes, r.actual_departure, r.weather_condition) == \
-        ("BOM", "DEL", "CANCELLED", 0, None, None)
-    assert r.event_timestamp == dt.datetime(2024, 1, 1, 10, 5) and r.id == 1
-
-
-def test_insert_then_upsert_category(spark):
-    rows = [msg(1, event("6E1", "2024-01-01T10:00:00", "ON_TIME", 0, "DEL", "BOM", airline="IndiGo")),
-            msg(2, event("6E1", "2024-01-01T10:01:00", "DELAYED", 45, "DEL", "BOM", airline="IndiGo")),
-            msg(3, event("AI999", "2024-01-01T10:02:00", "DELAYED", 22))]
-    t = {r.flight_id: r for r in fold.current_state(ingest.accepted_events(messages(spark, rows))).collect()}
-    assert t["6E1"].delay_category == "MAJOR_DELAY"
-    assert (t["AI999"].status, t["AI999"].delay_category) == ("DELAYED", "MODERATE_DELAY")
+@pytest.mark.parametrize("status", ["DELAYED", "DIVERTED", "ON_TIME", "cancelled", None])
+def test_classification_follows_the_delay(spark, status):
+    # Each range by its first and last minute; only the exact status CANCELLED overrides the delay.
+    ranges = {"ON_TIME": [0], "MINOR_DELAY": [1, 15], "MODERATE_DELAY": [16, 30], "MAJOR_DELAY": [31, 2**31 - 1],
+              "UNKNOWN": [-1, None]}
+    want = [(delay, name) for name, delays in ranges.items() for delay in delays]
+    df = spark.createDataFrame([(status, delay) for delay, _ in want], "status string, delay_minutes int")
+    got = df.select("delay_minutes", delay_category(F.col("status"), F.col("delay_minutes"))).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    cancelled = df.select(delay_category(F.lit("CANCELLED"), F.col("delay_minutes")).alias("c")).distinct().collect()
+    assert [r.c for r in cancelled] == ["CANCELLED"]
+
+
+def test_first_arrival_keeps_the_route_and_last_sets_the_status(spark):
+    # A ferry hop is re-routed twice; its last message to arrive is the oldest by event time and lacks the weather.
+    hops = [("OSL", "VIE", "2025-06-03T07:40:00", 18), ("OSL", "GVA", "2025-06-03T08:05:00", 33),
+            ("LIS", "VIE", "2025-06-03T06:55:00", 4)]
+    rows = [msg(10 * k, event("QX77-250603", when, "DELAYED", delay, start, end, weather=None if k == 3 else "Fog"))
+            for k, (start, end, when, delay) in enumerate(hops, 1)]
+    (row,) = fold.current_state(ingest.accepted_events(messages(spark, rows))).collect()
+    assert (row.origin, row.destination) == ("OSL", "VIE")
+    assert (row.delay_minutes, row.delay_category, row.weather_condition) == (4, "MINOR_DELAY", None)
+    assert row.event_timestamp == dt.datetime(2025, 6, 3, 6, 55)
 
 
 def test_bad_input_never_fails(spark):
@@ -108,7 +96,7 @@ def test_empty_and_cancelled_only_tables(spark):
         "on_time_pct": None, "avg_delay": None}
     assert metrics.avg_delay_by(empty, "airline").count() == 0
     assert metrics.category_distribution(empty).count() == 0
-    row = (1, "AI1", "AI1", "Air India", "BOM", "DEL", "BOM", None, None, None, None, "CANCELLED", 0,
+    row = (1, "TN1", "TN1", "Tern Air", "LIS", "OSL", "LIS", None, None, None, None, "CANCELLED", 0,
            "CANCELLED", None, T0, T0)
     cancelled = spark.createDataFrame([row], TABLE_SCHEMA)
     k = metrics.kpi_summary(cancelled).collect()[0]
@@ -123,7 +111,7 @@ def random_feed(n, keys, seed):
         ts = (T0 + dt.timedelta(minutes=rnd.randrange(-300, 300))).isoformat()
         st = rnd.choice(["ON_TIME", "DELAYED", "CANCELLED", "delayed"])
         rows.append(msg(seq, event(fid, ts, st, rnd.choice([0, 5, 20, 40, None, -3]),
-                                   rnd.choice(["BOM", "DEL", "BLR"]), "HYD",
+                                   rnd.choice(["LIS", "OSL", "VIE"]), "GVA",
                                    weather=rnd.choice([None, "Rain"]))))
     return rows
 
@@ -179,7 +167,7 @@ def test_plan_shapes(spark):
 
 
 def test_replay_requests_and_inserts(spark):
-    base = spark.createDataFrame([(1, "A", "A", "x", "BOM", "DEL", "BOM", None, None, None, None, "ON_TIME", 0,
+    base = spark.createDataFrame([(1, "A", "A", "x", "LIS", "OSL", "LIS", None, None, None, None, "ON_TIME", 0,
                                    "ON_TIME", None, T0, T0)], TABLE_SCHEMA)
     reqs = spark.createDataFrame(
         [(1, "lookup", "A", T0), (2, "delete", "A", T0 + dt.timedelta(1)), (3, "lookup", "A", T0 + dt.timedelta(2)),
@@ -192,11 +180,11 @@ def test_replay_requests_and_inserts(spark):
                   " scheduled_arrival timestamp, actual_arrival timestamp, status string, delay_minutes int, "
                   "delay_category string, weather_condition string, event_timestamp timestamp")
     ins = spark.createDataFrame([
-        (1, "A", "A", "x", "BOM", "DEL", "BOM", None, None, None, None, "ON_TIME", 0, "ON_TIME", None, T0),
-        (2, "B", "B", None, "BOM", "DEL", "BOM", None, None, None, None, "ON_TIME", 0, "ON_TIME", None, T0),
-        (3, "B", "B", "x", "BOM", "DEL", "BOM", None, None, None, None, "ON_TIME", None, "ON_TIME", None, T0),
-        (4, "B", "B", "x", "BOM", "DEL", "BOM", None, None, None, None, "DELAYED", 5, "MINOR_DELAY", None, T0),
-        (5, "C", "C", "x", "BOMBAYBOMBAY", "DEL", "BOM", None, None, None, None, "ON_TIME", 0, "ON_TIME", None, T0),
+        (1, "A", "A", "x", "LIS", "OSL", "LIS", None, None, None, None, "ON_TIME", 0, "ON_TIME", None, T0),
+        (2, "B", "B", None, "LIS", "OSL", "LIS", None, None, None, None, "ON_TIME", 0, "ON_TIME", None, T0),
+        (3, "B", "B", "x", "LIS", "OSL", "LIS", None, None, None, None, "ON_TIME", None, "ON_TIME", None, T0),
+        (4, "B", "B", "x", "LIS", "OSL", "LIS", None, None, None, None, "DELAYED", 5, "MINOR_DELAY", None, T0),
+        (5, "C", "C", "x", "LISBONLISBON", "OSL", "LIS", None, None, None, None, "ON_TIME", 0, "ON_TIME", None, T0),
     ], ins_schema)
     winners, failed = keyed.plan_inserts(base, ins)
     assert [r.insert_id for r in winners.collect()] == [3]
@@ -224,7 +212,7 @@ def test_compaction_keeps_old_version_readable(spark, scratch):
     before = stored.current_commit(spark, location)
     stored.compact(spark, location)
     after = stored.current_commit(spark, location)
-    assert after["number"] == before["number"] + 1 and after["absorbed"] == {"b": 0}
+    assert after["number"] == before["number"] + 1 and after["absorbed"] == {"b": [[0, 0]]}
     assert spark.read.parquet(os.path.join(location, before["base"])).count() == 0
     stats = {r.column: r for r in stored.read_statistics(spark, location).collect()}
     assert stats["flight_id"].nulls == 0 and stats["flight_id"].rows == 4
@@ -265,7 +253,7 @@ def test_hot_key_scans_across_many_chunks(spark):
 
 def test_trend_defaults_to_last_six_hours(spark):
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(i, f"F{i}", f"F{i}", "x", "BOM", "DEL", "BOM", None, None, None, None, "DELAYED", 10 * i,
+    rows = [(i, f"F{i}", f"F{i}", "x", "LIS", "OSL", "LIS", None, None, None, None, "DELAYED", 10 * i,
              "MINOR_DELAY", None, now - dt.timedelta(hours=h), now) for i, h in enumerate([1, 5, 7])]
     table = spark.createDataFrame(rows, TABLE_SCHEMA)
     got = metrics.delay_trend(table).collect()
@@ -279,7 +267,7 @@ def test_named_table_created_once(spark, scratch):
     assert spark.table("flights_named_check").count() == 0
 
 
-def test_read_strategies_agree(spark, scratch, monkeypatch):
+def test_read_merges_pending_increments(spark, scratch):
     location = os.path.join(scratch, "both")
     feed = random_feed(200, 30, 11)
     stored.ensure_table(spark, location)
@@ -287,6 +275,52 @@ def test_read_strategies_agree(spark, scratch, monkeypatch):
     stored.compact(spark, location)
     jobs.apply_feed(spark, messages(spark, feed[150:]), location, "b", 1)
     want = sorted(map(tuple, fold.current_state(ingest.accepted_events(messages(spark, feed))).collect()))
-    for factor in (0, 10 ** 9):
-        monkeypatch.setattr(stored, "SMALL_INCREMENTS", factor)
-        assert sorted(map(tuple, stored.read_current(spark, location).collect())) == want
+    assert sorted(map(tuple, stored.read_current(spark, location).collect())) == want
+
+
+def test_every_feed_slice_needs_its_own_name(spark, scratch):
+    location = os.path.join(scratch, "slices")
+    with pytest.raises(TypeError):
+        jobs.run_feed_upsert(spark, messages(spark, [msg(1, event("A", "2025-06-03T10:00:00"))]), None, location)
+    for batch_id, fid in enumerate(["A", "B"]):
+        jobs.run_feed_upsert(spark, messages(spark, [msg(batch_id, event(fid, "2025-06-03T10:00:00"))]), None, location,
+                             "hand", batch_id)
+    assert {r.flight_id for r in stored.read_current(spark, location).collect()} == {"A", "B"}
+
+
+def test_late_smaller_batch_id_survives_compaction(spark, scratch):
+    location = os.path.join(scratch, "late")
+    stored.ensure_table(spark, location)
+    for batch_id in (5, 3, 4):
+        jobs.apply_feed(spark, messages(spark, [msg(batch_id, event(f"F{batch_id}", "2025-06-03T10:00:00"))]), location, "b", batch_id)
+        if batch_id != 3:
+            stored.compact(spark, location)
+    assert {r.flight_id for r in stored.read_current(spark, location).collect()} == {"F3", "F4", "F5"}
+    assert stored.pending_batches(spark, location) == []
+
+
+def test_overlapping_writer_fails_instead_of_winning(spark, scratch, monkeypatch):
+    location = os.path.join(scratch, "race")
+    stored.ensure_table(spark, location)
+    plan = keyed.plan_inserts
+
+    def overtaken(rows, inserts):
+        monkeypatch.setattr(keyed, "plan_inserts", plan)
+        stored.compact(spark, location)  # another writer commits first
+        return plan(rows, inserts)
+
+    monkeypatch.setattr(keyed, "plan_inserts", overtaken)
+    row = (1, "N1", "N1", "Tern Air", "LIS", "OSL", "LIS", None, None, None, None, "ON_TIME", 0, "ON_TIME", None, T0)
+    inserts = spark.createDataFrame([row], INSERT_SCHEMA)
+    with pytest.raises(Exception, match="(?i)exist"):
+        jobs.insert_rows(spark, location, inserts)
+    table, _ = jobs.insert_rows(spark, location, inserts)
+    assert [r.flight_id for r in table.collect()] == ["N1"]
+
+
+def test_counts_table_rows_written(spark, scratch):
+    location = os.path.join(scratch, "counts")
+    stored.ensure_table(spark, location)
+    rows = [msg(i, event(f"F{i % 2}", "2025-06-03T10:00:00")) for i in range(6)]
+    counts = jobs.apply_feed(spark, messages(spark, rows), location, "b", 0)
+    assert (counts["upserted_events"], counts["rows_written"]) == (6, 2)

@@ -99,9 +99,12 @@ def test_dashboard_refresh_uses_whole_table(spark, small_dir, scratch):
         assert rows(spark.read.parquet(os.path.join(folder, "kpi_summary"))) == rows(metrics.kpi_summary(then))
 
 
-def test_console_preview_runs(spark, small_dir, scratch):
+def test_console_preview_prints_every_event(spark, small_dir, scratch, capsys):
     feed = pipeline.feed_stream(spark, stage(spark, small_dir, scratch, 2), max_files_per_trigger=1)
-    pipeline.preview(feed, os.path.join(scratch, "ckpt"), seconds=3)
+    pipeline.preview(feed, os.path.join(scratch, "ckpt"), seconds=15)
+    printed = [line.split(" | ")[0] for line in capsys.readouterr().out.splitlines() if not line.startswith("Batch")]
+    want = ingest.classified_events(catalog.messages(spark, small_dir)).select("seq").collect()
+    assert sorted(printed) == sorted(str(r.seq) for r in want)
 
 
 def test_upsert_stream_compacts_as_it_goes(spark, small_dir, scratch):
