@@ -20,7 +20,7 @@ from aerofold.llm.tables import read, stored
 
 PASSAGE_CHARS = 200
 PART = 12                     # cells of a block that one of the three hashes chooses from
-BLOCK_PASSAGES = 6            # differing passages that a block of a larger sketch expects at most
+BLOCK_PASSAGES = 10           # differing passages that a block expects at most
 RETRIES = (1, 4, 16)          # times as many blocks
 ROUNDS = 8                    # of peeling
 MOST_NEIGHBOURS = 20_000      # documents sorted together to find each one's next
@@ -98,7 +98,8 @@ def likeness(one: Column, other: Column) -> Column:
     """
     both = F.size(one) + F.size(other)
     sized = F.ceil(both / BLOCK_PASSAGES).cast("long")
-    tries = [_difference(one, other, F.lit(1).cast("long"), 0),
+    # One block is too small from the outset for texts of many passages.
+    tries = [F.when(both <= 2 * BLOCK_PASSAGES, _difference(one, other, F.lit(1).cast("long"), 0)),
              *(_difference(one, other, F.greatest(sized * k, F.lit(2)), seed) for seed, k in enumerate(RETRIES, 1)),
              F.size(F.array_except(one, other)) + F.size(F.array_except(other, one))]
     return F.when(both == 0, 1.0).otherwise(_let(F.coalesce(*tries), lambda d: (both - d) / (both + d)))

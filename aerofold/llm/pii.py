@@ -57,7 +57,7 @@ KINDS = (
     Kind("card", r"[0-9](?=[ -]?[0-9])[0-9 -]*?(?![0-9]|[ -][0-9])", "", 0.6, r"card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.6, r"phone|tel|call|mobile|fax"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "", 0.5, r"iban|account|bank"),
-    Kind("national_phone", r"(?<![0-9+][ .-]?)\(?(?<![0-9])[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])", "", 0.3,
+    Kind("national_phone", r"(?<![0-9+(][ .-]?)\(?(?<![0-9])[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])", "", 0.3,
          r"phone|tel|call|mobile|fax"),
 )
 BASE = ("email", "ip", "card", "phone")

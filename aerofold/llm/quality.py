@@ -51,21 +51,29 @@ def features(docs: DataFrame) -> DataFrame:
     return steps.transform(out).drop("q_words", "q_counts", "q_normal", "q_all", *MEASURES)
 
 
-def train(docs: DataFrame, labels: DataFrame) -> FMClassificationModel:
+def train(docs: DataFrame, labels: DataFrame) -> FMClassificationModel | None:
     """Learn ``quality`` (0 or 1) of ``labels`` from the texts of ``docs``, joined on ``doc_id``.
 
     Rows without a label or an id are ignored.  At most TRAINING_ROWS are used.
+    Without any labelled document there is no model.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     chosen = stored(usable.groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
                     .orderBy(F.xxhash64("doc_id")).limit(TRAINING_ROWS), "labels")
     rows = stored(features(docs.select("doc_id", "text").join(chosen, "doc_id")).select("label", "features"), "training")
+    if rows.isEmpty():
+        return None
     machine = FMClassifier(factorSize=4, maxIter=40, stepSize=0.1, regParam=1e-4, initStd=0.05, seed=7)
     return machine.fit(rows.coalesce(8))
 
 
-def score(docs: DataFrame, model: FMClassificationModel) -> DataFrame:
-    """Add ``score``, the probability of good quality, to every row of ``docs``; other columns stay."""
+def score(docs: DataFrame, model: FMClassificationModel | None) -> DataFrame:
+    """Add ``score``, the probability of good quality, to every row of ``docs``; other columns stay.
+
+    Without a model every document scores 0.5.
+    """
+    if model is None:
+        return docs.withColumn("score", F.lit(0.5))
     scored = model.setProbabilityCol("q_probability").setRawPredictionCol("").setPredictionCol("").transform(features(docs))
     return scored.withColumn("score", vector_to_array("q_probability")[1]).drop("features", "q_probability")
 
