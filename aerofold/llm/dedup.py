@@ -11,7 +11,8 @@
 4. Candidates are confirmed on their full shingle sets.  Each band bucket first
    tries its members against its smallest document, which connects a group of
    any size with one pair per member.  Only buckets that still hold several
-   groups then compare the rest, so no pair within a group is listed.
+   groups then compare the rest, so no pair within a group is listed, and only
+   those whose signatures differ in few enough bits.
 5. Union-find over the confirmed links, as min-label contraction with every
    round written to the shared folder, gives each document its group.
 """
@@ -31,6 +32,9 @@ from aerofold.llm.tables import read, stored
 SIMILAR_PERCENT = 80
 RANKS = 241              # a prime, so that every multiplier gives a permutation
 BANDS, BAND_ROWS = 40, 6  # of the first 240 components
+# One bit of each component differs in a tenth of them at a similarity of 0.8;
+# this many are five standard deviations more.
+MOST_BITS = 47
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MAX_WORDS = 1_000_000
 _known: dict[bytes, int] = {}  # word hashes of this worker
@@ -113,11 +117,15 @@ def _sketch(width: int):
                 for k in range(BAND_ROWS):
                     band = _mixed(band * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
                 bands = iter(band.view(np.int64).tolist())
+                bits = np.zeros((len(filled), 32), np.uint8)
+                bits[:, :BANDS * BAND_ROWS // 8] = np.packbits((rows & np.uint64(1)).astype(np.uint8).reshape(len(filled), -1), axis=1)
+                bits = iter(bits.view(np.int64).tolist())
                 yield pa.RecordBatch.from_arrays(
                     [batch[0], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "digest", "bands"])
+                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                     pa.array([next(bits) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "digest", "bands", "bits"])
 
     return scan
 
@@ -179,9 +187,9 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     texts are linked with nothing.  Repeated ids share the fate of their group.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketched = stored(texts.mapInArrow(_sketch(width), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
+    sketched = stored(texts.mapInArrow(_sketch(width), "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>"), "sketches")
     same = stored(sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("rep")), "same")
-    chosen = sketched.join(same, (sketched.digest == same.digest) & (sketched.doc_id == same.rep)).select("rep", "bands")
+    chosen = sketched.join(same, (sketched.digest == same.digest) & (sketched.doc_id == same.rep)).select("rep", "bands", "bits")
     # Buckets of one document have no candidates.
     member = chosen.select("rep", F.explode("bands").alias("band"))
     first = member.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first <> last")
@@ -194,10 +202,11 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     placed = stored(member.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(
         "band", "rep", F.coalesce("component", "rep").alias("component")), "placed")
     main = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
-    mixed = placed.join(main, "band")
-    strays = mixed.where("component <> main").select("band", F.col("rep").alias("x"), F.col("component").alias("cx"))
-    rest = strays.join(mixed.select("band", F.col("rep").alias("y"), F.col("component").alias("cy")), "band").where(
-        "cx <> cy").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    mixed = placed.join(main, "band").join(chosen.select("rep", "bits"), "rep")
+    differing = sum((F.bit_count(F.col("bx")[i].bitwiseXOR(F.col("by")[i])) for i in range(4)), F.lit(0))
+    strays = mixed.where("component <> main").select("band", F.col("rep").alias("x"), F.col("component").alias("cx"), F.col("bits").alias("bx"))
+    rest = strays.join(mixed.select("band", F.col("rep").alias("y"), F.col("component").alias("cy"), F.col("bits").alias("by")), "band").where(
+        (F.col("cx") != F.col("cy")) & (differing <= MOST_BITS)).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     tried = member.select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
     more = _confirmed(stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs"), texts, width)
     if not more.isEmpty():
