@@ -10,9 +10,9 @@
    probability below 1e-5.
 4. Candidates are confirmed on their full shingle sets.  Each band bucket first
    tries its members against its smallest document, which connects a group of
-   any size with one pair per member.  Only buckets that still hold several
-   groups then compare the rest, so no pair within a group is listed, and only
-   those whose signatures differ in few enough bits.
+   any size with one pair per member.  Buckets that still hold several groups
+   then compare the members outside the main one with the others, block by
+   block, so that a task holds a bounded part and only links leave it.
 5. Union-find over the confirmed links, as min-label contraction with every
    round written to the shared folder, gives each document its group.
 """
@@ -32,9 +32,7 @@ from aerofold.llm.tables import read, stored
 SIMILAR_PERCENT = 80
 RANKS = 241              # a prime, so that every multiplier gives a permutation
 BANDS, BAND_ROWS = 40, 6  # of the first 240 components
-# One bit of each component differs in a tenth of them at a similarity of 0.8;
-# this many are five standard deviations more.
-MOST_BITS = 47
+BLOCK_SHINGLES = 500_000  # about how many a task holds of each side
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MAX_WORDS = 1_000_000
 _known: dict[bytes, int] = {}  # word hashes of this worker
@@ -117,29 +115,31 @@ def _sketch(width: int):
                 for k in range(BAND_ROWS):
                     band = _mixed(band * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
                 bands = iter(band.view(np.int64).tolist())
-                bits = np.zeros((len(filled), 32), np.uint8)
-                bits[:, :BANDS * BAND_ROWS // 8] = np.packbits((rows & np.uint64(1)).astype(np.uint8).reshape(len(filled), -1), axis=1)
-                bits = iter(bits.view(np.int64).tolist())
                 yield pa.RecordBatch.from_arrays(
                     [batch[0], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                     pa.array([next(bits) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "digest", "bands", "bits"])
+                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "digest", "bands"])
 
     return scan
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``doc_id, items``: the full shingle sets of the wanted documents."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 found = pa.array([shingles(t.as_py(), width).tobytes() for t in part[1]], pa.binary())
                 yield pa.RecordBatch.from_arrays([part[0], found], ["doc_id", "items"])
 
+    return stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(scan, "doc_id long, items binary"), "sets")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -149,13 +149,70 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
                 keep.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, items binary"), "sets")
+    known = _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), width)
     one, other = (known.select(F.col("doc_id").alias(k), F.col("items").alias(f"{k}_items")) for k in "ab")
     joined = pairs.join(one, "a").join(other, "b").select("a", "b", "a_items", "b_items")
     return stored(joined.mapInArrow(compare, "a long, b long"), "links")
 
 
+def block_links(block: pa.Table) -> pa.Table:
+    """Links ``a, b`` from the asking members of a block to its other rows, across groups.
+
+    Rows are ``rep, component, asks, items``.  Each asking member marks its
+    shingles in one table over the block, where the others count their hits.
+    """
+    block = block.sort_by("asks").combine_chunks()
+    rep, group = block["rep"].to_numpy(), block["component"].to_numpy()
+    sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in block["items"]]
+    size = np.array([len(s) for s in sets], np.int64)
+    start = np.cumsum(size) - size
+    values, item = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(values), np.uint8)
+    asked = len(sets) - sum(block["asks"].to_pylist())
+    a, b = [], []
+    for x in range(asked, len(sets)) if asked else ():
+        own = item[start[x]:start[x] + size[x]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[item[:size[:asked].sum()]], start[:asked], dtype=np.int64)
+        marked[own] = 0
+        alike = 100 * both >= SIMILAR_PERCENT * (size[:asked] + size[x] - both)
+        found = rep[:asked][alike & (group[:asked] != group[x])]
+        a.append(np.full(len(found), rep[x]))
+        b.append(found)
+    return pa.table({"a": pa.array(np.concatenate(a) if a else [], pa.int64()), "b": pa.array(np.concatenate(b) if b else [], pa.int64())})
+
+
+def _stray_links(placed: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Links across groups in the buckets ``band, rep, n_shingles, component``.
+
+    Buckets with the same members are compared once.  Each side of a bucket is
+    dealt into blocks, and every pair of blocks is one small group.
+    """
+    buckets = placed.groupBy("band").agg(
+        F.min("component").alias("main"), F.max("component").alias("other"), F.sum("n_shingles").alias("total"),
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("rep")).alias("same")).where("main <> other")
+    buckets = buckets.groupBy("members", "same", "total", "main").agg(F.min("band").alias("band"))
+    mixed = stored(placed.join(buckets.select("band", "main", "total"), "band"), "mixed")
+    strays = mixed.where("component <> main")
+    asking = strays.groupBy("band").agg(F.sum("n_shingles").alias("asking_total"))
+
+    def blocks(total: str):
+        return F.floor(F.col(total) / BLOCK_SHINGLES) + 1
+
+    def dealt(total: str):
+        return F.pmod(F.xxhash64("rep", F.lit(total)), blocks(total))
+
+    def all_of(total: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks(total) - 1))
+
+    known = _sets(texts, mixed.select(F.col("rep").alias("doc_id")).distinct(), width)
+    asks = strays.join(asking, "band").select("band", "rep", "component", F.lit(True).alias("asks"), dealt("asking_total").alias("x"), all_of("total").alias("y"))
+    answers = mixed.join(asking, "band").select("band", "rep", "component", F.lit(False).alias("asks"), all_of("asking_total").alias("x"), dealt("total").alias("y"))
+    rows = asks.union(answers).join(known, F.col("rep") == known.doc_id).select("band", "x", "y", "rep", "component", "asks", "items")
+    return stored(rows.groupBy("band", "x", "y").applyInArrow(
+        lambda block: block_links(block.select(["rep", "component", "asks", "items"])), "a long, b long").distinct(), "links")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component``: the smallest node reachable over ``a, b`` links, for every linked node.
 
@@ -164,6 +221,7 @@ def components(links: DataFrame) -> DataFrame:
     factor at least, and a node's links stay spread over tasks by partial minima.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
+    now = None  # count and hash of the edge set
     while True:
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -172,7 +230,8 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "u")
         after = stored(small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v")))
                        .where("u <> v").distinct(), "edges")
-        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
+        before, now = now, after.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
             return after.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 after.select(F.col("v"), F.col("v")).distinct())
         edges = after
@@ -187,11 +246,11 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     texts are linked with nothing.  Repeated ids share the fate of their group.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketched = stored(texts.mapInArrow(_sketch(width), "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>"), "sketches")
+    sketched = stored(texts.mapInArrow(_sketch(width), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     same = stored(sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("rep")), "same")
-    chosen = sketched.join(same, (sketched.digest == same.digest) & (sketched.doc_id == same.rep)).select("rep", "bands", "bits")
+    chosen = sketched.join(same, (sketched.digest == same.digest) & (sketched.doc_id == same.rep)).select("rep", "n_shingles", "bands")
     # Buckets of one document have no candidates.
-    member = chosen.select("rep", F.explode("bands").alias("band"))
+    member = chosen.select("rep", "n_shingles", F.explode("bands").alias("band"))
     first = member.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first <> last")
     member = stored(member.join(first.select("band", "first"), "band"), "buckets")
 
@@ -200,17 +259,10 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
 
     # Members that their bucket's first document did not connect meet the other groups there.
     placed = stored(member.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "band", "rep", F.coalesce("component", "rep").alias("component")), "placed")
-    main = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
-    mixed = placed.join(main, "band").join(chosen.select("rep", "bits"), "rep")
-    differing = sum((F.bit_count(F.col("bx")[i].bitwiseXOR(F.col("by")[i])) for i in range(4)), F.lit(0))
-    strays = mixed.where("component <> main").select("band", F.col("rep").alias("x"), F.col("component").alias("cx"), F.col("bits").alias("bx"))
-    rest = strays.join(mixed.select("band", F.col("rep").alias("y"), F.col("component").alias("cy"), F.col("bits").alias("by")), "band").where(
-        (F.col("cx") != F.col("cy")) & (differing <= MOST_BITS)).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    tried = member.select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
-    more = _confirmed(stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs"), texts, width)
+        "band", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")), "placed")
+    more = _stray_links(placed, texts, width)
     if not more.isEmpty():
-        grouped = components(links.union(more))
+        grouped = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     group = same.join(grouped, same.rep == grouped.node, "left").select("digest", F.coalesce("component", "rep").alias("component"))
     found = sketched.select("doc_id", "n_shingles", "digest").join(group, "digest", "left")

@@ -113,6 +113,28 @@ def test_near_duplicates_equal_brute_force(docs, nothing, width):
     assert dedup.near_duplicates(nothing).count() == 0
 
 
+def test_large_group_of_borderline_copies_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "BLOCK_SHINGLES", 2000)
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for doc_id in range(150):
+        words = list(base)
+        for place in draw.sample(range(120), draw.randint(2, 12)):
+            words[place] = f"x{draw.randint(0, 30)}"
+        rows.append((doc_id, " ".join(words)))
+    sets = [set(zip(t.split(), t.split()[1:])) for _, t in rows]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 100
+    got = dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(129, 50), (7, 7)]
     rnd.shuffle(links)
