@@ -81,10 +81,14 @@ def merge_fold_rows(rows: DataFrame) -> DataFrame:
                  F.max_by("repl", "last_ord").alias("repl")))
 
 
+def stored_columns() -> list[str]:
+    """SQL text of the 17 stored columns, in stored order, taken from a fold row."""
+    return [KEY if n == KEY else f"{'kept' if n in KEPT else 'repl'}.`{n}` AS `{n}`" for n in TABLE_NAMES]
+
+
 def fold_rows_to_table(folded: DataFrame) -> DataFrame:
-    """The 17 stored columns, in stored order, of merged fold rows."""
-    return folded.selectExpr(*[KEY if n == KEY else f"{'kept' if n in KEPT else 'repl'}.`{n}` AS `{n}`"
-                               for n in TABLE_NAMES])
+    """The stored table of merged fold rows."""
+    return folded.selectExpr(*stored_columns())
 
 
 def current_state(events: DataFrame, order: Column | None = None) -> DataFrame:

@@ -85,6 +85,24 @@ def split_by_rules(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, violations
 
 
+def repair_events(rejected: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(repaired, unrepaired) of classified events with ``reasons``.
+
+    An event that lacks only its airline or airport takes the airline of its
+    flight's row in ``table`` and its own origin as airport.  Without such a
+    row, or with any other broken rule, it stays as it is.
+    """
+    known = table.select("flight_id", F.col("airline").alias("known_airline"))
+    filled = (rejected.join(known, "flight_id", "left")
+              .withColumn("known_airline", F.coalesce("airline", "known_airline"))
+              .withColumn("repairable", F.col("known_airline").isNotNull() & (F.size(F.array_except(
+                  "reasons", F.array(F.lit("airline_null"), F.lit("airport_null")))) == 0)))
+    repaired = (filled.where("repairable").withColumn("airline", F.col("known_airline"))
+                .withColumn("airport", F.coalesce("airport", "origin")))
+    return (repaired.select([c for c in rejected.columns if c != "reasons"]),
+            filled.where("not repairable").select("seq", "flight_id", "reasons"))
+
+
 def accepted_events(messages: DataFrame) -> DataFrame:
     """Classified events that break no stored-table rule."""
     rules = broken_rules_sql(EVENT_NULL_RULES, EVENT_LENGTH_RULES)

@@ -73,6 +73,26 @@ def upsert_changes(base: DataFrame, accepted: DataFrame) -> DataFrame:
     return per_key.select(KEY, change.alias("change"), "events")
 
 
+def table_differences(table: DataFrame, copy: DataFrame) -> DataFrame:
+    """Flights on which a copy of the stored table disagrees with it.
+
+    finding is ``missing`` (from the copy), ``extra`` (only there) or
+    ``differs``; differences names the unequal columns, null equal to null.
+    The surrogate id and created_at are each side's own and not compared.
+    """
+    compared = [c for c in TABLE_NAMES if c not in ("id", KEY, "created_at")]
+    sides = [df.select(KEY, F.struct(*compared).alias(side)) for df, side in ((table, "ours"), (copy, "theirs"))]
+    unequal = F.array_compact(F.array(*[
+        F.when(~F.col(f"ours.{c}").eqNullSafe(F.col(f"theirs.{c}")), F.lit(c)) for c in compared]))
+    one_side = F.col("ours").isNull() | F.col("theirs").isNull()
+    finding = (F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra")
+               .when(F.size(unequal) > 0, "differs"))
+    return (sides[0].join(sides[1], KEY, "full_outer")
+            .select(KEY, finding.alias("finding"),
+                    F.when(one_side, F.array().cast("array<string>")).otherwise(unequal).alias("differences"))
+            .where(F.col("finding").isNotNull()))
+
+
 def _request_keys(requests: DataFrame, kind: str) -> DataFrame:
     return (requests.where((F.col("request_type") == F.lit(kind)) & F.col(KEY).isNotNull())
             .select(KEY).distinct())

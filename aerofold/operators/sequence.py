@@ -19,25 +19,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerofold.operators import fold
+
 KEY = "flight_id"
 
 
 def chunk_width(events: DataFrame, order: str = "seq", rows_per_chunk: int = 200_000,
                 min_chunks: int = 64) -> tuple[int, int]:
     """(lowest order value, chunk width) so that chunks hold about
-    ``rows_per_chunk`` rows over all keys.  One small aggregate."""
-    row = events.select(order).agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
+    ``rows_per_chunk`` rows over all keys.  One small aggregate.
+
+    Positions of a partitioned log leave wide gaps between the partitions
+    (``partition * 2^40 + offset``), so only the occupied ranges count.
+    """
+    row = (events.groupBy(F.shiftright(order, 40).alias("log"))
+           .agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n"))
+           .agg(F.min("lo").alias("lo"), F.sum(F.col("hi") - F.col("lo") + 1).alias("span"), F.sum("n").alias("n"))
+           .first())
     if row is None or row["lo"] is None:
         return 0, 1
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    chunks = max(min_chunks, -(-n // rows_per_chunk))
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    return lo, width
+    chunks = max(min_chunks, -(-row["n"] // rows_per_chunk))
+    return row["lo"], max(1, -(-row["span"] // chunks))
 
 
 def with_chunk(events: DataFrame, lo: int, width: int, order: str = "seq") -> DataFrame:
-    return events.withColumn("chunk", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    return events.withColumn("chunk", F.expr(f"({order} - {lo}) div {width}"))
 
 
 def late_events(accepted: DataFrame, base: DataFrame | None = None,
@@ -93,3 +99,45 @@ def status_transitions(accepted: DataFrame, rows_per_chunk: int = 200_000,
             .groupBy(F.col("prev").alias("from_status"), F.col("status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions"))
             .orderBy("from_status", "to_status"))
+
+
+def opened_versions(accepted: DataFrame, base: DataFrame, rows_per_chunk: int = 200_000,
+                    bounds_from: DataFrame | None = None, min_chunks: int = 64) -> DataFrame:
+    """Fold rows that open a version of their flight's stored row.
+
+    These are the stored rows, each new flight's first event, and every event
+    that changes a replaced column.  ``kept`` holds the columns that the
+    flight's first row fixed; ``valid_from`` is null for stored rows.
+    Columns: flight_id, chunk, ord, valid_from, kept, repl.
+    """
+    lo, width = chunk_width(bounds_from if bounds_from is not None else accepted.select("seq"),
+                            rows_per_chunk=rows_per_chunk, min_chunks=min_chunks)
+    events = with_chunk(fold.events_to_fold_rows(accepted), lo, width, "last_ord")
+    rows = (events.withColumn("valid_from", F.col("kept.created_at"))
+            .unionByName(fold.table_to_fold_rows(base).withColumn("chunk", F.lit(-1).cast("bigint"))
+                         .withColumn("valid_from", F.lit(None).cast("timestamp")))
+            .select(KEY, "chunk", F.col("last_ord").alias("ord"), "valid_from", "kept", "repl"))
+    by_key = Window.partitionBy(KEY).orderBy("chunk")
+    carry = (rows.groupBy(KEY, "chunk")
+             .agg(F.min_by("kept", "ord").alias("kept"), F.max_by("repl", "ord").alias("repl"))
+             .select(KEY, "chunk", F.first("kept").over(by_key).alias("first_kept"),
+                     F.lag("repl").over(by_key).alias("carry")))
+    in_chunk = Window.partitionBy(KEY, "chunk").orderBy("ord")
+    return (rows.join(carry, [KEY, "chunk"])
+            .withColumn("before", F.coalesce(F.lag("repl").over(in_chunk), F.col("carry")))
+            .where(~F.col("repl").eqNullSafe(F.col("before")))
+            .select(KEY, "chunk", "ord", "valid_from", F.col("first_kept").alias("kept"), "repl"))
+
+
+def number_versions(opened: DataFrame) -> DataFrame:
+    """The stored columns of ``opened_versions`` with version, valid_from and valid_to."""
+    by_key = Window.partitionBy(KEY).orderBy("chunk")
+    chunks = (opened.groupBy(KEY, "chunk")
+              .agg(F.count(F.lit(1)).alias("n"), F.min_by("valid_from", "ord").alias("starts"))
+              .select(KEY, "chunk", F.lead("starts").over(by_key).alias("next_starts"),
+                      (F.sum("n").over(by_key) - F.col("n")).alias("earlier")))
+    in_chunk = Window.partitionBy(KEY, "chunk").orderBy("ord")
+    numbered = opened.join(chunks, [KEY, "chunk"]).select(
+        KEY, "kept", "repl", (F.col("earlier") + F.row_number().over(in_chunk)).alias("version"), "valid_from",
+        F.coalesce(F.lead("valid_from").over(in_chunk), F.col("next_starts")).alias("valid_to"))
+    return numbered.selectExpr(*fold.stored_columns(), "version", "valid_from", "valid_to")

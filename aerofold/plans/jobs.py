@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aerofold.functions.classify import is_flown
 from aerofold.functions.timeutil import utc_lit
-from aerofold.operators import fold, ingest, keyed, metrics
+from aerofold.operators import fold, ingest, keyed, metrics, sequence
 from aerofold.plans import sqltext
 from aerofold.plans.state import upserted_table
 from aerofold.session import new_work_dir
@@ -85,6 +85,44 @@ def feed_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read_current(spark, location)
 
 
+def reprocess_quarantine(spark: SparkSession, messages: DataFrame, base: DataFrame, location: str) -> None:
+    """Write a stored table at ``location`` from ``base`` and the feed, with
+    repaired events in their place; the others stay in its quarantine."""
+    checked = ingest.with_reasons(ingest.classified_events(messages))
+    rejected_path = new_work_dir(spark, "rejected")
+    checked.where(F.size("reasons") > 0).write.parquet(rejected_path)
+    rejected = spark.read.parquet(rejected_path)
+    accepted = ingest.accepted_events(messages)
+    wanted = rejected.where("airline is null").select("flight_id").distinct()
+    known = fold.upsert(*(rows.join(wanted, "flight_id", "left_semi") for rows in (base, accepted)))
+    repaired, unrepaired = ingest.repair_events(rejected, known)
+    stored.ensure_table(spark, location, initial=base)
+    stored.apply_batch(spark, location, "feed", 0, fold.events_to_fold_rows(accepted.unionByName(repaired)), unrepaired)
+
+
+def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table rebuilt with the quarantined events that could be repaired."""
+    location = new_work_dir(spark, "flights")
+    reprocess_quarantine(spark, catalog.messages(spark, data_dir), catalog.base_table(spark, data_dir), location)
+    return stored.read_current(spark, location)
+
+
+def write_history(spark: SparkSession, accepted: DataFrame, base: DataFrame, location: str,
+                  bounds_from: DataFrame | None = None) -> DataFrame:
+    """Write every version of each stored row, with its period of validity, and read it back."""
+    opened_path = new_work_dir(spark, "versions")
+    sequence.opened_versions(accepted, base, bounds_from=bounds_from).write.parquet(opened_path)
+    sequence.number_versions(spark.read.parquet(opened_path)).write.parquet(location)
+    return spark.read.parquet(location)
+
+
+def flight_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions that the stored table goes through as the feed arrives."""
+    messages = catalog.messages(spark, data_dir)
+    return write_history(spark, ingest.accepted_events(messages), catalog.base_table(spark, data_dir),
+                         new_work_dir(spark, "history"), catalog.messages(spark, data_dir, balance=False))
+
+
 def base_path(data_dir: str) -> str:
     return os.path.abspath(catalog.table_path(data_dir, catalog.BASE))
 
@@ -230,6 +268,27 @@ DAILY_SNAPSHOT_SQL = sqltext.with_table(
 TABLE_HEALTH_SQL = sqltext.with_table(
     f"SELECT {_AS_OF} AS as_of, CAST(count(*) AS BIGINT) AS total_rows, 'OK' AS status FROM upserted")
 
+QUARANTINE_REPROCESS_SQL = f"""WITH {sqltext.parsed_ctes()},
+{sqltext.upsert_ctes()},
+repaired AS (
+  SELECT c.* EXCLUDE (reasons) REPLACE (coalesce(c.airline, u.airline) AS airline, coalesce(c.airport, c.origin) AS airport)
+  FROM checked c LEFT JOIN upserted u ON c.flight_id = u.flight_id
+  WHERE len(c.reasons) > 0 AND list_has_all(['airline_null', 'airport_null'], c.reasons)
+    AND coalesce(c.airline, u.airline) IS NOT NULL
+),
+together AS (SELECT * FROM accepted UNION ALL BY NAME SELECT * FROM repaired),
+{sqltext.upsert_ctes("together", name="rebuilt")}
+SELECT {_TABLE_COLS} FROM rebuilt"""
+_VERSION_COLS = ", ".join("flight_id" if c == "flight_id" else f"{'first_kept' if c in sqltext.KEPT else 'repl'}.{c} AS {c}"
+                          for c in sqltext.TABLE)
+FLIGHT_STATE_HISTORY_SQL = sqltext.with_table(
+    f"SELECT {_VERSION_COLS}, row_number() OVER v AS version, valid_from, lead(valid_from) OVER v AS valid_to FROM ("
+    "SELECT *, CASE WHEN ord > -9223372036854775808 THEN kept.created_at END AS valid_from, "
+    "first_value(kept) OVER w AS first_kept, lag(repl) OVER w AS before, row_number() OVER w AS place "
+    "FROM fold_rows_upserted WINDOW w AS (PARTITION BY flight_id ORDER BY ord)) "
+    "WHERE place = 1 OR repl IS DISTINCT FROM before WINDOW v AS (PARTITION BY flight_id ORDER BY ord)")
+QUARANTINE_REPROCESS_SQL = sqltext.naive_utc(QUARANTINE_REPROCESS_SQL, sqltext.TABLE_TIMES)
+FLIGHT_STATE_HISTORY_SQL = sqltext.naive_utc(FLIGHT_STATE_HISTORY_SQL, [*sqltext.TABLE_TIMES, "valid_from", "valid_to"])
 FEED_UPSERT_BATCH_SQL = sqltext.naive_utc(FEED_UPSERT_BATCH_SQL, sqltext.TABLE_TIMES)
 ENSURE_STATE_TABLE_SQL = sqltext.naive_utc(ENSURE_STATE_TABLE_SQL, sqltext.TABLE_TIMES)
 FLIGHTS_DELETE_SQL = sqltext.naive_utc(FLIGHTS_DELETE_SQL, sqltext.TABLE_TIMES)

@@ -71,6 +71,11 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.status_transitions(accepted(spark, data_dir), bounds_from=raw)
 
 
+def sql_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights missing from, extra in or different in the external SQL copy of the upserted table."""
+    return keyed.table_differences(upserted_table(spark, data_dir), catalog.read_table(spark, data_dir, catalog.SQL_COPY))
+
+
 def approx_total_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of current flights, without building the folded table.
 
@@ -139,6 +144,13 @@ KEY_REQUEST_REPLAY_SQL = (
     "(d.requested_at = r.requested_at AND d.request_id < r.request_id)))) AS found "
     "FROM flight_key_requests r LEFT JOIN flights_base b ON r.flight_id = b.flight_id")
 
+_COMPARED = [c for c in sqltext.TABLE if c not in ("id", "flight_id", "created_at")]
+_UNEQUAL = ", ".join(f"CASE WHEN t.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _COMPARED)
+SQL_COPY_AUDIT_SQL = sqltext.with_table(
+    "SELECT * FROM (SELECT coalesce(t.flight_id, s.flight_id) AS flight_id, CASE WHEN s.flight_id IS NULL THEN 'missing' "
+    "WHEN t.flight_id IS NULL THEN 'extra' ELSE 'differs' END AS finding, CASE WHEN s.flight_id IS NULL OR t.flight_id IS NULL "
+    f"THEN CAST([] AS VARCHAR[]) ELSE list_filter([{_UNEQUAL}], lambda x: x IS NOT NULL) END AS differences "
+    "FROM upserted t FULL JOIN sql_flights s ON t.flight_id = s.flight_id) WHERE finding <> 'differs' OR len(differences) > 0")
 UPSERTED_TABLE_SQL = sqltext.naive_utc(UPSERTED_TABLE_SQL, sqltext.TABLE_TIMES)
 FLIGHTS_CURRENT_STATE_SQL = sqltext.naive_utc(FLIGHTS_CURRENT_STATE_SQL, sqltext.TABLE_TIMES)
 FLIGHTS_STATE_BY_EVENT_TIME_SQL = sqltext.naive_utc(FLIGHTS_STATE_BY_EVENT_TIME_SQL, sqltext.TABLE_TIMES)

@@ -19,6 +19,7 @@ MESSAGES = "flight_messages"
 BASE = "flights_base"
 INSERTS = "flight_inserts"
 KEY_REQUESTS = "flight_key_requests"
+SQL_COPY = "sql_flights"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,7 +31,8 @@ def _nullable(schema: T.StructType) -> T.StructType:
 
 
 # Known schemas: reading with them skips schema inference from file footers.
-SCHEMAS = {MESSAGES: MESSAGE_SCHEMA, BASE: TABLE_SCHEMA, INSERTS: INSERT_SCHEMA, KEY_REQUESTS: KEY_REQUEST_SCHEMA}
+SCHEMAS = {MESSAGES: MESSAGE_SCHEMA, BASE: TABLE_SCHEMA, INSERTS: INSERT_SCHEMA, KEY_REQUESTS: KEY_REQUEST_SCHEMA,
+           SQL_COPY: TABLE_SCHEMA}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

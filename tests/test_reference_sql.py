@@ -64,6 +64,9 @@ QUERIES = {
     "ensure_state_table": (jobs.ensure_state_table, jobs.ENSURE_STATE_TABLE_SQL),
     "flights_delete": (jobs.flights_delete, jobs.FLIGHTS_DELETE_SQL),
     "daily_snapshot": (jobs.daily_snapshot, jobs.DAILY_SNAPSHOT_SQL),
+    "quarantine_reprocess": (jobs.quarantine_reprocess, jobs.QUARANTINE_REPROCESS_SQL),
+    "flight_state_history": (jobs.flight_state_history, jobs.FLIGHT_STATE_HISTORY_SQL),
+    "sql_copy_audit": (state.sql_copy_audit, state.SQL_COPY_AUDIT_SQL),
     "table_health": (jobs.table_health, jobs.TABLE_HEALTH_SQL),
 }
 
@@ -88,7 +91,7 @@ def canon(rows):
 def duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("flight_messages", "flights_base", "flight_inserts", "flight_key_requests"):
+    for name in ("flight_messages", "flights_base", "flight_inserts", "flight_key_requests", "sql_flights"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}.parquet')")
     return con
 

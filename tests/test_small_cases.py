@@ -251,6 +251,14 @@ def test_hot_key_scans_across_many_chunks(spark):
     assert trans == want_trans
 
 
+def test_chunks_of_a_partitioned_log_stay_small(spark):
+    # Three log partitions, each with 1,000 offsets, lie 2^40 positions apart.
+    rows = spark.range(3000).select((F.expr("id div 1000") * 2**40 + F.col("id") % 1000).cast("bigint").alias("seq"))
+    lo, width = sequence.chunk_width(rows, rows_per_chunk=50, min_chunks=1)
+    sizes = [r["count"] for r in sequence.with_chunk(rows, lo, width).groupBy("chunk").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 50
+
+
 def test_trend_defaults_to_last_six_hours(spark):
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(i, f"F{i}", f"F{i}", "x", "LIS", "OSL", "LIS", None, None, None, None, "DELAYED", 10 * i,
