@@ -9,7 +9,7 @@ marks the answer as unreliable.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +19,7 @@ from aerofold.llm.tables import fold_of, read
 
 SAMPLE_DOCUMENTS = 300    # learned from per language
 SAMPLE_BYTES = 300 << 10  # of dictionary per language
+FOREIGN = 16              # pieces of another language that a dictionary is tried on
 BLOCK_BYTES = 16 << 10    # compressed at a time, so that a long text does not outgrow the dictionary
 NARROW = 0.01             # least lead of a reliable answer, as a share of the second size
 UNKNOWN = "und"
@@ -48,27 +49,59 @@ def learn(docs: DataFrame) -> dict[str, bytes]:
     lines: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
         lines.setdefault(row["lang"], []).extend(filter(None, map(_letters, row["text"].splitlines())))
+    lines = {name: own for name, own in lines.items() if own}
     for _ in range(3):
         lines = _own_lines(lines)
-    sample = {name: b" ".join(own) for name, own in lines.items()}
-    # A longer dictionary would win texts of any language.
-    size = min(map(len, sample.values()), default=0)
-    return {name: own[:size] for name, own in sample.items()}
+    return {name: b" ".join(own) for name, own in lines.items()}
 
 
 def _own_lines(lines: dict[str, list[bytes]]) -> dict[str, list[bytes]]:
     """The lines that their own language compresses best, each half judged by the other half."""
-    import zstandard as zstd
-
+    names = list(lines)
     halves = []
     for half in (0, 1):
-        packers = {n: _packer(zstd, b" ".join(own[1 - half::2])) for n, own in lines.items()}
-        halves.append({n: [x for x in own[half::2] if len(packers[n].compress(x)) <= min(len(p.compress(x)) for p in packers.values())]
-                       for n, own in lines.items()})
+        sizes = _sizer([b" ".join(lines[n][1 - half::2]) for n in names])
+        halves.append({n: [x for x in lines[n][half::2] if (found := sizes(x))[i] <= min(found)] for i, n in enumerate(names)})
     # A language that would lose everything keeps its sample.
     return {n: halves[0][n] + halves[1][n] or own for n, own in lines.items()}
 
 
+def _sizer(samples: list[bytes]) -> Callable[[bytes], list[float]]:
+    """A function that gives a text's compressed size with each sample as dictionary.
+
+    A long dictionary also helps texts of other languages.  So each size is
+    divided by what its dictionary leaves of other languages' text of about that
+    length, and samples of any lengths can be compared.
+    """
+    import zstandard as zstd
+
+    packers = [_packer(zstd, s) for s in samples]
+    plain = _packer(zstd, b"")
+    left = [[1.0] * len(samples)]  # by the bits of a text's length
+    for bits in range(1, BLOCK_BYTES.bit_length() + 1):
+        size = 3 << bits >> 2
+        long = [i for i, s in enumerate(samples) if len(s) >= size]
+        pieces = {i: [samples[i][k * (len(samples[i]) - size) // FOREIGN:][:size] for k in range(FOREIGN)] for i in long}
+        bare = {i: [len(plain.compress(x)) for x in pieces[i]] for i in long}
+        now = []
+        for own, packer in enumerate(packers):
+            others = [i for i in long if i != own]
+            # Many languages share the pieces.
+            shares = [len(packer.compress(pieces[i][k])) / bare[i][k] for i in others for k in range(0, FOREIGN, max(1, len(others) // 4))]
+            now.append(sum(shares) / len(shares) if shares else left[-1][own])
+        left.append(now)
+
+    def sizes(text: bytes) -> list[float]:
+        total = [0.0] * len(packers)
+        for low in range(0, len(text), BLOCK_BYTES):
+            block = text[low:low + BLOCK_BYTES]
+            for i, (packer, rest) in enumerate(zip(packers, left[len(block).bit_length()])):
+                total[i] += len(packer.compress(block)) / rest
+        return total
+
+    return sizes
+
+
 def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """``doc_id, lang_pred, score, reliable`` of every row of ``doc_id, text``.
 
@@ -77,17 +110,14 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     letter is ``und`` with score 0, and so is every text if nothing was learned.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zstandard as zstd
-
         names = sorted(dictionaries)
-        packers = [_packer(zstd, dictionaries[n]) for n in names]
+        sizer = _sizer([dictionaries[n] for n in names])
 
         def judge(text: str | None) -> tuple[str, float]:
             data = _letters(text or "")
             if not names or not data:
                 return UNKNOWN, 0.0
-            blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-            sizes = sorted((sum(len(p.compress(b)) for b in blocks), n) for p, n in zip(packers, names))
+            sizes = sorted(zip(sizer(data), names))
             return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
         for batch in batches:

@@ -234,3 +234,13 @@ def test_language_of_held_out_documents(spark, nothing):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ?!")], "doc_id long, text string")
     assert {r.lang_pred for r in language.identify(odd, learned).collect()} == {"und"}
     assert language.learn(nothing.withColumn("lang", F.lit("x"))) == {}
+
+
+def test_language_with_little_text_leaves_the_others_alone(spark):
+    words = {"aa": WORDS[:150], "bb": WORDS[100:250]}
+    rows = [(i, " ".join(rnd.choices(words[lang], k=40)), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
+    table = spark.createDataFrame(rows + [(1001, "5 q", "a0")], "doc_id long, text string, lang string")
+    learned = language.learn(table.where("doc_id % 5 > 0"))
+    assert len(learned["aa"]) > 10_000 and len(learned["bb"]) > 10_000
+    got = language.identify(table.where("doc_id % 5 = 0 and doc_id < 1000"), learned).collect()
+    assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in got)
