@@ -12,13 +12,15 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofold.llm.tables import fold_of, read
 
-SAMPLE_DOCUMENTS = 300    # learned from per language
 SAMPLE_BYTES = 300 << 10  # of dictionary per language
+LEAST_SHARE = 1 << 10     # bytes that a longer text gives at least
+PIECES = 4                # that a part of a text is made of
+CHANCES = 1 << 40         # values of the hash that chooses texts
 FOREIGN = 16              # pieces of another language that a dictionary is tried on
 BLOCK_BYTES = 16 << 10    # compressed at a time, so that a long text does not outgrow the dictionary
 NARROW = 0.01             # least lead of a reliable answer, as a share of the second size
@@ -31,23 +33,54 @@ def _letters(text: str) -> bytes:
     return _OTHER.sub(" ", text.lower()).strip().encode()
 
 
+def _share(sizes: list[tuple[int, int, int]]) -> int:
+    """Bytes that each text may give so that all together fill SAMPLE_BYTES.
+
+    ``sizes`` tells of every class of texts the bits of their size, their number and their bytes.
+    """
+    small, large = 0, sum(n for _, n, _ in sizes)
+    if sum(size for _, _, size in sizes) <= SAMPLE_BYTES:
+        return SAMPLE_BYTES
+    share = 0
+    for _, n, size in sorted(sizes):
+        # Smaller texts give all they have, the rest an equal part of what that leaves.
+        share = max(share, (SAMPLE_BYTES - small) // large)
+        small, large = small + size, large - n
+    return share
+
+
 def learn(docs: DataFrame) -> dict[str, bytes]:
-    """Sample text by language, from at most SAMPLE_DOCUMENTS documents each.
+    """Sample text by language, about SAMPLE_BYTES each or all that there is.
 
+    A language with many texts is learned from a share of them, one with few
+    from longer parts of each; a part is made of pieces spread over the text.
     Rows without a text, a language or any letter teach nothing.  The sample is
-    fixed by the documents' ids, so equal tables teach alike.  Lines that
+    fixed by the documents themselves, so equal tables teach alike.  Lines that
     another language's sample explains better, such as quotes, are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    size = F.octet_length("text")
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # Rank ids alone; texts are fetched only for the few that are chosen.
-    chosen = [r[0] for r in usable.select("lang", "doc_id", F.row_number().over(order).alias("nth"))
-              .where(F.col("nth") <= SAMPLE_DOCUMENTS).select("doc_id").distinct().collect()]
-    share = SAMPLE_BYTES // SAMPLE_DOCUMENTS
-    rows = usable.where(F.col("doc_id").isin(chosen)).select(
-        "lang", F.substring("text", 1, share).alias("text"), "doc_id").collect()
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(CHANCES))
+    sizes: dict[str, list] = {}
+    for row in usable.groupBy("lang", F.length(F.bin(size)).alias("bits")).agg(
+            F.count("*").alias("n"), F.sum(size).alias("size"), F.min(chance).alias("first")).collect():
+        sizes.setdefault(row["lang"], []).append(row)
+    if not sizes:
+        return {}
+    plan = []
+    for name, rows in sizes.items():
+        short = sum(min(r["size"], r["n"] * LEAST_SHARE) for r in rows)
+        share = max(LEAST_SHARE, _share([(r["bits"], r["n"], r["size"]) for r in rows]))
+        # At least one text is taken, also where all are copies.
+        plan.append((name, share, max(CHANCES * SAMPLE_BYTES // short, min(r["first"] for r in rows) + 1)))
+    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, "lang string, share long, below long"))
+    wide = F.floor(F.length("text") * F.col("share") / size / PIECES).cast("int")  # of a piece, in characters
+    piece = lambda i: F.substring("text", (i * (F.length("text") - wide) / (PIECES - 1)).cast("int") + 1, wide)
+    part = F.when(size <= F.col("share"), F.col("text")).otherwise(
+        F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), piece), "\n"))
+    rows = usable.join(plan, "lang").where(chance < F.col("below")).select("lang", "doc_id", part.alias("text")).distinct().collect()
     lines: dict[str, list[bytes]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
+    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"], r["text"])):
         lines.setdefault(row["lang"], []).extend(filter(None, map(_letters, row["text"].splitlines())))
     lines = {name: own for name, own in lines.items() if own}
     for _ in range(3):

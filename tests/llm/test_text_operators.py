@@ -244,3 +244,17 @@ def test_language_with_little_text_leaves_the_others_alone(spark):
     assert len(learned["aa"]) > 10_000 and len(learned["bb"]) > 10_000
     got = language.identify(table.where("doc_id % 5 = 0 and doc_id < 1000"), learned).collect()
     assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in got)
+
+
+def test_few_long_texts_fill_the_sample(spark):
+    # Made up for the test: every text opens with the same long header.
+    header = " ".join(f"head{chr(97 + i % 26)}" for i in range(400))
+    rows = [(i, header + "\n" + "\n".join(" ".join(rnd.choices(WORDS, k=12)) for _ in range(1500)), "aa") for i in range(10)]
+    learned = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["aa"]
+    assert 0.8 * language.SAMPLE_BYTES < len(learned) <= 1.1 * language.SAMPLE_BYTES
+    assert learned.count(b"head") < len(learned) / 50
+
+
+def test_many_short_texts_fill_the_sample(spark):
+    table = spark.range(40_000).selectExpr("id as doc_id", "translate(cast(id + 100000 as string), '0123456789', 'abcdefghij') || ' word' as text", "'aa' as lang")
+    assert 0.8 * language.SAMPLE_BYTES < len(language.learn(table)["aa"]) <= 1.2 * language.SAMPLE_BYTES
