@@ -37,15 +37,17 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navigation|navbar|menu|breadcrumbs?|"
     r"sidebar|aside|footer|header|masthead|cookies?|consent|notice|newsletter|subscribe|popup|modal|comments?|"
     r"disqus|replies|related|share|sharing|social|widget|pagination)(?:$|[\s_-])", re.I)
+WRAPPED = 0.8  # of the unlinked text is in a wrapper; a long advert or thread of readers has less
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert menu menubar".split())
 _SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "hidden", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "hidden", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, hidden: bool):
+    def __init__(self, tag: str, parent: Node | None, hidden: bool, named: bool = False):
         self.tag, self.parent, self.hidden = tag, parent, hidden
+        self.named = named  # as furniture, by its class or id
         self.children: list[Node | str] = []  # in page order, texts as strings
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -72,9 +74,8 @@ class Tree(HTMLParser):
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
         hidden = (self.at.hidden or tag in HIDDEN or (tag == "header" and not self.open.get("article"))
-                  or "hidden" in named or (named.get("role") or "").lower() in FURNITURE_ROLES
-                  or (tag not in ("article", "main") and bool(FURNITURE.search(names))))
-        node = Node(tag, self.at, hidden)
+                  or "hidden" in named or (named.get("role") or "").lower() in FURNITURE_ROLES)
+        node = Node(tag, self.at, hidden, tag not in ("article", "main") and bool(FURNITURE.search(names)))
         self.at.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -104,6 +105,37 @@ class Tree(HTMLParser):
                 self.at = self.at.parent
 
 
+def _hide_furniture(tree: Tree) -> None:
+    """Hide what its class or id calls furniture, unless it is a wrapper of the article.
+
+    A wrapper holds the greatest <article> or <main>, or nearly all unlinked text
+    of that element, or of the page if there is none.
+    """
+    if not any(node.named for node in tree.nodes):
+        return
+    whole, own = {}, {}  # unlinked characters with and without furniture inside
+    for node in reversed(tree.nodes):
+        if node.hidden or node.tag == "a":
+            continue
+        chars = sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        inside = [c for c in node.children if c in whole]
+        whole[node] = chars + sum(whole[c] for c in inside)
+        own[node] = chars + sum(own[c] for c in inside if not c.named)
+    article = max((n for n in tree.nodes if n.tag in ("article", "main") and whole.get(n)),
+                  key=lambda n: (own[n], whole[n]), default=tree.root)
+    around, node = set(), article
+    while node:
+        around.add(node)
+        node = node.parent
+    within = {article}
+    for node in tree.nodes[1:]:
+        if node.parent in within:
+            within.add(node)
+        if node.named and node not in around:
+            node.hidden |= node not in within or whole.get(node, 0) <= WRAPPED * whole[article]
+        node.hidden |= node.parent.hidden
+
+
 def _weigh(tree: Tree) -> None:
     """Composite text density of each node, and the sum over its children."""
     for node in reversed(tree.nodes):
@@ -167,6 +199,7 @@ def _linked(node: Node, threshold: float) -> bool:
 def main_text(html: str | None) -> str:
     """The article's blocks joined by an empty line; the empty string if the page has no text."""
     tree = Tree(html or "")
+    _hide_furniture(tree)
     _weigh(tree)
     best = max((n for n in tree.nodes if not n.hidden), key=lambda n: n.total)
     # The article is the nearest container that the markup itself calls so.

@@ -29,6 +29,19 @@ def test_article_without_furniture(spark):
     assert got == {k: (t, len(t)) for k, t in texts.items()}
 
 
+@pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', 'class="page has-sidebar"', 'id="main-header-share"'])
+def test_wrapper_named_like_furniture_keeps_the_article(wrapper):
+    text = "A text that goes on for a while, as articles do. " * 4
+    body = (f'<{{0}}><h1>Title</h1><p>{text}</p><p>{text}</p></{{0}}><div class="sidebar"><p>Popular today</p></div>'
+            f'<div class="comments"><p>{text}</p></div>')
+    want = "\n\n".join(["Title", text.strip(), text.strip()])
+    for tag in ("article", "main", "div"):
+        assert html.main_text(f"<body><div {wrapper}>{body.format(tag)}</div></body>") == want
+    # Furniture stays hidden, however long, beside an article.
+    assert html.main_text(f'<body><article><p>Short.</p></article><div class="sidebar"><p>{text}</p></div></body>') == "Short."
+    assert html.main_text(f'<article><div {wrapper}><p>{text}</p></div></article>') == text.strip()
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 12)).round(3)
