@@ -2,9 +2,10 @@
 
 Every node of a page's tree gets a density: its characters per tag, lowered
 where many of them stand in links.  A node's children's densities add up to
-its density sum.  The subtree with the greatest sum holds the article; the least
-density on the way from it up to the body is the threshold below which blocks
-next to the article text are left out.  Page furniture that markup names as
+its density sum.  The subtree with the greatest sum holds the article, or a part
+of it; the least density on the way from it up to the body is the threshold that
+blocks elsewhere must reach to be further parts.  Where markup itself names an
+article, that is the whole text.  Page furniture that markup names as
 such (navigation, adverts, forms, reader comments and the like) is never text.
 """
 
@@ -28,6 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd
                    "strong sub sup time tt u var wbr br".split())
 GROUPS = frozenset("ul ol dl table div section".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+RUNNING = HEADINGS | INLINE | {"p", "blockquote", "pre", "figure"}  # text that stands among its like
 # Opening one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("p div ul ol dl table section article aside header footer nav form blockquote pre hr main "
                            "figure address fieldset".split()) | HEADINGS
@@ -196,6 +198,41 @@ def _linked(node: Node, threshold: float) -> bool:
     return node.tag in GROUPS and node.density < threshold and node.link_chars > 0.8 * node.chars
 
 
+def _drop_others(tree: Tree, best: Node, threshold: float) -> None:
+    """Leave only the parts of the article in the tree: ``best`` and every block as dense as the threshold.
+
+    Headings before a part, blocks between two parts, and the running text
+    around a part that is running text itself belong to them.
+    """
+    plain = lambda n: (n.chars - n.link_chars) / (n.tags + 1)
+    least = plain(best)
+    holding, node = set(), best.parent
+    while node:
+        holding.add(node)
+        node = node.parent
+    whole = {best}
+    for node in tree.nodes:
+        if not node.hidden and node not in holding and node.chars and (
+                node.parent in whole or node.density >= threshold or plain(node) >= least):
+            whole.add(node)
+    for node in reversed(tree.nodes):
+        if node.parent and (node in whole or node in holding):
+            holding.add(node.parent)
+    for node in holding - whole:
+        blocks = [c for c in node.children if not (c.hidden if isinstance(c, Node) else c.isspace())]
+        part = [len(c) >= least if isinstance(c, str) else c in whole or c in holding for c in blocks]
+        running = [isinstance(c, str) or c.tag in RUNNING for c in blocks]
+        first, last = part.index(True), len(part) - part[::-1].index(True)
+        while first and isinstance(blocks[first - 1], Node) and blocks[first - 1].tag in HEADINGS:
+            first -= 1
+        if any(p and r for p, r in zip(part, running)):
+            kept = [c for i, c in enumerate(blocks) if running[i] or first <= i < last]
+        else:
+            kept = blocks[first:last]
+        others = {id(c) for c in blocks} - {id(c) for c in kept}
+        node.children = [c for c in node.children if id(c) not in others]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by an empty line; the empty string if the page has no text."""
     tree = Tree(html or "")
@@ -213,6 +250,9 @@ def main_text(html: str | None) -> str:
     # A lone paragraph has the greatest sum when its siblings are few; take them in.
     while best.parent and (best.tag in INLINE or best.tag in HEADINGS or best.tag == "p"):
         best = best.parent
+    if best.tag not in ("article", "main"):
+        _drop_others(tree, best, threshold)
+        best = tree.root
     return "\n\n".join(_blocks(best, threshold))
 
 

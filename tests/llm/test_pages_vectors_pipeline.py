@@ -42,6 +42,21 @@ def test_wrapper_named_like_furniture_keeps_the_article(wrapper):
     assert html.main_text(f'<article><div {wrapper}><p>{text}</p></div></article>') == text.strip()
 
 
+def test_all_parts_of_a_page_without_article():
+    long = ("A text that goes on for a while, as articles do. " * 7)[:300].strip()
+    menu = "<div><a href=/a>One</a> <a href=/b>Two</a> <a href=/c>Three</a></div>"
+    for n in (2, 3):
+        parts = [[f"Part {i}", *(f"{i}{k} {long}" for k in range(4))] for i in range(n)]
+        sections = "".join(f"<div><h2>{h}</h2>{''.join(f'<p>{p}</p>' for p in ps)}</div>" for h, *ps in parts)
+        want = "\n\n".join(x for part in parts for x in part)
+        for page in (f"<body>{menu}<div>{sections}</div></body>", f"<body>{menu}{sections}{menu}</body>"):
+            assert html.main_text(page) == want
+    items = [f"{i} {long[:98]}".strip() for i in range(10)]
+    listed = "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    page = f"<body>{menu}<div><h1>Title</h1><p>1 {long}</p><p>2 {long}</p>{listed}<p>The end.</p></div></body>"
+    assert html.main_text(page) == "\n\n".join(["Title", f"1 {long}", f"2 {long}", *items, "The end."])
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 12)).round(3)
