@@ -73,20 +73,22 @@ def _mod97(account: Column) -> Column:
 def _placed(kind: Kind, found: Column, gaps: Column) -> Column:
     """Spans from the matches and the texts between them, in order."""
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
+    last = lambda part: F.substring(part, -CONTEXT_CHARS, CONTEXT_CHARS)
 
     def place(state: Column, i: Column) -> Column:
         value, gap = found[i], gaps[i]
         start = state["at"] + F.length(gap)
         end = start + F.length(value)
-        near = F.lower(F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
+        near = F.lower(last(F.concat(state["before"], last(gap)))).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
         kept = kind.confirmed(value) & (score >= THRESHOLD)
-        return F.struct(end.alias("at"), F.when(kept, F.concat(state["spans"], F.array(span)))
+        before = last(F.concat(state["before"], last(gap), last(value)))
+        return F.struct(end.alias("at"), before.alias("before"), F.when(kept, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
     placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1),
-                         F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda s: s["spans"])
+                         F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("spans")), place, lambda s: s["spans"])
     return F.when(F.size(found) > 0, placed).otherwise(empty)
 
 

@@ -183,6 +183,13 @@ def test_personal_data_equals_plain_patterns(spark):
     assert added == {("iban", "GB82 WEST 1234 5698 7654 32"), ("national_phone", "212 555-0147")}
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    # Numbers made up for the test.
+    text = "Phone: 212-555-0100, 212-555-0199" + " and so on" * 5 + " 212-555-0123"
+    rows = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    assert pii.mask(rows).first().text == "Phone: [NATIONAL_PHONE], [NATIONAL_PHONE]" + " and so on" * 5 + " 212-555-0123"
+
+
 def test_masking_keeps_the_rest(spark, docs):
     rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate(PERSONAL)], "doc_id int, text string, n_chars int")
     out = {r.doc_id: r for r in pii.mask(rows).collect()}
