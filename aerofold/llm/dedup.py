@@ -188,9 +188,12 @@ def _stray_links(placed: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     Buckets with the same members are compared once.  Each side of a bucket is
     dealt into blocks, and every pair of blocks is one small group.
     """
+    # Sums, because an exclusive-or would cancel repeated rows; halves, because whole hashes would overflow.
+    code = F.xxhash64("rep")
+    same = F.struct(F.sum(F.shiftright(code, 32)).alias("high"), F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("low"))
     buckets = placed.groupBy("band").agg(
         F.min("component").alias("main"), F.max("component").alias("other"), F.sum("n_shingles").alias("total"),
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("rep")).alias("same")).where("main <> other")
+        F.count("*").alias("members"), same.alias("same")).where("main <> other")
     buckets = buckets.groupBy("members", "same", "total", "main").agg(F.min("band").alias("band"))
     mixed = stored(placed.join(buckets.select("band", "main", "total"), "band"), "mixed")
     strays = mixed.where("component <> main")

@@ -135,6 +135,15 @@ def test_large_group_of_borderline_copies_in_small_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
 
+def test_buckets_of_repeated_rows_stay_apart(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = {0: words, 10: words[:-1] + ["x"], 20: words[:-1] + ["y"]}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] * 2, "doc_id long, text string")
+    placed = [(band, rep, 59, rep) for band, other in ((1, 10), (2, 20)) for rep in (0, other)] * 2
+    links = dedup._stray_links(spark.createDataFrame(placed, "band long, rep long, n_shingles long, component long"), rows, 2)
+    assert {(r.a, r.b) for r in links.collect()} == {(10, 0), (20, 0)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(129, 50), (7, 7)]
     rnd.shuffle(links)
