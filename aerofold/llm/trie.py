@@ -22,10 +22,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerofold.llm.tables import WORD, read, stored
+from aerofold.llm.tables import WORD, stored
 from aerofold.llm.turns import with_place
 
 SHARD_PATHS = 50_000
@@ -48,19 +48,6 @@ def dialogues(conversations: DataFrame) -> DataFrame:
     return rows.groupBy("conv_id").agg(turns.alias("turns"))
 
 
-def with_shared_heads(talks: DataFrame, every: int = 20, longest: int = 3) -> DataFrame:
-    """Replace the first turns of each dialogue by those of the one whose id is the next lower multiple of ``every``.
-
-    The number of turns, up to ``longest``, comes from the crc32 of the id.
-    """
-    heads = talks.where(F.col("conv_id") % every == 0).select(
-        F.col("conv_id").alias("head_id"), F.slice("turns", 1, longest).alias("head"))
-    n = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % (longest + 1)).cast("int")
-    head = F.slice(F.coalesce("head", F.slice("turns", 1, 0)), F.lit(1), n)
-    return (talks.join(heads, talks.conv_id - F.pmod(talks.conv_id, F.lit(every)) == heads.head_id, "left")
-            .select("conv_id", F.concat(head, F.slice("turns", n + 1, F.size("turns"))).alias("turns")))
-
-
 def _digest_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """SHA-256 of the comma-joined ids of each path from its sorted blocks."""
     path, digest = None, None
@@ -284,8 +271,3 @@ def prefix_nodes(talks: DataFrame, shard_paths: int = SHARD_PATHS) -> DataFrame:
         "parent_conv_id", F.coalesce("parent_conv_id", "top_id"))
     columns = ["conv_id", "depth", "parent_conv_id", *FIGURES, F.coalesce("ends_sha256", F.lit(NO_IDS)).alias("ends_sha256")]
     return upper.select(columns).union(lower.select(columns))
-
-
-def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trie of all conversations after each group of twenty ids is given common first turns."""
-    return prefix_nodes(with_shared_heads(stored(dialogues(read(spark, data_dir, "conversations")), "turns")))

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import re
-import zlib
 
 import numpy as np
 import pytest
@@ -15,22 +13,17 @@ from aerofold.llm import trie
 SCHEMA = "conv_id long, turn long, role string, text string, turns string"
 
 
-def rebuilt(rows):
+def dialogues(rows):
     talks: dict = {}
     for conv, turn, role, text, *_ in rows:
         talks.setdefault(conv, []).append((turn is not None, turn or 0, role or "", text or ""))
-    talks = {c: [t[2:] for t in sorted(rows)] for c, rows in talks.items()}
-    out = {}
-    for c, turns in talks.items():
-        h = zlib.crc32(str(c).encode()) % 4
-        out[c] = talks.get(c - c % 20, [])[:h] + turns[h:]
-    return out
+    return {c: [t[2:] for t in sorted(rows)] for c, rows in talks.items()}
 
 
 def model(rows):
     """conv_id, depth, parent, members, children, leaves, saved tokens and digest of every node."""
     members: dict = {}
-    for c, turns in rebuilt(rows).items():
+    for c, turns in dialogues(rows).items():
         for d in range(len(turns) + 1):
             members.setdefault(tuple(turns[:d]), []).append((c, len(turns)))
     below = {p: [q for q in members if q[:len(p)] == p] for p in members}
@@ -49,7 +42,7 @@ def found(nodes):
 
 def nodes_of(spark, rows, **options):
     table = spark.createDataFrame([(*r, "extra") for r in rows], SCHEMA)
-    return trie.prefix_nodes(trie.with_shared_heads(trie.dialogues(table)), **options)
+    return trie.prefix_nodes(trie.dialogues(table), **options)
 
 
 @pytest.mark.parametrize("shard_paths", [3, 50_000])
@@ -69,12 +62,6 @@ def test_a_long_conversation_and_no_conversations(spark):
     assert nodes_of(spark, []).count() == 0
 
 
-def test_registered_query_covers_the_odd_table(spark, data_root):
-    folder = os.path.join(data_root, "odd")
-    rows = [tuple(r) for r in spark.read.parquet(f"{folder}/conversations.parquet").select("conv_id", "turn", "role", "text").collect()]
-    assert found(trie.shared_beginnings(spark, folder)) == model(rows)
-
-
 def test_packed_arrays_hold_every_sequence_and_nothing_else():
     sequences = sorted({tuple(s) for s in np.random.default_rng(1).integers(0, 4, (60, 5)).tolist()} | {(0,), (0, 1), ()})
     lengths = np.array([len(s) for s in sequences])
