@@ -6,6 +6,8 @@ code generation on the executors and never fail on bad input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,9 +18,10 @@ from aerofold.schema import EVENT_SCHEMA
 # only standard JSON and ISO-8601 date-times are accepted.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false",
                 "allowNonNumericNumbers": "false",
-                "timestampFormat": "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSSSSS][XXX]"}
-# A body is parsed inside a list that must end right after it.
-ENVELOPE = T.StructType([T.StructField("bodies", T.ArrayType(EVENT_SCHEMA)), T.StructField("end", T.IntegerType())])
+                "timestampFormat": "".join(f"[yyyy-MM-dd'{separator}'HH:mm:ss[.SSSSSSSSS][XXX]]" for separator in "T ")}
+# A body is parsed in a list whose name and last item no body can hold, so it cannot end the list itself.
+MARK = uuid.uuid4().hex
+ENVELOPE = T.StructType([T.StructField(MARK, T.ArrayType(EVENT_SCHEMA))])
 
 
 def body_text(value: Column) -> Column:
@@ -35,9 +38,10 @@ def parse_envelope(text: Column) -> Column:
     case-sensitively and extra fields are ignored.  A JSON integer in a time
     field is epoch seconds; a number in a string field becomes its text.
     """
-    return F.from_json(F.concat(F.lit('{"bodies":['), text, F.lit('],"end":1}')), ENVELOPE, JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit(f'{{"{MARK}":['), text, F.lit(f',{{"flight_id":"{MARK}"}}]}}')), ENVELOPE, JSON_OPTIONS)
 
 
-def event_of(bodies: Column, end: Column) -> Column:
+def event_of(bodies: Column) -> Column:
     """The parsed event of an envelope; null unless the body was one JSON object."""
-    return F.when((end == 1) & (F.size(bodies) == 1), F.get(bodies, F.lit(0)))
+    whole = (F.size(bodies) == 2) & (F.get(bodies, F.lit(1))["flight_id"] == MARK)
+    return F.when(whole, F.get(bodies, F.lit(0)))

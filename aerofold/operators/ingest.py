@@ -26,8 +26,8 @@ def parse_bodies(messages: DataFrame, *keep: str) -> DataFrame:
     per row even when later filters read several fields.
     """
     return (messages
-            .select(*keep, F.inline(F.array(parse_envelope(body_text(F.col("msg_value"))))))
-            .select(*keep, event_of(F.col("bodies"), F.col("end")).alias("event")))
+            .select(*keep, F.inline(F.array(parse_envelope(body_text(F.col("msg_value"))))).alias("bodies"))
+            .select(*keep, event_of(F.col("bodies")).alias("event")))
 
 
 def parse_events(messages: DataFrame) -> DataFrame:

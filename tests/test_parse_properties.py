@@ -84,7 +84,8 @@ GOOD = '{"flight_id": "K1", "timestamp": "2026-04-14T10:00:00"}'
 
 
 @pytest.mark.parametrize("body", [GOOD + " xyz", GOOD + GOOD, GOOD + "," + GOOD, GOOD + "}", GOOD.replace('"', "'"), f"[{GOOD}]",
-                                  GOOD.replace('"K1"', '"K\n1"'), '{"delay_minutes": NaN}', "", "null", "7", GOOD[:-1]])
+                                  GOOD.replace('"K1"', '"K\n1"'), '{"delay_minutes": NaN}', "", "null", "7", GOOD[:-1],
+                                  GOOD + '],"end":1,"x":[', GOOD + '],"bodies":[' + GOOD])
 def test_only_one_json_object_is_an_event(spark, body):
     feed = spark.createDataFrame([(1, b"k", body.encode(), T0)], MESSAGE_SCHEMA)
     (row,) = ingest.parse_events(feed).collect()
@@ -94,7 +95,7 @@ def test_only_one_json_object_is_an_event(spark, body):
 
 
 @pytest.mark.parametrize("time", ["2026-04-14", "2026", "2026-04", "2026-4-1 1:2:3", "10:00:00", "2026-04-14T10:00:00 Europe/Paris",
-                                  "2026-04-14T10:00:00[UTC]", "T10:00:00"])
+                                  "2026-04-14T10:00:00[UTC]", "T10:00:00", "2026-04-1410:00:00", "2026-04-14T 10:00:00", "2026-04-14 T10:00:00", "Z", "+05:30", ".5"])
 def test_only_iso_date_times_are_times(spark, time):
     body = json.dumps({"flight_id": "K1", "timestamp": time}).encode()
     (row,) = ingest.parse_events(spark.createDataFrame([(1, b"k", body, T0)], MESSAGE_SCHEMA)).collect()
