@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofold.operators import fold
+from aerofold.schema import CANCELLED, MAJOR_DELAY
 
 KEY = "flight_id"
 
@@ -101,6 +102,27 @@ def status_transitions(accepted: DataFrame, rows_per_chunk: int = 200_000,
             .orderBy("from_status", "to_status"))
 
 
+def delay_alerts(accepted: DataFrame, before: DataFrame, rows_per_chunk: int = 200_000,
+                 bounds_from: DataFrame | None = None, min_chunks: int = 64) -> DataFrame:
+    """Accepted events that turn their flight to a major delay or a cancellation.
+
+    ``before`` holds each flight's ``delay_category`` before these events.  An
+    event in the category that its flight was in already raises no alert.
+    """
+    lo, width = chunk_width(bounds_from if bounds_from is not None else accepted.select("seq"),
+                            rows_per_chunk=rows_per_chunk, min_chunks=min_chunks)
+    events = with_chunk(accepted, lo, width)
+    last = (events.groupBy(KEY, "chunk").agg(F.max_by("delay_category", "seq").alias("category"))
+            .unionByName(before.select(KEY, F.lit(-1).cast("bigint").alias("chunk"), F.col("delay_category").alias("category"))))
+    carry = last.select(KEY, "chunk", F.lag("category").over(Window.partitionBy(KEY).orderBy("chunk")).alias("carry"))
+    in_chunk = Window.partitionBy(KEY, "chunk").orderBy("seq")
+    return (events.join(carry, [KEY, "chunk"])
+            .withColumn("previous_category", F.coalesce(F.lag("delay_category").over(in_chunk), "carry"))
+            .where(F.col("delay_category").isin(MAJOR_DELAY, CANCELLED) & ~F.col("delay_category").eqNullSafe(F.col("previous_category")))
+            .select("seq", KEY, "flight_number", "origin", "destination", "status", "delay_minutes", "timestamp", "delay_category",
+                    "previous_category"))
+
+
 def opened_versions(accepted: DataFrame, base: DataFrame, rows_per_chunk: int = 200_000,
                     bounds_from: DataFrame | None = None, min_chunks: int = 64) -> DataFrame:
     """Fold rows that open a version of their flight's stored row.

@@ -32,7 +32,7 @@ class RuleViolation(RuntimeError):
 
 
 def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
-               stream: str, batch_id: int, on_violation: str = "quarantine") -> dict:
+               stream: str, batch_id: int, on_violation: str = "quarantine", outputs=None) -> dict:
     """Parse, validate and classify a slice of the feed and apply it to the
     stored table at ``location`` as one all-or-nothing increment.
 
@@ -45,6 +45,8 @@ def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
     so every new slice needs a new id.  With ``on_violation="fail"`` a batch holding
     any rule-breaking event is not applied and the call raises instead, as a
     database with those constraints would reject the whole batch.
+    ``outputs(accepted_events)`` may give further tables by name, which are
+    committed with the increment.
     """
     read_obs, chk_obs, up_obs = Observation("read"), Observation("checked"), Observation("upserted")
     msgs = messages.observe(read_obs, F.count(F.lit(1)).alias("read"))
@@ -64,7 +66,10 @@ def apply_feed(spark: SparkSession, messages: DataFrame, location: str,
             return {"read": r.get("read", 0), "dropped": r.get("read", 0) - c.get("valid", 0),
                     "quarantined": c.get("quarantined", 0), "upserted_events": u.get("events", 0)}
 
-        done = stored.apply_batch(spark, location, stream, batch_id, rows, quarantine, counts)
+        if stored.batch_marker(spark, location, stream, batch_id) is not None:
+            return {"skipped": True}
+        more = outputs(events) if outputs else None
+        done = stored.apply_batch(spark, location, stream, batch_id, rows, quarantine, counts, more)
         return stored.batch_marker(spark, location, stream, batch_id)["counts"] if done else {"skipped": True}
     finally:
         checked.unpersist()

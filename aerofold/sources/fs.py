@@ -83,3 +83,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time, by which file streams order new files."""
+    fs, p = _fs_and_path(spark, path)
+    fs.setTimes(p, millis, -1)

@@ -8,6 +8,7 @@ Layout of a table location ``L``::
     L/batches/<stream>/<batch>/<attempt>/quarantine  its rule-breaking events
     L/_batches/<stream>/<batch>.json marks the one attempt that counts, with
                                      the batch's row counts
+    L/_deletes/                      deletions that operators asked for, if streamed
     L/stats/<id>/                    column statistics of a compacted version
 
 A location that holds a plain Parquet table (no ``_log``) is read as a table
@@ -115,6 +116,8 @@ def table_exists(spark: SparkSession, location: str) -> bool:
 
 
 VERSION_FILE_BYTES = 256 << 20  # of a sorted version's files, about
+MOST_INCREMENTS = 1000          # before a compaction is due whatever their size
+LEAST_TABLE_BYTES = 256 << 20   # a smaller table counts as this large
 
 
 def _read_paths(spark: SparkSession, location: str) -> list[str]:
@@ -308,6 +311,13 @@ def read_current(spark: SparkSession, location: str, through: dict[str, int] | N
     return fold_rows_to_table(merged_fold_rows(*read_fold_rows(spark, location, through)))
 
 
+def read_keys(spark: SparkSession, location: str, keys: DataFrame, through: dict[str, int] | None = None) -> DataFrame:
+    """Merged fold rows of the flights in ``keys`` only; the others are scanned, not moved."""
+    version, increments = read_fold_rows(spark, location, through)
+    rows = version if increments is None else version.unionByName(increments)
+    return merge_fold_rows(rows.join(keys.select(KEY).distinct(), KEY, "left_semi"))
+
+
 def batch_marker(spark: SparkSession, location: str, stream: str, batch_id: int) -> dict | None:
     text = fs.read_text(spark, os.path.join(_marker_dir(location, stream), f"{batch_id:012d}.json"))
     return json.loads(text) if text is not None else None
@@ -315,9 +325,12 @@ def batch_marker(spark: SparkSession, location: str, stream: str, batch_id: int)
 
 def apply_batch(spark: SparkSession, location: str, stream: str, batch_id: int,
                 fold_rows: DataFrame, quarantine: DataFrame | None = None,
-                counts=None) -> bool:
+                counts=None, outputs: dict[str, DataFrame] | None = None) -> bool:
     """Apply one batch increment all or nothing; False when it was applied before.
 
+    ``outputs`` are further tables made from the batch, by name, that appear
+    together with it (see :func:`read_output`).
+
     The increment is merged per key before it is written, so it holds one
     row per key it touches.  It becomes visible when its marker is created.
     """
@@ -330,25 +343,38 @@ def apply_batch(spark: SparkSession, location: str, stream: str, batch_id: int,
     flatten(merge_fold_rows(fold_rows)).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(os.path.join(bdir, "state"))
     if quarantine is not None:
         quarantine.write.mode("errorifexists").parquet(os.path.join(bdir, "quarantine"))
+    for name, rows in (outputs or {}).items():
+        rows.write.mode("errorifexists").parquet(os.path.join(bdir, name))
     rel = os.path.relpath(bdir, location)
     if callable(counts):
         counts = counts()
     counts = {**(counts or {}), "rows_written": written.get.get("rows", 0)}
     mark = {"state": os.path.join(rel, "state"), "attempt": attempt, "counts": counts}
-    if quarantine is not None:
-        mark["quarantine"] = os.path.join(rel, "quarantine")
+    mark.update({name: os.path.join(rel, name) for name in [*(["quarantine"] if quarantine is not None else []), *(outputs or {})]})
     fs.create_text(spark, marker, json.dumps(mark))
     return True
 
 
-def read_quarantine(spark: SparkSession, location: str) -> DataFrame | None:
-    """Rule-breaking events of every committed batch, each batch once."""
-    paths = [os.path.join(location, m["quarantine"])
+def read_output(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+    """A table that was written with the batches, each committed batch once; None if no batch has it."""
+    paths = [os.path.join(location, m[name])
              for marks in committed_batches(spark, location).values()
-             for m in marks.values() if "quarantine" in m]
+             for m in marks.values() if name in m]
     return spark.read.parquet(*paths) if paths else None
 
 
+def last_output(spark: SparkSession, location: str, name: str, stream: str, before: int) -> DataFrame | None:
+    """A table written by the last batch of ``stream`` before batch ``before``; None without such a batch."""
+    earlier = [b for b in committed_batch_ids(spark, location).get(stream, []) if b < before]
+    mark = batch_marker(spark, location, stream, earlier[-1]) if earlier else {}
+    return spark.read.parquet(os.path.join(location, mark[name])) if name in mark else None
+
+
+def read_quarantine(spark: SparkSession, location: str) -> DataFrame | None:
+    """Rule-breaking events of every committed batch, each batch once."""
+    return read_output(spark, location, "quarantine")
+
+
 def batch_counts(spark: SparkSession, location: str) -> list[dict]:
     """Row counts recorded per committed batch, in batch order."""
     out = []
@@ -405,6 +431,14 @@ def register_version(spark: SparkSession, location: str, table_name: str) -> Non
     spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
 
+def due_for_compaction(spark: SparkSession, location: str) -> bool:
+    """Whether the increments hold a tenth of the version's bytes, or are too many to list."""
+    version, *increments = _read_paths(spark, location) or [location]
+    if len(increments) >= MOST_INCREMENTS:
+        return True
+    return 10 * sum(fs.size(spark, p) for p in increments) > max(fs.size(spark, version), LEAST_TABLE_BYTES)
+
+
 def compact(spark: SparkSession, location: str, partitions: int | None = None,
             table_name: str | None = None) -> dict:
     """Fold the current version with its pending increments into a new version.

@@ -1,38 +1,44 @@
-"""Streaming queries over a data folder's feed.
+"""Replay a data folder's recorded feed through the streaming jobs.
 
-The feed table is one Parquet file, which a file stream reads as a single
-micro-batch.  To exercise many micro-batches these functions first lay the
-same rows out as a landing folder of several files cut by seq ranges (the
-staging step), then run the library's streaming jobs over that folder with
-one file per trigger.
+The recorded feed may be a single file, which a file stream reads as one
+micro-batch.  So it is first laid out as a landing folder of several files cut
+by arrival position, and then streamed one file per trigger.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import StreamingQueryException
 
 from aerofold.operators import ingest, metrics
-from aerofold.schema import MESSAGE_SCHEMA
+from aerofold.schema import KEY_REQUEST_SCHEMA, MESSAGE_SCHEMA
 from aerofold.plans import dashboard, jobs
 from aerofold.plans import ingest as ingest_plans
 from aerofold.plans import state as state_plans
 from aerofold.session import new_work_dir
-from aerofold.sources import catalog, stored
+from aerofold.sources import catalog, fs, stored
 from aerofold.streaming import pipeline
 
 FILES = 6
 TREND_RANGE = ("2026-04-14T18:00:00+00:00", "2026-04-15T00:00:00+00:00")
 
 
+def stage(rows: DataFrame, order: str, work: str, files: int = FILES) -> str:
+    """Write rows as ``files`` Parquet files of consecutive ranges of ``order``, to be streamed in that order."""
+    landing = os.path.join(work, f"landing-{order}")
+    rows.repartitionByRange(files, order).sortWithinPartitions(order).write.parquet(landing)
+    parts = [name for name in fs.list_files(rows.sparkSession, landing) if name.startswith("part-")]
+    for place, name in enumerate(sorted(parts)):
+        fs.set_modified(rows.sparkSession, os.path.join(landing, name), 1000 * (int(time.time()) - len(parts) + place))
+    return landing
+
+
 def stage_feed(spark: SparkSession, data_dir: str, work: str, files: int = FILES) -> str:
     """Write the feed as ``files`` Parquet files of consecutive seq ranges."""
-    landing = os.path.join(work, "landing")
-    (catalog.messages(spark, data_dir).repartitionByRange(files, "seq")
-     .sortWithinPartitions("seq").write.parquet(landing))
-    return landing
+    return stage(catalog.messages(spark, data_dir), "seq", work, files)
 
 
 class StopAfterApply(Exception):
@@ -58,30 +64,56 @@ def stream_upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read_current(spark, location)
 
 
-def stream_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the upsert stream, stopping it twice right after a batch was
-    applied and before its progress was committed, restarting each time from
-    the same checkpoint."""
-    work = new_work_dir(spark, "stream-restart")
-    landing = stage_feed(spark, data_dir, work)
-    location = os.path.join(work, "flights")
-    checkpoint = os.path.join(work, "ckpt")
-    base = jobs.base_path(data_dir)
-
-    for stop_at in (1, 3, None):
+def run_with_stops(start, stops: tuple = (1, 3)) -> None:
+    """Run ``start(after_apply)`` to its end, stopping it after each batch in ``stops`` was
+    applied but before its progress was committed, and restarting it from its checkpoint."""
+    for stop_at in (*stops, None):
         def after_apply(batch_id: int, counts: dict, stop_at=stop_at) -> None:
-            if stop_at is not None and batch_id == stop_at:
+            if batch_id == stop_at:
                 raise StopAfterApply(f"stopped after applying batch {batch_id}")
-        feed = pipeline.feed_stream(spark, landing, max_files_per_trigger=1)
-        query = pipeline.start_upsert_stream(feed, location, checkpoint, base=base, after_apply=after_apply)
         try:
-            query.awaitTermination()
+            start(after_apply).awaitTermination()
         except StreamingQueryException as exc:
             if stop_at is None or "stopped after applying batch" not in str(exc):
                 raise
+
+
+def stream_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the upsert stream, stopping it twice right after a batch was
+    applied and before its progress was committed, restarting each time from
+    the same checkpoint."""
+    work = new_work_dir(spark, "stream-restart")
+    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
+    run_with_stops(lambda after_apply: pipeline.start_upsert_stream(
+        pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
+        base=jobs.base_path(data_dir), after_apply=after_apply))
     return stored.read_current(spark, location)
 
 
+def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for flights that turn to a major delay or a cancellation, across two restarts."""
+    work = new_work_dir(spark, "stream-alerts")
+    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
+    run_with_stops(lambda after_apply: pipeline.start_alert_stream(
+        pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
+        base=jobs.base_path(data_dir), after_apply=after_apply))
+    return pipeline.read_alerts(spark, location)
+
+
+def stream_upsert_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table kept current from the feed and the operators' deletions, streamed side by side."""
+    work = new_work_dir(spark, "stream-deletes")
+    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
+    asked = stage(catalog.key_requests(spark, data_dir), "requested_at", work, files=3)
+    requests = spark.readStream.schema(KEY_REQUEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(asked)
+    deletes = pipeline.start_delete_stream(requests, location, os.path.join(work, "ckpt-deletes"))
+    run_with_stops(lambda after_apply: pipeline.start_logged_upsert_stream(
+        pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
+        base=jobs.base_path(data_dir), after_apply=after_apply))
+    pipeline.run_to_end(deletes)
+    return pipeline.read_undeleted(spark, location)
+
+
 def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the test-mode console preview for twenty seconds with its own
     checkpoint, then return the classified events of the staged feed (the

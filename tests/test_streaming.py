@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import os
 
+import model
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aerofold.operators import fold, ingest, metrics
 from aerofold.sources import catalog, stored
-from aerofold.streaming import pipeline
+from aerofold.streaming import pipeline, replay
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +118,56 @@ def test_upsert_stream_compacts_as_it_goes(spark, small_dir, scratch):
     assert len(stored.commits(spark, location)) == 3
     want = fold.upsert(base, ingest.accepted_events(catalog.messages(spark, small_dir)))
     assert rows(stored.read_current(spark, location)) == rows(want)
+
+
+@pytest.fixture(scope="module")
+def plain(small_dir):
+    """Accepted events, stored rows and requests of the small folder as plain Python rows."""
+    read = lambda name: model.rows_of(catalog.table_path(small_dir, name))
+    return model.Feed(read(catalog.MESSAGES)).accepted(), read(catalog.BASE), read(catalog.KEY_REQUESTS)
+
+
+def alerts_of(events, base):
+    category, out = {r["flight_id"]: r["delay_category"] for r in base}, {}
+    for e in events:
+        before, now = category.get(e["flight_id"]), e["delay_category"]
+        if now in ("MAJOR_DELAY", "CANCELLED") and now != before:
+            out[e["seq"]] = (*(e[c] for c in ("flight_id", "flight_number", "origin", "destination", "status", "delay_minutes", "timestamp")), now, before)
+        category[e["flight_id"]] = now
+    return out
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_alerts_do_not_depend_on_the_batches(spark, small_dir, scratch, plain, files):
+    landing, location = replay.stage_feed(spark, small_dir, scratch, files), os.path.join(scratch, "t")
+    replay.run_with_stops(lambda after_apply: pipeline.start_alert_stream(
+        pipeline.feed_stream(spark, landing, 1), location, os.path.join(scratch, "ckpt"),
+        catalog.table_path(small_dir, catalog.BASE), after_apply=after_apply), stops=(0,))
+    got = [tuple(r) for r in pipeline.read_alerts(spark, location).collect()]
+    want = alerts_of(*plain[:2])
+    assert len(got) == len(want) > 0 and {r[0]: r[1:] for r in got} == want
+
+
+def undeleted(events, base, requests):
+    deleted = {}
+    for r in requests:
+        if r["request_type"] == "delete" and r["flight_id"] is not None:
+            at = model.naive(r["requested_at"])
+            deleted[r["flight_id"]] = max(at, deleted.get(r["flight_id"], at))
+    return model.upsert([r for r in base if r["flight_id"] not in deleted],
+                        [e for e in events if e["flight_id"] not in deleted or e["ingested_at"] > deleted[e["flight_id"]]])
+
+
+@pytest.mark.parametrize("deletes_first", [True, False])
+def test_deleted_flights_stay_deleted_whichever_stream_is_ahead(spark, small_dir, scratch, plain, deletes_first):
+    location = os.path.join(scratch, "t")
+    requests = spark.readStream.schema(catalog.KEY_REQUEST_SCHEMA).parquet(
+        replay.stage(catalog.key_requests(spark, small_dir), "requested_at", scratch, 2))
+    feed = pipeline.feed_stream(spark, stage(spark, small_dir, scratch, 3), 1)
+    runs = [lambda: pipeline.start_delete_stream(requests, location, os.path.join(scratch, "deletes")),
+            lambda: pipeline.start_logged_upsert_stream(feed, location, os.path.join(scratch, "ckpt"), catalog.base_table(spark, small_dir))]
+    for start in runs if deletes_first else reversed(runs):
+        pipeline.run_to_end(start())
+    want = undeleted(*plain)
+    got = {r.flight_id: r.asDict() for r in pipeline.read_undeleted(spark, location).collect()}
+    assert got == want and len(want) < len(model.upsert(plain[1], plain[0]))
