@@ -34,8 +34,6 @@ RANKS = 241              # a prime, so that every multiplier gives a permutation
 BANDS, BAND_ROWS = 40, 6  # of the first 240 components
 BLOCK_SHINGLES = 500_000  # about how many a task holds of each side
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_MAX_WORDS = 1_000_000
-_known: dict[bytes, int] = {}  # word hashes of this worker
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -56,11 +54,7 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     words = _WORD.findall((text or "").encode().lower())
     if not words:
         return np.empty(0, np.uint64)
-    if len(_known) > _MAX_WORDS:
-        _known.clear()
-    for word in set(words).difference(_known):
-        _known[word] = xxh3_64_intdigest(word)
-    hashes = np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(width, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):

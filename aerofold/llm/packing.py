@@ -26,7 +26,8 @@ from aerofold.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-GROUP_DOCUMENTS = 25_000  # documents whose pieces are packed together
+GROUP_DOCUMENTS = 25_000      # documents whose pieces are packed together
+GROUP_CHARACTERS = 20_000_000  # of their texts, if the pieces carry their ids
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -138,7 +139,9 @@ def pack(parts: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> Data
 def packed_sequences(docs: DataFrame, tokenizer: str, keep_ids: bool = True) -> DataFrame:
     """Every document's pieces with their places in sequences of 4096 tokens, and their ids if wanted."""
     parts = pieces(docs, tokenizer, keep_ids=keep_ids)
-    return pack(parts if keep_ids else parts.drop("ids"), docs.count() // GROUP_DOCUMENTS + 1)
+    size = docs.agg(F.count(F.lit(1)).alias("documents"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters")).first()
+    groups = max(size["documents"] // GROUP_DOCUMENTS, size["characters"] // GROUP_CHARACTERS if keep_ids else 0) + 1
+    return pack(parts if keep_ids else parts.drop("ids"), groups)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

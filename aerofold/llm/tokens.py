@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 
@@ -13,7 +12,8 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0  -     　"
 # A word with the one space before it, or white space that no word takes.
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_MAX_WORDS = 2_000_000  # kept words of a worker, about 400 MB
+_MAX_WORDS = 1_000_000  # kept words of a worker, about 200 MB
+_JOINED_WORDS = 5_000   # new words that are encoded as one text
 
 
 class WordEncoder:
@@ -31,18 +31,44 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._separator, self._separator_id = self._find_separator()
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(got.ids, "<u4") for got in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _find_separator(self) -> tuple[str | None, int]:
+        """A text between two words that is always one token of its own."""
+        for separator in ("\n", "\n.\n"):
+            word, between = self._ids(["a", f"a{separator}a"])
+            if len(between) == 2 * len(word) + 1:
+                return separator, int(between[len(word)])
+        return None, 0
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new words, many in one text; those that could blend with the separator one by one."""
+        single = new
+        if self._separator:
+            mark = self._separator.strip() or "\n"
+            joined = [word for word in new if mark not in word and not word.isspace()]
+            ids = self._ids([self._separator.join(joined)])[0]
+            ends = np.flatnonzero(ids == self._separator_id)
+            if len(ends) == len(joined) - 1:
+                data, cuts = ids.tobytes(), (ends * 4).tolist()
+                self._known.update(zip(joined, (data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)]))))
+                single = [word for word in new if word not in self._known]
+        self._known.update(zip(single, (ids.tobytes() for ids in self._ids(single))))
 
     def encode(self, text: str | None) -> bytes:
         chunks = _CHUNK.findall(text or "")
-        known = self._known
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chunks)))
-        if new:
-            if len(known) + len(new) > _MAX_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(chunks))
-            for chunk, got in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[chunk] = np.array(got.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, chunks))
+        parts = list(map(self._known.get, chunks))
+        if None in parts:
+            new = list(dict.fromkeys(chunk for chunk, part in zip(chunks, parts) if part is None))
+            if len(self._known) + len(new) > _MAX_WORDS:
+                self._known.clear()
+            for start in range(0, len(new), _JOINED_WORDS):
+                self._learn(new[start:start + _JOINED_WORDS])
+            parts = [self._known[chunk] if part is None else part for chunk, part in zip(chunks, parts)]
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=2)
