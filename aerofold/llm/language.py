@@ -8,10 +8,10 @@ marks the answer as unreliable.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +25,14 @@ FOREIGN = 16              # pieces of another language that a dictionary is trie
 BLOCK_BYTES = 16 << 10    # compressed at a time, so that a long text does not outgrow the dictionary
 NARROW = 0.01             # least lead of a reliable answer, as a share of the second size
 UNKNOWN = "und"
-_OTHER = re.compile(r"[\W\d_]+")
+LEAST_PART = 100          # a sample this many times smaller than the largest is too small to compare
+_OTHER = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _letters(text: str) -> bytes:
-    """The text's words in lower case, with a space between them."""
-    return _OTHER.sub(" ", text.lower()).strip().encode()
+    """The text's words in lower case, with a space between them; combining marks belong to their letters."""
+    return _OTHER.sub(" ", text.lower()).strip().encode() if _LETTER.search(text) else b""
 
 
 def _share(sizes: list[tuple[int, int, int]]) -> int:
@@ -56,7 +58,8 @@ def learn(docs: DataFrame) -> dict[str, bytes]:
     from longer parts of each; a part is made of pieces spread over the text.
     Rows without a text, a language or any letter teach nothing.  The sample is
     fixed by the documents themselves, so equal tables teach alike.  Lines that
-    another language's sample explains better, such as quotes, are left out.
+    another language's sample explains better, such as quotes, are left out,
+    and so are languages with less than a hundredth of the text of the largest.
     """
     size = F.octet_length("text")
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -83,6 +86,8 @@ def learn(docs: DataFrame) -> dict[str, bytes]:
     for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"], r["text"])):
         lines.setdefault(row["lang"], []).extend(filter(None, map(_letters, row["text"].splitlines())))
     lines = {name: own for name, own in lines.items() if own}
+    sizes_of = {name: sum(map(len, own)) for name, own in lines.items()}
+    lines = {name: own for name, own in lines.items() if LEAST_PART * sizes_of[name] >= max(sizes_of.values())}
     for _ in range(3):
         lines = _own_lines(lines)
     return {name: b" ".join(own) for name, own in lines.items()}

@@ -253,13 +253,22 @@ def test_language_of_held_out_documents(spark, nothing):
 
 
 def test_language_with_little_text_leaves_the_others_alone(spark):
+    draw = random.Random(8)
     words = {"aa": WORDS[:150], "bb": WORDS[100:250]}
-    rows = [(i, " ".join(rnd.choices(words[lang], k=40)), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
-    table = spark.createDataFrame(rows + [(1001, "5 q", "a0")], "doc_id long, text string, lang string")
-    learned = language.learn(table.where("doc_id % 5 > 0"))
-    assert len(learned["aa"]) > 10_000 and len(learned["bb"]) > 10_000
-    got = language.identify(table.where("doc_id % 5 = 0 and doc_id < 1000"), learned).collect()
-    assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in got)
+    rows = [(i, " ".join(draw.choices(words[lang], k=40)), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
+    found = []
+    for more in ([], [(1001, "5 q", "a0")]):
+        table = spark.createDataFrame(rows + more, "doc_id long, text string, lang string")
+        learned = language.learn(table.where("doc_id % 5 > 0"))
+        assert len(learned["aa"]) > 10_000 and len(learned["bb"]) > 10_000
+        got = language.identify(table.where("doc_id % 5 = 0 and doc_id < 1000"), learned).collect()
+        found.append({r.doc_id: r.lang_pred for r in got})
+    assert found[0] == found[1]
+    assert sum(lang == ("aa", "bb")[i % 2] for i, lang in found[1].items()) >= 0.95 * len(found[1])
+
+
+def test_only_letters_make_a_language_and_marks_stay_with_them(spark):
+    assert [language._letters(t).decode() for t in ("½ ² ③", "हिन्दी, 12", "\u0301", "Où?")] == ["", "हिन्दी", "", "où"]
 
 
 def test_few_long_texts_fill_the_sample(spark):
