@@ -42,8 +42,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
     copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(stored(copies.where("copies > 0"), "taken"), docs.doc_id.eqNullSafe(F.col("mixed_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*(docs[c] for c in docs.columns))
+    rows = docs.select("doc_id", F.struct("*").alias("document"))  # whatever other columns are called
+    taken = rows.join(stored(copies.where("copies > 0"), "taken"), rows.doc_id.eqNullSafe(F.col("mixed_id")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
