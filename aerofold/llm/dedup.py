@@ -128,10 +128,12 @@ def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 found = pa.array([shingles(t.as_py(), width).tobytes() for t in part[1]], pa.binary())
                 yield pa.RecordBatch.from_arrays([part[0], found], ["doc_id", "items"])
 
+    # Written first, so that Spark knows the size of the ids and need not move the texts for a short list.
+    wanted = stored(wanted, "wanted")
     return stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(scan, "doc_id long, items binary"), "sets")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +145,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
                 keep.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    known = _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), width)
     one, other = (known.select(F.col("doc_id").alias(k), F.col("items").alias(f"{k}_items")) for k in "ab")
     joined = pairs.join(one, "a").join(other, "b").select("a", "b", "a_items", "b_items")
     return stored(joined.mapInArrow(compare, "a long, b long"), "links")
@@ -176,7 +177,7 @@ def block_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(np.concatenate(a) if a else [], pa.int64()), "b": pa.array(np.concatenate(b) if b else [], pa.int64())})
 
 
-def _stray_links(placed: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _stray_links(placed: DataFrame, known: DataFrame) -> DataFrame:
     """Links across groups in the buckets ``band, rep, n_shingles, component``.
 
     Buckets with the same members are compared once.  Each side of a bucket is
@@ -202,7 +203,6 @@ def _stray_links(placed: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     def all_of(total: str):
         return F.explode(F.sequence(F.lit(0).cast("long"), blocks(total) - 1))
 
-    known = _sets(texts, mixed.select(F.col("rep").alias("doc_id")).distinct(), width)
     asks = strays.join(asking, "band").select("band", "rep", "component", F.lit(True).alias("asks"), dealt("asking_total").alias("x"), all_of("total").alias("y"))
     answers = mixed.join(asking, "band").select("band", "rep", "component", F.lit(False).alias("asks"), all_of("asking_total").alias("x"), dealt("total").alias("y"))
     rows = asks.union(answers).join(known, F.col("rep") == known.doc_id).select("band", "x", "y", "rep", "component", "asks", "items")
@@ -248,16 +248,21 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     chosen = sketched.join(same, (sketched.digest == same.digest) & (sketched.doc_id == same.rep)).select("rep", "n_shingles", "bands")
     # Buckets of one document have no candidates.
     member = chosen.select("rep", "n_shingles", F.explode("bands").alias("band"))
-    first = member.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first <> last")
-    member = stored(member.join(first.select("band", "first"), "band"), "buckets")
-
-    links = _confirmed(stored(member.where("rep <> first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct(), "pairs"), texts, width)
+    first = member.groupBy("band").agg(F.min(F.struct("rep", "n_shingles")).alias("first"), F.max("rep").alias("last")).where("first.rep <> last")
+    first = stored(first.select("band", F.col("first.rep").alias("first"), F.col("first.n_shingles").alias("first_size")), "firsts")
+    member = stored(member.join(first, "band").where("rep <> first"), "buckets")
+    known = _sets(texts, member.select(F.explode(F.array("first", "rep")).alias("doc_id")).distinct(), width)
+
+    # Sets of too different sizes cannot be similar, whatever they hold.
+    sized = 100 * F.least("n_shingles", "first_size") >= SIMILAR_PERCENT * F.greatest("n_shingles", "first_size")
+    links = _confirmed(stored(member.where(sized).select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct(), "pairs"), known)
     grouped = components(links)
 
     # Members that their bucket's first document did not connect meet the other groups there.
+    # The first document itself has met them all.
     placed = stored(member.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(
         "band", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")), "placed")
-    more = _stray_links(placed, texts, width)
+    more = _stray_links(placed, known)
     if not more.isEmpty():
         grouped = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 

@@ -4,9 +4,9 @@ Every node of a page's tree gets a density: its characters per tag, lowered
 where many of them stand in links.  A node's children's densities add up to
 its density sum.  The subtree with the greatest sum holds the article, or a part
 of it; the least density on the way from it up to the body is the threshold that
-blocks elsewhere must reach to be further parts.  Where markup itself names an
-article, that is the whole text.  Page furniture that markup names as
-such (navigation, adverts, forms, reader comments and the like) is never text.
+blocks elsewhere must reach to be further parts.  Page furniture that markup
+names as such (navigation, adverts, forms, reader comments and the like) is
+never text.
 """
 
 from __future__ import annotations
@@ -239,21 +239,16 @@ def main_text(html: str | None) -> str:
     _hide_furniture(tree)
     _weigh(tree)
     best = max((n for n in tree.nodes if not n.hidden), key=lambda n: n.total)
-    # The article is the nearest container that the markup itself calls so.
     above, threshold = best, best.density
     while above.parent:
-        if above.tag in ("article", "main"):
-            best = above
         above = above.parent
         if above.density:
             threshold = min(threshold, above.density)
     # A lone paragraph has the greatest sum when its siblings are few; take them in.
     while best.parent and (best.tag in INLINE or best.tag in HEADINGS or best.tag == "p"):
         best = best.parent
-    if best.tag not in ("article", "main"):
-        _drop_others(tree, best, threshold)
-        best = tree.root
-    return "\n\n".join(_blocks(best, threshold))
+    _drop_others(tree, best, threshold)
+    return "\n\n".join(_blocks(tree.root, threshold))
 
 
 def extract(pages: DataFrame) -> DataFrame:
