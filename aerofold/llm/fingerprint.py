@@ -1,12 +1,13 @@
 """Fingerprint documents with invertible Bloom lookup sketches, with built-in expressions only.
 
 A text is the set of its passages: its lines, long ones cut every PASSAGE_CHARS
-characters.  A sketch spreads the passages' 64-bit digests over three cells
-each; a cell holds how many it got and the exclusive-or of their digests and
-checksums.  Two sketches subtract cell by cell, shared passages cancel out, and
-peeling recovers the digests that differ: a cell with a single digest gives it
-up, which frees it from its other two cells, and so on.  When cells stay stuck,
-both texts are sketched again in more blocks with other hashes.
+characters, and for short texts its words too.  A sketch spreads the passages'
+64-bit digests over three cells each; a cell holds how many it got and the
+exclusive-or of their digests and checksums.  Only filled cells are kept, so a
+sketch grows with its text.  Two sketches subtract cell by cell, shared passages
+cancel out, and peeling recovers the digests that differ: a cell with a single
+digest gives it up, which frees it from its other two cells, and so on.  When
+cells stay stuck, both texts are sketched again, larger and with other hashes.
 """
 
 from __future__ import annotations
@@ -19,11 +20,10 @@ from pyspark.sql import functions as F
 from aerofold.llm.tables import read, stored
 
 PASSAGE_CHARS = 200
-PART = 12                     # cells of a block that one of the three hashes chooses from
-BLOCK_PASSAGES = 10           # differing passages that a block expects at most
-RETRIES = (1, 4, 16)          # times as many blocks
-ROUNDS = 8                    # of peeling
-MOST_NEIGHBOURS = 20_000      # documents sorted together to find each one's next
+SHORT_CHARS = 2 * PASSAGE_CHARS  # from here on, half a text holds a whole passage
+ROUNDS = 12                      # of peeling
+LARGER = 4                       # times as many cells when peeling fails
+MOST_NEIGHBOURS = 20_000         # documents sorted together to find each one's next
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,84 +32,109 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def passages(text: Column) -> Column:
-    """Distinct digests of the text's passages; none for an empty text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{PASSAGE_CHARS}}}"), F.lit(0)), lambda p: F.xxhash64(p)))
+    """Distinct digests of the text's passages; none for an empty text.
+
+    Texts below SHORT_CHARS characters also count their words, in pieces of up to
+    eight characters, and texts below half of that only those.  So a short text
+    has something in common with a version of it that keeps one half.
+    """
+    lines = F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{PASSAGE_CHARS}}}"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(r"\S{1,8}|^\s+$"), F.lit(0))
+    size = F.length(text)
+    found = F.when(size >= SHORT_CHARS, lines).when(size >= SHORT_CHARS // 2, F.concat(lines, words)).otherwise(words)
+    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
 
 
 def _check(digest: Column, seed: int) -> Column:
     return F.hash(digest, F.lit(seed))
 
 
-def _item(digest: Column, sign: Column, blocks: Column, seed: int) -> Column:
-    """A digest with its checksum, its block and its cells there."""
-    return _let(F.xxhash64(digest, F.lit(seed)), lambda h: F.struct(
-        sign.alias("n"), digest.alias("key"), _check(digest, seed).alias("check"),
-        F.pmod(h, F.lit(PART)).alias("p"), (PART + F.pmod(F.shiftright(h, 12), F.lit(PART))).alias("q"),
-        (2 * PART + F.pmod(F.shiftright(h, 24), F.lit(PART))).alias("r"), F.pmod(F.shiftright(h, 36), blocks).alias("block")))
+def _entries(digests: Column, sign: int, width: Column, seed: int) -> Column:
+    """What each digest adds to its three cells, one in each third of ``3 * width`` cells."""
+    def cells(digest: Column) -> Column:
+        return _let(F.xxhash64(digest, F.lit(seed)), lambda h: F.array(*(F.struct(
+            (third * width + F.pmod(F.shiftright(h, 20 * third), width)).alias("cell"),
+            F.lit(sign).alias("n"), digest.alias("key"), _check(digest, seed).alias("check")) for third in range(3))))
 
+    return F.flatten(F.transform(digests, cells))
 
-def _plus(cell: Column, other: Column, sign: int) -> Column:
-    return F.struct((cell["n"] + sign * other["n"]).alias("n"), cell["key"].bitwiseXOR(other["key"]).alias("key"),
-                    cell["check"].bitwiseXOR(other["check"]).alias("check"))
 
+def _summed(entries: Column) -> Column:
+    """The filled cells that ``cell, n, key, check`` entries add up to, in order; entries are sorted once."""
+    def cell(rows: Column, start: Column, end: Column) -> Column:
+        first = F.get(rows, start)
+        return F.aggregate(F.sequence(start, end - 1), F.struct(
+            first["cell"].alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).alias("check")),
+            lambda c, i: _plus(c, F.get(rows, i)))
 
-def _in_cell(items: Column, i: Column) -> Column:
-    return F.filter(items, lambda x: (x["p"] == i) | (x["q"] == i) | (x["r"] == i))
+    def cells(rows: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(rows) - 1), lambda i: (i == 0) | (F.get(rows, i)["cell"] != F.get(rows, i - 1)["cell"]))
+        return _let(starts, lambda at: F.transform(at, lambda start, k: cell(rows, start, F.coalesce(F.get(at, k + 1), F.size(rows)))))
 
+    filled = lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0)
+    return _let(F.sort_array(entries), lambda rows: F.when(F.size(rows) > 0, F.filter(cells(rows), filled)).otherwise(rows))
 
-def sketch(items: Column) -> Column:
-    """The cells of one block."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).alias("check"))
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * PART - 1)),
-                       lambda i: F.aggregate(_in_cell(items, i.cast("long")), empty, lambda cell, x: _plus(cell, x, 1)))
 
+def _plus(cell: Column, other: Column) -> Column:
+    return F.struct(cell["cell"].alias("cell"), (cell["n"] + other["n"]).alias("n"), cell["key"].bitwiseXOR(other["key"]).alias("key"),
+                    cell["check"].bitwiseXOR(other["check"]).alias("check"))
 
-def _peel(cells: Column, seed: int) -> Column:
-    """How many digests differ, recovered from subtracted cells; null if some cells stay stuck."""
 
-    def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"], seed)))
-        digests = F.array_distinct(F.transform(single, lambda c: _item(c["key"], c["n"], F.lit(1), seed)))
-        return F.when(F.exists(state["cells"], lambda c: c["n"] != 0), _let(digests, lambda found: F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                _in_cell(found, i.cast("long")), c, lambda cell, x: _plus(cell, x, -1))).alias("cells"),
-            (state["found"] + F.size(found)).alias("found")))).otherwise(state)
+def sketch(digests: Column, width: Column, seed: int = 0) -> Column:
+    """The filled cells of a digest set among ``3 * width``."""
+    return _summed(_entries(digests, 1, width, seed))
+
 
-    empty = lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(cells.alias("cells"), F.lit(0).alias("found")), step,
-                       lambda s: F.when(F.forall(s["cells"], empty), s["found"]))
+def sketched(digests: Column) -> Column:
+    """``width, cells, digests``: a set with its sketch, large enough to be told from any set of its size."""
+    width = F.pow(F.lit(2), F.ceil(F.log2(F.size(digests) + F.lit(1))) + 1).cast("long")
+    return _let(F.struct(digests.alias("digests"), width.alias("width")), lambda s: F.struct(
+        s["width"].alias("width"), sketch(s["digests"], s["width"]).alias("cells"), s["digests"].alias("digests")))
 
 
-def _difference(one: Column, other: Column, blocks: Column, seed: int) -> Column:
-    """Digests that only one of two sets has, counted from their sketches of ``blocks`` blocks; null if peeling fails."""
-    items = lambda digests: F.transform(digests, lambda d: _item(d, F.lit(1), blocks, seed))
-    in_block = lambda x, b: F.filter(x, lambda i: i["block"] == b)
-    minus = lambda x, y: _plus(x, y, -1)
-    return _let(F.struct(items(one).alias("a"), items(other).alias("b")), lambda s: F.aggregate(
-        F.sequence(F.lit(0).cast("long"), blocks - 1), F.lit(0), lambda total, b: F.when(total.isNotNull(), total + _peel(
-            F.zip_with(sketch(in_block(s["a"], b)), sketch(in_block(s["b"], b)), minus), seed))))
+def _difference(one: Column, other: Column, width: Column, seed: int) -> Column:
+    """How many digests only one of two sketches holds, recovered by peeling; null if some cells stay stuck."""
+    negated = F.transform(other, lambda c: F.struct(c["cell"].alias("cell"), (-c["n"]).alias("n"), c["key"].alias("key"), c["check"].alias("check")))
+
+    def single(cells: Column, sign: int) -> Column:
+        alone = F.filter(cells, lambda c: (c["n"] == sign) & (c["check"] == _check(c["key"], seed)))
+        return F.array_distinct(F.transform(alone, lambda c: c["key"]))
+
+    def step(state: Column, _: Column) -> Column:
+        found = F.struct(single(state["cells"], 1).alias("one"), single(state["cells"], -1).alias("other"))
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(_let(found, lambda f: F.struct(
+            _summed(F.concat(state["cells"], _entries(f["one"], -1, width, seed), _entries(f["other"], 1, width, seed))).alias("cells"),
+            (state["found"] + F.size(f["one"]) + F.size(f["other"])).alias("found"))))
+
+    start = F.struct(_summed(F.concat(one, negated)).alias("cells"), F.lit(0).alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Jaccard similarity of two digest sets, from 0 to 1; two empty sets are alike.
+    """Jaccard similarity of two sketched sets, from 0 to 1; two empty sets are alike.
 
-    The difference comes from the smallest sketch that peels completely.  The
-    sets themselves are compared only if even the largest does not.
+    The sketches are subtracted as they are.  If their widths differ, the smaller
+    set is first sketched at the larger width.  The sets themselves are compared
+    only if a larger pair of sketches does not peel either.
     """
-    both = F.size(one) + F.size(other)
-    sized = F.ceil(both / BLOCK_PASSAGES).cast("long")
-    # One block is too small from the outset for texts of many passages.
-    tries = [F.when(both <= 2 * BLOCK_PASSAGES, _difference(one, other, F.lit(1).cast("long"), 0)),
-             *(_difference(one, other, F.greatest(sized * k, F.lit(2)), seed) for seed, k in enumerate(RETRIES, 1)),
-             F.size(F.array_except(one, other)) + F.size(F.array_except(other, one))]
-    return F.when(both == 0, 1.0).otherwise(_let(F.coalesce(*tries), lambda d: (both - d) / (both + d)))
+    def compare(s: Column) -> Column:
+        a, b, width = s["a"], s["b"], s["width"]
+        at_width = lambda x: F.when(x["width"] == width, x["cells"]).otherwise(sketch(x["digests"], width))
+        both = F.size(a["digests"]) + F.size(b["digests"])
+        again = LARGER * width
+        different = F.coalesce(
+            _difference(at_width(a), at_width(b), width, 0),
+            _difference(sketch(a["digests"], again, 1), sketch(b["digests"], again, 1), again, 1),
+            F.size(F.array_except(a["digests"], b["digests"])) + F.size(F.array_except(b["digests"], a["digests"])))
+        return F.when(both == 0, 1.0).otherwise(_let(different, lambda d: (both - d) / (both + d)))
+
+    return _let(F.struct(one.alias("a"), other.alias("b"), F.greatest(one["width"], other["width"]).alias("width")), compare)
 
 
-def fingerprint(text: Column, digests: Column) -> Column:
-    """The text's hash and the cells of its smallest sketch, in hexadecimal; equal texts have equal fingerprints."""
-    items = F.transform(digests, lambda d: _item(d, F.lit(1), F.lit(1), 0))
-    cell = lambda c: F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["key"]), 16, "0"))
-    return F.lower(F.concat(F.lpad(F.hex(F.xxhash64(text)), 16, "0"), F.array_join(F.transform(_let(items, sketch), cell), "")))
+def fingerprint(text: Column, own: Column) -> Column:
+    """The text's hash, its sketch's width and its filled cells (place, count, digests, checksums), in hexadecimal."""
+    cell = lambda c: F.concat_ws(".", *(F.hex(c[part]) for part in ("cell", "n", "key", "check")))
+    return F.lower(F.concat_ws(":", F.hex(F.xxhash64(text)), F.hex(own["width"]), F.array_join(F.transform(own["cells"], cell), ",")))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -143,14 +168,13 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     rows = rows.withColumn("edited", edited)
-    sets = rows.select("doc_id", "text", "edited", passages(F.col("text")).alias("own"), passages(F.col("edited")).alias("changed"),
-                       passages(F.coalesce("next_text", F.lit(""))).alias("following"))
-    near = lambda other: _let(F.struct("own", F.col(other).alias("other")), lambda s: likeness(s["own"], s["other"]))
+    sets = rows.select("doc_id", "text", "edited", sketched(passages(F.col("text"))).alias("own"), sketched(passages(F.col("edited"))).alias("changed"),
+                       sketched(passages(F.coalesce("next_text", F.lit("")))).alias("following"))
     return sets.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("text"), F.col("own")).alias("fingerprint"),
         fingerprint(F.col("edited"), F.col("changed")).alias("edited_fingerprint"),
-        near("changed").alias("near_edited"), near("following").alias("near_next"))
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

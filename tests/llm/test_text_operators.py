@@ -153,7 +153,9 @@ def test_components_of_chains_and_stars(spark):
 
 def test_fingerprints_recover_the_exact_difference(docs, nothing):
     ordered = [(3 * i, t or "") for i, t in enumerate(TEXTS)][::-1]
-    passages = lambda t: set(re.findall(rf"[^\n]{{1,{fingerprint.PASSAGE_CHARS}}}", t))
+    lines = lambda t: set(re.findall(r"[^\n]{1,200}", t)) if len(t) >= 200 else set()
+    words = lambda t: set(re.findall(r"[^ \t-\r]{1,8}|^[ \t-\r]+\Z", t)) if len(t) < 400 else set()
+    passages = lambda t: lines(t) | words(t)
     alike = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
     got = {r.doc_id: r for r in fingerprint.compare_edits(docs).collect()}
     for k, (doc_id, text) in enumerate(ordered):
@@ -168,6 +170,16 @@ def test_fingerprints_recover_the_exact_difference(docs, nothing):
     assert fingerprint.compare_edits(nothing).count() == 0
 
 
+def test_fingerprints_of_long_short_and_repeated_texts(spark):
+    long = "\n".join(f"line {i}" for i in range(100_000))
+    rows = [(4, long), (3, "one half of this line stays as it is"), (3, "one half of this line stays as it is"), (2, "x" * 20 + " y"), (1, None)]
+    got = fingerprint.compare_edits(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.doc_id for r in got] == [1, 2, 3, 3, 4]
+    assert got[2].fingerprint == got[3].fingerprint != got[1].fingerprint
+    assert all(0 < r.near_edited <= 1 for r in got[1:])
+    assert got[4].near_edited == pytest.approx(0.5, abs=0.02)  # it keeps half of its lines
+
+
 PERSONAL = [
     "mail a.b+c@x-1.example.org, or a@b..c@d.example and a@b.c_d@e.f", "call +1 (017) 555-7713 or phone 212 555-0147",
     "hosts 10.0.0.255 999.1.1.1 1.2.3.4.5.6.7.8 and 001.2.3.4", "cards 4111 1111 1111 1111, 4111-1111--1111-1111, 5500005555555559 7",
