@@ -9,6 +9,7 @@ The same DataFrame functions as the batch jobs run on every micro-batch:
 * :func:`start_state_stream` keeps the keyed fold as a streaming aggregate
   (state that never expires, no watermark: late events are never dropped);
 * :func:`start_alert_stream` also raises an alert when a flight turns bad;
+* :func:`start_silence_stream` reports flights that are overdue without news;
 * :func:`start_logged_upsert_stream` and :func:`start_delete_stream` honour
   operators' deletions, whichever stream is ahead;
 * :func:`start_dashboard_stream` refreshes the dashboard results after each
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerofold.operators import fold, ingest, metrics, panels, sequence
+from aerofold.operators import fold, ingest, metrics, panels, sequence, silence
 from aerofold.plans.jobs import apply_feed
 from aerofold.schema import MESSAGE_SCHEMA
 from aerofold.sources import fs, stored
@@ -161,6 +162,52 @@ def read_alerts(spark: SparkSession, location: str) -> DataFrame | None:
     return stored.read_output(spark, location, "alerts")
 
 
+def start_silence_stream(feed: DataFrame, location: str, checkpoint: str, base: DataFrame | str | None = None,
+                         trigger: dict | None = None, after_apply=None) -> StreamingQuery:
+    """Keep the table current and report each flight that was due two hours ago and has sent no news since.
+
+    The feed's arrival times are the clock, those of unusable messages included,
+    so batches must arrive in feed order.  The flights still watched and the
+    clock are committed with each batch, as its reports are: a replayed batch
+    reports nothing twice, and the split into batches makes no difference.
+    :func:`read_silent` returns the reports.
+    """
+    spark = feed.sparkSession
+    stream = stream_name(spark, checkpoint)
+    stored.ensure_table(spark, location, initial=base)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        times = batch.agg(F.min("ingested_at").alias("started"), F.max("ingested_at").alias("now"))
+
+        def outputs(spark: SparkSession, batch_id: int, events: DataFrame) -> dict[str, DataFrame]:
+            earlier = {stream: batch_id - 1}
+            clock = stored.last_output(spark, location, "clock", stream, batch_id)
+            micros = lambda rows: rows.select(F.unix_micros("started"), F.unix_micros("now")).first()
+            at = lambda value: F.timestamp_micros(F.lit(value).cast("long"))
+            (started, now), before = micros(times), None
+            if clock is not None:
+                started, before = micros(clock)
+                now = max(now, before)
+            rows = stored.read_keys(spark, location, events, earlier)
+            due = fold.merge_fold_rows(rows.unionByName(fold.events_to_fold_rows(events))).select("flight_id", F.col("kept.scheduled_arrival").alias("due"))
+            known = (silence.stored_flights(stored.read_current(spark, location, earlier)) if clock is None
+                     else stored.last_output(spark, location, "watched", stream, batch_id))
+            # A flight whose time was over before this batch has been decided on.
+            heard = silence.heard_flights(events, silence.still_open(due, at(started), at(before)))
+            watched = silence.merged(silence.still_open(known, at(started), at(before)).unionByName(heard))
+            return {"silent": silence.silent_flights(watched, at(now)), "watched": silence.still_open(watched, at(started), at(now)),
+                    "clock": spark.range(1).select(at(started).alias("started"), at(now).alias("now"))}
+
+        upsert_batch_function(location, stream, after_apply, outputs=outputs)(batch, batch_id)
+
+    return _trigger(feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger).start()
+
+
+def read_silent(spark: SparkSession, location: str) -> DataFrame | None:
+    """Every flight reported silent so far; None before the first batch."""
+    return stored.read_output(spark, location, "silent")
+
+
 def start_logged_upsert_stream(feed: DataFrame, location: str, checkpoint: str, base: DataFrame | str | None = None,
                                trigger: dict | None = None, after_apply=None) -> StreamingQuery:
     """Keep the table current and keep its accepted events too, so that deletions can be honoured later."""

@@ -100,6 +100,16 @@ def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.read_alerts(spark, location)
 
 
+def stream_silent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that should have landed but sent no news for two hours, reported across two restarts."""
+    work = new_work_dir(spark, "stream-silent")
+    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
+    run_with_stops(lambda after_apply: pipeline.start_silence_stream(
+        pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
+        base=jobs.base_path(data_dir), after_apply=after_apply))
+    return pipeline.read_silent(spark, location)
+
+
 def stream_upsert_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table kept current from the feed and the operators' deletions, streamed side by side."""
     work = new_work_dir(spark, "stream-deletes")

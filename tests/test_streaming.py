@@ -3,6 +3,7 @@ also across a stop after a batch was applied but before it was committed."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import model
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aerofold.operators import fold, ingest, metrics
+from aerofold.schema import TABLE_NAMES, TABLE_SCHEMA
 from aerofold.sources import catalog, stored
 from aerofold.streaming import pipeline, replay
 
@@ -148,6 +150,37 @@ def test_alerts_do_not_depend_on_the_batches(spark, small_dir, scratch, plain, f
     assert len(got) == len(want) > 0 and {r[0]: r[1:] for r in got} == want
 
 
+def silent(messages, events, base):
+    """Reports by the definition, from the whole feed at once."""
+    start, end = (f(model.naive(m["ingested_at"]) for m in messages) for f in (min, max))
+    stored_rows, grace, out = {r["flight_id"]: r for r in base}, dt.timedelta(hours=2), set()
+    for flight, row in model.upsert(base, events).items():
+        due, own = row["scheduled_arrival"], [e for e in events if e["flight_id"] == flight]
+        if due is None or not start <= due < end - grace or any(due <= e["ingested_at"] <= due + grace for e in own):
+            continue
+        before = [e for e in own if e["ingested_at"] < due]
+        last = before[-1] if before else stored_rows.get(flight)
+        if last and last["status"] != "CANCELLED":
+            out.add((flight, due, last["status"], before[-1]["ingested_at"] if before else None))
+    return out
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_silent_flights_do_not_depend_on_the_batches(spark, small_dir, scratch, plain, files):
+    # Made up for the test: stored flights that are due while the feed runs, one of them cancelled.
+    events, base, _ = plain
+    due = min(e["ingested_at"] for e in events) + dt.timedelta(days=3)
+    base = [{**r, "scheduled_arrival": due + dt.timedelta(hours=i), "status": "CANCELLED" if i == 1 else r["status"]} for i, r in enumerate(base)]
+    table = spark.createDataFrame([tuple(r[c] for c in TABLE_NAMES) for r in base], TABLE_SCHEMA)
+    landing, location = replay.stage_feed(spark, small_dir, scratch, files), os.path.join(scratch, "t")
+    replay.run_with_stops(lambda after_apply: pipeline.start_silence_stream(
+        pipeline.feed_stream(spark, landing, 1), location, os.path.join(scratch, "ckpt"), table, after_apply=after_apply), stops=(0,))
+    got = list(map(tuple, pipeline.read_silent(spark, location).collect()))
+    want = silent(model.rows_of(catalog.table_path(small_dir, catalog.MESSAGES)), events, base)
+    assert len(got) == len(set(got)) and set(got) == want
+    assert {r[3] is None for r in want} == {True, False}
+
+
 def undeleted(events, base, requests):
     deleted = {}
     for r in requests:
