@@ -25,7 +25,7 @@ BLOCK_QUERIES = 1_000
 LINKS = 16          # of a vector on the upper levels; twice as many on the lowest
 BUILD_WIDTH = 60    # candidates kept while a vector is inserted
 SEARCH_WIDTH = 100  # candidates kept while a query is answered
-INDEX = "shard long, ids binary, first binary, vectors binary, levels int, links binary, entry int"
+INDEX = "shard long, shards long, ids binary, first binary, vectors binary, levels int, links binary, entry int"
 
 
 class Graph:
@@ -122,16 +122,22 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def index(vectors: DataFrame, shards: int) -> DataFrame:
-    """One row per shard: its graph and, for each distinct vector, all ids that have it."""
+    """One row per shard: its graph and, for each distinct vector, all ids that have it.
+
+    Of rows with the same id only the one with the least vector counts.
+    """
 
     def shard(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("vec_id")
+        ids = group["vec_id"].to_numpy(np.int64)
         distinct, which = np.unique(np.stack(group["embedding"].to_numpy()), axis=0, return_inverse=True)
+        order = np.lexsort((which, ids))
+        once = order[np.unique(ids[order], return_index=True)[1]]
+        ids, which = ids[once], which[once]
         order = np.argsort(which, kind="stable")
         first = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(distinct)))])
         graph = build((distinct / np.linalg.norm(distinct, axis=1, keepdims=True)).astype(np.float32))
         return pd.DataFrame([{
-            "shard": key[0], "ids": group["vec_id"].to_numpy(np.int64)[order].tobytes(), "first": first.astype(np.int64).tobytes(),
+            "shard": key[0], "shards": shards, "ids": ids[order].tobytes(), "first": first.astype(np.int64).tobytes(),
             "vectors": distinct.tobytes(), "levels": len(graph.links), "links": graph.links.tobytes(), "entry": graph.entry}])
 
     # Vectors of other lengths cannot be compared and get shards of their own.
@@ -143,12 +149,16 @@ def search(indexed: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest other vectors of each query, ties to the smaller id.
 
     ``indexed`` comes from :func:`index`, ``queries`` has ``vec_id, embedding``.
+    Queries with the same id are one query, with the least of their vectors.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(queries.count() // BLOCK_QUERIES + 1))
     blocks = queries.groupBy(F.size("embedding").alias("size"), block.alias("block")).agg(
         F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    shards = indexed.select("shard", (F.length("vectors") / 8 / (F.length("first") / 8 - 1)).cast("int").alias("size"))
-    visits = blocks.join(shards, "size").select("shard", "queries")
+    # Shards are numbered by vector length, so each block knows the ones to visit.
+    dealt = indexed.select("shards").first()
+    shards = F.lit(dealt.shards if dealt else 1).cast("long")
+    visits = blocks.select(F.explode(F.sequence(shards * F.col("size"), shards * F.col("size") + shards - 1)).alias("shard"), "queries")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

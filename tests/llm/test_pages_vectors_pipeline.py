@@ -76,6 +76,8 @@ def test_nearest_vectors_against_brute_force(spark):
         order = [i for i in np.lexsort((np.arange(900), -likeness)) if i != q][:5]
         hits += len({*order} & {*got[q]})
     assert hits >= 0.9 * 5 * 18 and got[150] == [100, 101, 102, 103, 104] and 1200 not in got
+    twice = usable.union(usable.where("vec_id in (50, 101, 150)"))
+    assert {*neighbours.search(neighbours.index(twice, 3), twice.where("vec_id % 50 = 0"), 5).collect()} == {*found}
     empty = usable.where("false")
     assert neighbours.search(neighbours.index(empty, 1), empty, 5).count() == 0
 
