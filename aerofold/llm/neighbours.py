@@ -185,7 +185,8 @@ def search(indexed: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.float64()])], ["query_id", "vec_id", "score"])
 
-    found = indexed.join(visits, "shard").select(
+    # Every shard gets its own copy of each block: far more than the queries' size, by which Spark might choose a broadcast.
+    found = indexed.join(visits.hint("merge"), "shard").select(
         "ids", "first", "vectors", "levels", "links", "entry", "queries").mapInArrow(answer, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -82,6 +82,16 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.search(neighbours.index(empty, 1), empty, 5).count() == 0
 
 
+def test_blocks_of_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 5)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(2).normal(size=(200, 4)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.search(neighbours.stored(neighbours.index(vectors, 4), "graphs"), vectors, 5)
+    assert len(found.collect()) == 1000
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_pipeline_stages_keep_the_columns(spark, data_root, name):
     folder = os.path.join(data_root, name)
