@@ -1,8 +1,8 @@
 """Replay a data folder's recorded feed through the streaming jobs.
 
 The recorded feed may be a single file, which a file stream reads as one
-micro-batch.  So it is first laid out as a landing folder of several files cut
-by arrival position, and then streamed one file per trigger.
+micro-batch.  So it is first laid out as a landing folder of many files cut by
+arrival position, and then streamed in a few batches of consecutive files.
 """
 
 from __future__ import annotations
@@ -22,23 +22,48 @@ from aerofold.session import new_work_dir
 from aerofold.sources import catalog, fs, stored
 from aerofold.streaming import pipeline
 
-FILES = 6
+BATCHES = 6
+FILE_ROWS = 250_000  # of a staged file at most, about: one task sorts and writes it, and one parses it
 TREND_RANGE = ("2026-04-14T18:00:00+00:00", "2026-04-15T00:00:00+00:00")
 
 
-def stage(rows: DataFrame, order: str, work: str, files: int = FILES) -> str:
-    """Write rows as ``files`` Parquet files of consecutive ranges of ``order``, to be streamed in that order."""
+def files_for(rows: DataFrame, batches: int) -> int:
+    """Files to stage ``rows`` in, so that each of ``batches`` micro-batches keeps every core busy
+    and no file grows with the table."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return batches * max(cores, -(-rows.count() // (batches * FILE_ROWS)))
+
+
+def stage(rows: DataFrame, order: str, work: str, files: int | None = None, batches: int = BATCHES) -> str:
+    """Write rows as Parquet files of consecutive ranges of ``order``, to be streamed in that order.
+
+    There are ``files`` files, by default as many as ``batches`` micro-batches need (see :func:`files_for`)."""
     landing = os.path.join(work, f"landing-{order}")
+    files = files or files_for(rows, batches)
     rows.repartitionByRange(files, order).sortWithinPartitions(order).write.parquet(landing)
-    parts = [name for name in fs.list_files(rows.sparkSession, landing) if name.startswith("part-")]
-    for place, name in enumerate(sorted(parts)):
+    parts = staged_files(rows.sparkSession, landing)
+    for place, name in enumerate(parts):
         fs.set_modified(rows.sparkSession, os.path.join(landing, name), 1000 * (int(time.time()) - len(parts) + place))
     return landing
 
 
-def stage_feed(spark: SparkSession, data_dir: str, work: str, files: int = FILES) -> str:
-    """Write the feed as ``files`` Parquet files of consecutive seq ranges."""
-    return stage(catalog.messages(spark, data_dir), "seq", work, files)
+def staged_files(spark: SparkSession, landing: str) -> list[str]:
+    return sorted(name for name in fs.list_files(spark, landing) if name.startswith("part-"))
+
+
+def files_per_batch(spark: SparkSession, landing: str, batches: int = BATCHES) -> int:
+    """Files that each of about ``batches`` micro-batches takes from a landing folder."""
+    return max(1, -(-len(staged_files(spark, landing)) // batches))
+
+
+def stage_feed(spark: SparkSession, data_dir: str, work: str, files: int | None = None) -> str:
+    """Write the feed as Parquet files of consecutive seq ranges."""
+    return stage(catalog.messages(spark, data_dir, balance=False), "seq", work, files)
+
+
+def staged_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The staged feed as a stream of about ``BATCHES`` micro-batches."""
+    return pipeline.feed_stream(spark, landing, max_files_per_trigger=files_per_batch(spark, landing))
 
 
 class StopAfterApply(Exception):
@@ -48,7 +73,7 @@ class StopAfterApply(Exception):
 
 def stream_classified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-classified")
-    feed = pipeline.feed_stream(spark, stage_feed(spark, data_dir, work), max_files_per_trigger=1)
+    feed = pipeline.feed_stream(spark, stage_feed(spark, data_dir, work, BATCHES), max_files_per_trigger=1)
     out = os.path.join(work, "classified")
     pipeline.run_to_end(pipeline.start_classified_sink(feed, out, os.path.join(work, "ckpt")))
     return spark.read.parquet(out)
@@ -56,7 +81,7 @@ def stream_classified_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-upsert")
-    feed = pipeline.feed_stream(spark, stage_feed(spark, data_dir, work), max_files_per_trigger=1)
+    feed = staged_stream(spark, stage_feed(spark, data_dir, work))
     location = os.path.join(work, "flights")
     query = pipeline.start_upsert_stream(feed, location, os.path.join(work, "ckpt"),
                                          base=jobs.base_path(data_dir))
@@ -83,7 +108,7 @@ def stream_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
     applied and before its progress was committed, restarting each time from
     the same checkpoint."""
     work = new_work_dir(spark, "stream-restart")
-    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
+    landing, location = stage_feed(spark, data_dir, work, BATCHES), os.path.join(work, "flights")
     run_with_stops(lambda after_apply: pipeline.start_upsert_stream(
         pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
         base=jobs.base_path(data_dir), after_apply=after_apply))
@@ -93,7 +118,7 @@ def stream_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for flights that turn to a major delay or a cancellation, across two restarts."""
     work = new_work_dir(spark, "stream-alerts")
-    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
+    landing, location = stage_feed(spark, data_dir, work, BATCHES), os.path.join(work, "flights")
     run_with_stops(lambda after_apply: pipeline.start_alert_stream(
         pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
         base=jobs.base_path(data_dir), after_apply=after_apply))
@@ -103,7 +128,7 @@ def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that should have landed but sent no news for two hours, reported across two restarts."""
     work = new_work_dir(spark, "stream-silent")
-    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
+    landing, location = stage_feed(spark, data_dir, work, BATCHES), os.path.join(work, "flights")
     run_with_stops(lambda after_apply: pipeline.start_silence_stream(
         pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
         base=jobs.base_path(data_dir), after_apply=after_apply))
@@ -113,9 +138,10 @@ def stream_silent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table kept current from the feed and the operators' deletions, streamed side by side."""
     work = new_work_dir(spark, "stream-deletes")
-    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
-    asked = stage(catalog.key_requests(spark, data_dir), "requested_at", work, files=3)
-    requests = spark.readStream.schema(KEY_REQUEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(asked)
+    landing, location = stage_feed(spark, data_dir, work, BATCHES), os.path.join(work, "flights")
+    asked = stage(catalog.key_requests(spark, data_dir), "requested_at", work, batches=3)
+    requests = (spark.readStream.schema(KEY_REQUEST_SCHEMA)
+                .option("maxFilesPerTrigger", files_per_batch(spark, asked, 3)).parquet(asked))
     deletes = pipeline.start_delete_stream(requests, location, os.path.join(work, "ckpt-deletes"))
     run_with_stops(lambda after_apply: pipeline.start_logged_upsert_stream(
         pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
@@ -129,7 +155,7 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, then return the classified events of the staged feed (the
     rows the preview streamed)."""
     work = new_work_dir(spark, "stream-preview")
-    landing = stage_feed(spark, data_dir, work)
+    landing = stage_feed(spark, data_dir, work, BATCHES)
     pipeline.preview(pipeline.feed_stream(spark, landing, max_files_per_trigger=1),
                      os.path.join(work, "ckpt"), seconds=20)
     return ingest.classified_events(spark.read.schema(MESSAGE_SCHEMA).parquet(landing))
@@ -137,7 +163,7 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-state")
-    feed = pipeline.feed_stream(spark, stage_feed(spark, data_dir, work), max_files_per_trigger=1)
+    feed = pipeline.feed_stream(spark, stage_feed(spark, data_dir, work, BATCHES), max_files_per_trigger=1)
     location = os.path.join(work, "state")
     pipeline.run_to_end(pipeline.start_state_stream(feed, location, os.path.join(work, "ckpt")))
     return stored.read_current(spark, location)
@@ -145,7 +171,7 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-dashboard")
-    feed = pipeline.feed_stream(spark, stage_feed(spark, data_dir, work), max_files_per_trigger=1)
+    feed = pipeline.feed_stream(spark, stage_feed(spark, data_dir, work, BATCHES), max_files_per_trigger=1)
     location, results = os.path.join(work, "flights"), os.path.join(work, "dashboard")
     query = pipeline.start_dashboard_stream(feed, location, os.path.join(work, "ckpt"), results,
                                             TREND_RANGE, base=jobs.base_path(data_dir))

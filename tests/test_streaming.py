@@ -9,6 +9,7 @@ import os
 import model
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from aerofold.operators import fold, ingest, metrics
 from aerofold.schema import TABLE_NAMES, TABLE_SCHEMA
@@ -122,6 +123,20 @@ def test_upsert_stream_compacts_as_it_goes(spark, small_dir, scratch):
     assert rows(stored.read_current(spark, location)) == rows(want)
 
 
+def test_staged_files_stay_small_and_fill_few_batches(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_ROWS", 20)
+    messages = catalog.messages(spark, small_dir)
+    landing = replay.stage_feed(spark, small_dir, scratch)
+    sizes = [r["count"] for r in spark.read.parquet(landing).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == messages.count() and max(sizes) <= 40
+    out, seen = os.path.join(scratch, "out"), []
+    query = (replay.staged_stream(spark, landing).writeStream.trigger(availableNow=True).option("checkpointLocation", out)
+             .foreachBatch(lambda batch, i: seen.append(batch.agg(F.min("seq"), F.max("seq"), F.count("*")).first())).start())
+    pipeline.run_to_end(query)
+    assert 4 <= len(seen) <= replay.BATCHES and sum(n for _, _, n in seen) == sum(sizes)
+    assert all(before[1] < after[0] for before, after in zip(seen, seen[1:]))
+
+
 @pytest.fixture(scope="module")
 def plain(small_dir):
     """Accepted events, stored rows and requests of the small folder as plain Python rows."""
