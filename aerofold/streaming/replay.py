@@ -138,13 +138,13 @@ def stream_silent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table kept current from the feed and the operators' deletions, streamed side by side."""
     work = new_work_dir(spark, "stream-deletes")
-    landing, location = stage_feed(spark, data_dir, work, BATCHES), os.path.join(work, "flights")
+    landing, location = stage_feed(spark, data_dir, work), os.path.join(work, "flights")
     asked = stage(catalog.key_requests(spark, data_dir), "requested_at", work, batches=3)
     requests = (spark.readStream.schema(KEY_REQUEST_SCHEMA)
                 .option("maxFilesPerTrigger", files_per_batch(spark, asked, 3)).parquet(asked))
     deletes = pipeline.start_delete_stream(requests, location, os.path.join(work, "ckpt-deletes"))
     run_with_stops(lambda after_apply: pipeline.start_logged_upsert_stream(
-        pipeline.feed_stream(spark, landing, max_files_per_trigger=1), location, os.path.join(work, "ckpt"),
+        staged_stream(spark, landing), location, os.path.join(work, "ckpt"),
         base=jobs.base_path(data_dir), after_apply=after_apply))
     pipeline.run_to_end(deletes)
     return pipeline.read_undeleted(spark, location)
