@@ -155,8 +155,8 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, then return the classified events of the staged feed (the
     rows the preview streamed)."""
     work = new_work_dir(spark, "stream-preview")
-    landing = stage_feed(spark, data_dir, work, BATCHES)
-    pipeline.preview(pipeline.feed_stream(spark, landing, max_files_per_trigger=1),
+    landing = stage_feed(spark, data_dir, work)
+    pipeline.preview(staged_stream(spark, landing),
                      os.path.join(work, "ckpt"), seconds=20)
     return ingest.classified_events(spark.read.schema(MESSAGE_SCHEMA).parquet(landing))
 
