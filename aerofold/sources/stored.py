@@ -115,7 +115,7 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return fs.is_file(spark, location) or any(not n.startswith(("_", ".")) for n in names)
 
 
-VERSION_FILE_BYTES = 256 << 20  # of a sorted version's files, about
+VERSION_FILE_BYTES = 64 << 20   # of a sorted version's files, about; one task sorts the rows of one in memory
 MOST_INCREMENTS = 1000          # before a compaction is due whatever their size
 LEAST_TABLE_BYTES = 256 << 20   # a smaller table counts as this large
 

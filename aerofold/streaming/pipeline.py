@@ -294,7 +294,7 @@ def figure_changes(location: str, stream: str):
         known = stored.last_output(spark, location, "figures", stream, batch_id)
         if known is None:
             known = panels.figures(stored.read_current(spark, location, earlier))
-        return {"figures": panels.changed(known, fold.fold_rows_to_table(rows), fold.fold_rows_to_table(after)).coalesce(1)}
+        return {"figures": panels.changed(known, fold.fold_rows_to_table(rows), fold.fold_rows_to_table(after)).repartition(1)}
     return outputs
 
 

@@ -137,6 +137,14 @@ def test_staged_files_stay_small_and_fill_few_batches(spark, small_dir, scratch,
     assert all(before[1] < after[0] for before, after in zip(seen, seen[1:]))
 
 
+def test_figures_are_summed_before_they_meet_in_one_task(spark, small_dir, scratch):
+    stored.ensure_table(spark, scratch + "/t", catalog.table_path(small_dir, catalog.BASE))
+    events = ingest.accepted_events(catalog.messages(spark, small_dir))
+    figures = pipeline.figure_changes(scratch + "/t", "s")(spark, 0, events)["figures"]
+    assert figures.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in figures._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def plain(small_dir):
     """Accepted events, stored rows and requests of the small folder as plain Python rows."""
