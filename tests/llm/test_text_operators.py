@@ -140,7 +140,8 @@ def test_buckets_of_repeated_rows_stay_apart(spark):
     texts = {0: words, 10: words[:-1] + ["x"], 20: words[:-1] + ["y"]}
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] * 2, "doc_id long, text string")
     placed = [(band, rep, 59, rep) for band, other in ((1, 10), (2, 20)) for rep in (0, other)] * 2
-    links = dedup._stray_links(spark.createDataFrame(placed, "band long, rep long, n_shingles long, component long"), rows, 2)
+    known = dedup._sets(rows, rows.select("doc_id").distinct(), 2)
+    links = dedup._stray_links(spark.createDataFrame(placed, "band long, rep long, n_shingles long, component long"), known)
     assert {(r.a, r.b) for r in links.collect()} == {(10, 0), (20, 0)}
 
 
