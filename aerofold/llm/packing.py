@@ -10,26 +10,24 @@ stays close to the least possible at any size.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_right, insort
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofold.llm.tables import read, tokenizer_file
-from aerofold.llm.tokens import encoder
+from aerofold.llm.tokens import KEPT_BYTES, encoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-GROUP_DOCUMENTS = 25_000      # documents whose pieces are packed together
+GROUP_DOCUMENTS = 25_000       # documents whose pieces are packed together
 GROUP_CHARACTERS = 20_000_000  # of their texts, if the pieces carry their ids
-
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+BATCH_PIECES = 1_000           # handed to Spark at a time, at most 16 MB of ids
+KEPT_BYTES_WITH_IDS = KEPT_BYTES // 2  # of known words, as the shuffled ids need memory too
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
@@ -41,22 +39,18 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end
     taken over the ids as little-endian unsigned 32-bit integers, as ``ids`` holds them.
     """
     end = np.array([end_id], "<u4").tobytes()
+    room = KEPT_BYTES_WITH_IDS if keep_ids else KEPT_BYTES
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
-                ids = words.encode(text.as_py()) + end
-                rows += [(doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None)
-                         for k, at in enumerate(range(0, len(ids), capacity * 4))
-                         for part in [ids[at:at + capacity * 4]]]
-            columns = zip(*rows) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()])],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+    # Texts go to the workers a few at a time: Arrow batches would hold thousands of them, in both processes.
+    @F.udf("array<binary>", useArrow=False)
+    def cut(text: str | None) -> list[bytes]:
+        ids = encoder(tokenizer, room).encode(text) + end
+        return [ids[at:at + capacity * 4] for at in range(0, len(ids), capacity * 4)]
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    parts = docs.select(F.col("doc_id").cast("long"), F.posexplode(cut(F.col("text").cast("string"))).alias("piece", "ids"))
+    return parts.select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
+                        (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                        F.when(F.lit(keep_ids), F.col("ids")).alias("ids"))
 
 
 def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -117,23 +111,24 @@ def pack(parts: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> Data
     are unique, not consecutive.  Repeated rows are packed once each.
     """
 
-    def packed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop(columns="packing_group").sort_values(
-            ["length", "doc_id", "piece", "ids_crc32"], ignore_index=True)
-        lengths = group["length"].to_numpy()
+    def packed(key: tuple, group: pa.Table) -> pa.Table:
+        encoder.cache_clear()  # the ids are made, and the group needs the memory
+        group = group.drop_columns("packing_group").combine_chunks()
+        by_length = pc.sort_indices(group, [(c, "ascending") for c in ("length", "doc_id", "piece", "ids_crc32")]).to_numpy()
+        lengths = group["length"].to_numpy()[by_length]
         sequences = best_two_fit(lengths.tolist(), capacity)
-        order = np.fromiter((i for s in sequences for i in s), np.int64, len(group))
-        out = group.iloc[order].reset_index(drop=True)
+        order = np.fromiter((i for s in sequences for i in s), np.int64, len(lengths))
         counts = np.array([len(s) for s in sequences])
-        ends = np.cumsum(lengths[order])
+        starts = np.cumsum(lengths[order]) - lengths[order]
         firsts = np.repeat(np.cumsum(counts) - counts, counts)
-        out["sequence_id"] = np.repeat(np.arange(len(sequences)), counts) * groups + key[0]
-        out["offset"] = ends - lengths[order] - (ends - lengths[order])[firsts]
-        return out
+        out = group.take(pa.array(by_length[order]))
+        out = out.append_column("sequence_id", pa.array(np.repeat(np.arange(len(sequences)), counts) * groups + key[0].as_py()))
+        out = out.append_column("offset", pa.array(starts - starts[firsts]))
+        return pa.Table.from_batches(out.to_batches(BATCH_PIECES))
 
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
     schema = T.StructType([*parts.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return parts.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(packed, schema)
+    return parts.withColumn("packing_group", group).groupBy("packing_group").applyInArrow(packed, schema)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, keep_ids: bool = True) -> DataFrame:

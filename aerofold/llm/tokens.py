@@ -12,8 +12,9 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0  -     　"
 # A word with the one space before it, or white space that no word takes.
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_MAX_WORDS = 1_000_000  # kept words of a worker, about 200 MB
-_JOINED_WORDS = 5_000   # new words that are encoded as one text
+KEPT_BYTES = 60_000_000  # of words used lately; as much again is kept of those used before
+_WORD_BYTES, _CHARACTER_BYTES = 110, 3  # what a kept word takes, about
+_JOINED_WORDS = 5_000  # new words that are encoded as one text
 
 
 class WordEncoder:
@@ -21,16 +22,19 @@ class WordEncoder:
 
     Byte-pair tokenizers that split at white space before they merge encode a
     word alike wherever it stands, so its ids are looked up after the first
-    time.  Special tokens' strings inside a text are ordinary text.
+    time.  Words that have not been met for long are forgotten, so a worker's
+    memory stays bounded.  Special tokens' strings inside a text are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_bytes: int = KEPT_BYTES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._room, self._size = kept_bytes, 0
         self._separator, self._separator_id = self._find_separator()
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -63,8 +67,12 @@ class WordEncoder:
         parts = list(map(self._known.get, chunks))
         if None in parts:
             new = list(dict.fromkeys(chunk for chunk, part in zip(chunks, parts) if part is None))
-            if len(self._known) + len(new) > _MAX_WORDS:
-                self._known.clear()
+            size = _WORD_BYTES * len(new) + _CHARACTER_BYTES * sum(map(len, new))
+            if self._size + size > self._room:
+                self._older, self._known, self._size = self._known, {}, 0
+            self._size += size
+            self._known.update((chunk, self._older[chunk]) for chunk in new if chunk in self._older)
+            new = [chunk for chunk in new if chunk not in self._known]
             for start in range(0, len(new), _JOINED_WORDS):
                 self._learn(new[start:start + _JOINED_WORDS])
             parts = [self._known[chunk] if part is None else part for chunk, part in zip(chunks, parts)]
@@ -72,6 +80,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, kept_bytes: int = KEPT_BYTES) -> WordEncoder:
     """The worker's encoder for a tokenizer file."""
-    return WordEncoder(path)
+    return WordEncoder(path, kept_bytes)

@@ -54,6 +54,23 @@ def test_encoding_by_word_equals_whole_text():
             assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_known_words_stay_within_their_room():
+    words, plain = (WordEncoder(tokenizer_file("word_bpe_49k.json"), room) for room in (20_000, 10**9))
+    for text in [*TEXTS, *(f"often {prose(50)} {i}" for i in range(40))]:
+        assert words.encode(text) == plain.encode(text)
+        assert len(words._known) + len(words._older) < 400 or len(text) > 1000
+    assert "often" in words._known | words._older
+
+
+def test_texts_are_packed_without_batches_of_thousands(spark):
+    """Thousands of long texts at a time would fill a worker; a missing id leaves large ones exact."""
+    some = spark.createDataFrame([(None, "no id"), (2**53 + 1, "large id")], "doc_id long, text string")
+    packed = packing.packed_sequences(some, tokenizer_file("word_bpe_49k.json"))
+    assert {r.doc_id for r in packed.collect()} == {None, 2**53 + 1}
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "MapInArrow" not in plan
+
+
 def test_packing_is_gapless_and_tight(docs, nothing):
     path = tokenizer_file("word_bpe_49k.json")
     rows = packing.packed_sequences(docs, path).collect()
