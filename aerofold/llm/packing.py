@@ -134,8 +134,9 @@ def pack(parts: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> Data
 def packed_sequences(docs: DataFrame, tokenizer: str, keep_ids: bool = True) -> DataFrame:
     """Every document's pieces with their places in sequences of 4096 tokens, and their ids if wanted."""
     parts = pieces(docs, tokenizer, keep_ids=keep_ids)
-    size = docs.agg(F.count(F.lit(1)).alias("documents"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters")).first()
-    groups = max(size["documents"] // GROUP_DOCUMENTS, size["characters"] // GROUP_CHARACTERS if keep_ids else 0) + 1
+    characters = F.coalesce(F.sum(F.length("text")), F.lit(0)) if keep_ids else F.lit(0)  # without ids, no need to read the texts
+    size = docs.agg(F.count(F.lit(1)).alias("documents"), characters.alias("characters")).first()
+    groups = max(size["documents"] // GROUP_DOCUMENTS, size["characters"] // GROUP_CHARACTERS) + 1
     return pack(parts if keep_ids else parts.drop("ids"), groups)
 
 

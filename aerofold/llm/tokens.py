@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 # Unicode white space, as the tokenizers' own split patterns have it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 # A word with the one space before it, or white space that no word takes.
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_CHUNK = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+_MARKS = re.escape(string.punctuation.replace("'", ""))  # an apostrophe may belong to the letters around it
+_ALPHABETS = range(0x41, 0x530)  # Latin, Greek and Cyrillic
 KEPT_BYTES = 60_000_000  # of words used lately; as much again is kept of those used before
 _WORD_BYTES, _CHARACTER_BYTES = 110, 3  # what a kept word takes, about
-_JOINED_WORDS = 5_000  # new words that are encoded as one text
 
 
 class WordEncoder:
@@ -24,59 +25,69 @@ class WordEncoder:
     word alike wherever it stands, so its ids are looked up after the first
     time.  Words that have not been met for long are forgotten, so a worker's
     memory stays bounded.  Special tokens' strings inside a text are ordinary text.
+
+    A new word goes through the tokenizer's normalizer, splitter and model.  The
+    first two take most of the time and only respell a word of plain letters,
+    so such words are respelled from a table made with them.
     """
 
     def __init__(self, path: str, kept_bytes: int = KEPT_BYTES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_file(path)
+        self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._room, self._size = kept_bytes, 0
-        self._separator, self._separator_id = self._find_separator()
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(got.ids, "<u4") for got in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _find_separator(self) -> tuple[str | None, int]:
-        """A text between two words that is always one token of its own."""
-        for separator in ("\n", "\n.\n"):
-            word, between = self._ids(["a", f"a{separator}a"])
-            if len(between) == 2 * len(word) + 1:
-                return separator, int(between[len(word)])
-        return None, 0
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode new words, many in one text; those that could blend with the separator one by one."""
-        single = new
-        if self._separator:
-            mark = self._separator.strip() or "\n"
-            joined = [word for word in new if mark not in word and not word.isspace()]
-            ids = self._ids([self._separator.join(joined)])[0]
-            ends = np.flatnonzero(ids == self._separator_id)
-            if len(ends) == len(joined) - 1:
-                data, cuts = ids.tobytes(), (ends * 4).tolist()
-                self._known.update(zip(joined, (data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)]))))
-                single = [word for word in new if word not in self._known]
-        self._known.update(zip(single, (ids.tobytes() for ids in self._ids(single))))
+        self._spelling = self._find_spelling()
+        letters = "".join(map(chr, self._spelling)).strip()
+        plain = f" ?[{letters}]+" if letters else "(?!)"
+        self._plain = re.compile(plain)
+        self._split = re.compile(f"{plain}(?=[{_MARKS}{_SPACE}]|\\Z)|{_CHUNK}").findall
 
-    def encode(self, text: str | None) -> bytes:
-        chunks = _CHUNK.findall(text or "")
-        parts = list(map(self._known.get, chunks))
-        if None in parts:
-            new = list(dict.fromkeys(chunk for chunk, part in zip(chunks, parts) if part is None))
-            size = _WORD_BYTES * len(new) + _CHARACTER_BYTES * sum(map(len, new))
+    def _pieces(self, word: str) -> list[str]:
+        """The parts of a word that the model merges separately, as it spells them."""
+        text = self._normalizer.normalize_str(word) if self._normalizer else word
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(text)]
+
+    def _find_spelling(self) -> dict[int, str]:
+        """How the model spells a space before a word and each letter; empty if words are more than their letters."""
+        spelling = {}
+        for letter in filter(str.isalpha, map(chr, _ALPHABETS)):
+            pieces = self._pieces(letter)
+            if len(pieces) == 1 and self._pieces(letter * 2) == [pieces[0] * 2]:
+                spelling[ord(letter)] = pieces[0]
+        word = "".join(map(chr, spelling))
+        spelling[ord(" ")] = "".join(self._pieces(" a")).removesuffix("".join(self._pieces("a")))
+        whole = self._pieces(f" {word}.") == [f" {word}".translate(spelling), *self._pieces(".")]
+        return spelling if whole else {}
+
+    def _encode_word(self, word: str) -> bytes:
+        pieces = [word.translate(self._spelling)] if self._plain.fullmatch(word) else self._pieces(word)
+        ids = [token.id for piece in pieces for token in self._model.tokenize(piece)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, word: str) -> bytes:
+        """The ids of a word that was not known when its text began."""
+        ids = self._known.get(word)
+        if ids is None:
+            ids = self._older.get(word)
+            if ids is None:
+                ids = self._encode_word(word)
+            size = _WORD_BYTES + _CHARACTER_BYTES * len(word)
             if self._size + size > self._room:
                 self._older, self._known, self._size = self._known, {}, 0
             self._size += size
-            self._known.update((chunk, self._older[chunk]) for chunk in new if chunk in self._older)
-            new = [chunk for chunk in new if chunk not in self._known]
-            for start in range(0, len(new), _JOINED_WORDS):
-                self._learn(new[start:start + _JOINED_WORDS])
-            parts = [self._known[chunk] if part is None else part for chunk, part in zip(chunks, parts)]
-        return b"".join(parts)
+            self._known[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        words = self._split(text or "")
+        ids = list(map(self._known.get, words))
+        for new in [i for i, known in enumerate(ids) if known is None]:
+            ids[new] = self._learn(words[new])
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)

@@ -54,6 +54,22 @@ def test_encoding_by_word_equals_whole_text():
             assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_of_letters_go_straight_to_the_model(name, monkeypatch):
+    """Splitting takes longer than merging, so only unusual words may be split; the ids stay the tokenizer's own."""
+    words, whole, split = WordEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name)), []
+    pieces = words._pieces
+    monkeypatch.setattr(words, "_pieces", lambda word: split.append(word) or pieces(word))
+    plain = "Straße ΟΔΟΣ, Ёлка İstanbul... naïve Ǆep WORD word (word) it's e\u0301t\u00e9 x2 ² ʼn word\u0338, =\u0338"
+    draw = random.Random(5)
+    signs = [*map(chr, range(0x21, 0x530)), *" \n\t.,'" * 40, *"sdtmSTvrel" * 40]
+    for text in [plain, *("".join(draw.choices(signs, k=300)) for _ in range(300))]:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    split.clear()
+    words.encode(" ".join(f"{a}{b}, {b}{a}" for a in WORDS[:50] for b in ("Zürich", "Москва")))
+    assert len(split) <= 1
+
+
 def test_known_words_stay_within_their_room():
     words, plain = (WordEncoder(tokenizer_file("word_bpe_49k.json"), room) for room in (20_000, 10**9))
     for text in [*TEXTS, *(f"often {prose(50)} {i}" for i in range(40))]:
