@@ -27,7 +27,7 @@ END_ID = 1
 GROUP_DOCUMENTS = 25_000       # documents whose pieces are packed together
 GROUP_CHARACTERS = 20_000_000  # of their texts, if the pieces carry their ids
 BATCH_PIECES = 1_000           # handed to Spark at a time, at most 16 MB of ids
-KEPT_BYTES_WITH_IDS = KEPT_BYTES // 2  # of known words, as the shuffled ids need memory too
+KEPT_BYTES_WITH_IDS = 30_000_000  # of known words, as the shuffled ids need memory too
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,

@@ -14,7 +14,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _CHUNK = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 _MARKS = re.escape(string.punctuation.replace("'", ""))  # an apostrophe may belong to the letters around it
 _ALPHABETS = range(0x41, 0x530)  # Latin, Greek and Cyrillic
-KEPT_BYTES = 60_000_000  # of words used lately; as much again is kept of those used before
+KEPT_BYTES = 100_000_000  # of words used lately; as much again is kept of those used before
 _WORD_BYTES, _CHARACTER_BYTES = 110, 3  # what a kept word takes, about
 
 
